@@ -107,12 +107,14 @@ def plausible_arrivals(delays: DataFrame,
 def headways(arrivals: DataFrame) -> DataFrame:
     """Minutes since the previous arrival at the same route, stop and date.
 
-    Ties on the arrival instant are broken by trip and sequence; the first
-    arrival of a group has a null headway.  Each group is one stop's arrivals
+    Ties on the arrival instant are broken by trip and sequence, then by the
+    scheduled instant (a repeated timetable key); the first arrival of a
+    group has a null headway.  Each group is one stop's arrivals
     on one day, whose size is bounded by the trips scheduled there.
     """
     w = (Window.partitionBy("route_id", "stop_id", "service_date")
-         .orderBy("actual_arrival_timestamp", "trip_id", "stop_sequence"))
+         .orderBy("actual_arrival_timestamp", "trip_id", "stop_sequence",
+                  "scheduled_arrival_timestamp"))
     previous = F.lag("actual_arrival_timestamp").over(w)
     return arrivals.withColumn(
         "actual_headway_minutes", minutes_between("actual_arrival_timestamp", previous))
