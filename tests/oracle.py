@@ -14,7 +14,8 @@ from pathlib import Path
 import duckdb
 
 PACKAGE = Path(__file__).resolve().parent.parent / "transitlens"
-TABLES = ["pings", "routes", "trips", "stop_times", "stops", "shape_points"]
+TABLES = ["pings", "routes", "trips", "stop_times", "stops", "shape_points", "feed_frames",
+          "gtfs_archives"]
 
 
 def reference_sql(name: str) -> str:

@@ -291,3 +291,49 @@ def scheduled_instants(spark: SparkSession, root: str, dates=None, as_of=None) -
         dates = [r["d"] for r in rows]
     return network.scheduled_instants(stop_times, dates)
 
+
+
+# -- landed frames -----------------------------------------------------------
+
+def frame_fetch_times(spark: SparkSession, root: str) -> DataFrame:
+    from transitlens.sources import frames
+
+    (feed,) = _inputs(spark, root, "feed_frames")
+    return frames.frame_fetch_times(feed)
+
+
+def decode_vehicle_positions(spark: SparkSession, root: str) -> DataFrame:
+    from transitlens.sources import frames
+
+    (feed,) = _inputs(spark, root, "feed_frames")
+    return frames.decode_vehicle_positions(feed)
+
+
+def quarantine_bad_frames(spark: SparkSession, root: str) -> DataFrame:
+    from transitlens.sources import frames
+
+    (feed,) = _inputs(spark, root, "feed_frames")
+    return frames.quarantine_bad_frames(feed)
+
+
+# -- timetable archives ------------------------------------------------------
+
+def extract_archive_stop_times(spark: SparkSession, root: str) -> DataFrame:
+    from transitlens.sources import archives
+
+    (landed,) = _inputs(spark, root, "gtfs_archives")
+    return archives.extract_archive_stop_times(landed)
+
+
+def extract_archive_stops(spark: SparkSession, root: str) -> DataFrame:
+    from transitlens.sources import archives
+
+    (landed,) = _inputs(spark, root, "gtfs_archives")
+    return archives.extract_archive_stops(landed)
+
+
+def extract_archive_shape_lines(spark: SparkSession, root: str) -> DataFrame:
+    from transitlens.sources import archives
+
+    (landed,) = _inputs(spark, root, "gtfs_archives")
+    return archives.extract_archive_shape_lines(landed)
