@@ -337,3 +337,42 @@ def extract_archive_shape_lines(spark: SparkSession, root: str) -> DataFrame:
 
     (landed,) = _inputs(spark, root, "gtfs_archives")
     return archives.extract_archive_shape_lines(landed)
+
+
+# -- jobs --------------------------------------------------------------------
+
+def rebuild_marts(spark: SparkSession, root: str, as_of=None, out_root: str | None = None
+                  ) -> DataFrame:
+    """Rebuild the three marts into ``out_root`` (a fresh folder under the
+    session's shared checkpoint folder by default)."""
+    from transitlens.operators.network import build_shape_lines
+    from transitlens.plans import jobs
+    from transitlens.settings import shared_work_dir
+
+    pings, stop_times, trips, routes, points = _inputs(
+        spark, root, "pings", "stop_times", "trips", "routes", "shape_points")
+    out = out_root or shared_work_dir(spark, "marts")
+    return jobs.rebuild_marts(spark, pings, stop_times, trips, routes,
+                              build_shape_lines(points), out, resolve_as_of(pings, as_of))
+
+
+def load_timetable_archive(spark: SparkSession, root: str, out_root: str | None = None
+                           ) -> DataFrame:
+    """Publish the latest complete archives as a network snapshot."""
+    from transitlens.plans import jobs
+    from transitlens.settings import shared_work_dir
+
+    (landed,) = _inputs(spark, root, "gtfs_archives")
+    return jobs.load_timetable_archive(spark, landed, out_root or shared_work_dir(spark, "network"))
+
+
+def full_refresh(spark: SparkSession, root: str, as_of=None, out_root: str | None = None
+                 ) -> DataFrame:
+    """Reload the timetable from the archives, then rebuild the marts."""
+    from transitlens.plans import jobs
+    from transitlens.settings import shared_work_dir
+
+    landed, pings = _inputs(spark, root, "gtfs_archives", "pings")
+    out = out_root or shared_work_dir(spark, "refresh")
+    return jobs.full_refresh(spark, landed, pings, f"{out}/network", f"{out}/marts",
+                             resolve_as_of(pings, as_of))
