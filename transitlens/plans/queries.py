@@ -376,3 +376,11 @@ def full_refresh(spark: SparkSession, root: str, as_of=None, out_root: str | Non
     out = out_root or shared_work_dir(spark, "refresh")
     return jobs.full_refresh(spark, landed, pings, f"{out}/network", f"{out}/marts",
                              resolve_as_of(pings, as_of))
+
+
+def arrival_delay_model(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Predicted delays of the latest service day from the earlier days."""
+    from transitlens.operators import delay_model
+
+    return delay_model.arrival_delay_model(
+        _performance(spark, root, as_of).select(*arrivals.ARRIVAL_PERFORMANCE_COLUMNS))

@@ -3,7 +3,7 @@
 A frame is one file holding one ``FeedMessage`` snapshot of the fleet.  The
 fetch time is read from the file name (``vp_YYYYMMDDTHHMMSSZ``) and falls
 back to the landing time.  Decoding runs in Python workers with
-``mapInPandas``: Spark splits the frames across tasks and Arrow moves them
+``mapInArrow``: Spark splits the frames across tasks and Arrow moves them
 in batches; each frame is parsed once and yields its vehicle rows or one
 error row.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -71,30 +71,38 @@ def frame_fetch_times(frames: DataFrame) -> DataFrame:
         seconds_between("modification_time", "fetch_time").alias("landing_delay_seconds"))
 
 
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parse each frame of each Arrow batch; floats keep NaN apart from null."""
     from google.protobuf.message import DecodeError
 
     from transitlens.sources.feed_proto import feed_message_class
 
     cls = feed_message_class()
-    cols = [f.name for f in DECODED.fields]
+    arrow_schema = pa.schema([
+        ("path", pa.string()), ("fetch_time", pa.timestamp("us", tz="UTC")),
+        ("vehicle_id", pa.string()), ("trip_id", pa.string()), ("route_id", pa.string()),
+        ("latitude", pa.float64()), ("longitude", pa.float64()), ("bearing", pa.float64()),
+        ("speed", pa.float64()), ("current_stop_sequence", pa.int32()), ("error", pa.string()),
+    ])
     for batch in batches:
-        out: dict[str, list] = {c: [] for c in cols}
+        out: list[list] = [[] for _ in arrow_schema.names]
 
-        def emit(path, ts, vid="", trip="", route="", lat=None, lon=None, bearing=None,
-                 speed=None, seq=None, error=None):
-            for c, v in zip(cols, (path, ts, vid, trip, route, lat, lon, bearing, speed,
-                                   seq, error)):
-                out[c].append(v)
+        def emit(*values):
+            for column, value in zip(out, values):
+                column.append(value)
 
-        for path, ts, content in zip(batch["path"], batch["fetch_time"], batch["content"]):
+        paths = batch.column("path").to_pylist()
+        times = batch.column("fetch_time").to_pylist()
+        contents = batch.column("content").to_pylist()
+        for path, ts, content in zip(paths, times, contents):
             msg = cls()
             try:
-                msg.ParseFromString(bytes(content) if content is not None else b"")
+                msg.ParseFromString(content or b"")
                 if not msg.IsInitialized():
                     raise DecodeError("missing required fields")
             except Exception as exc:
-                emit(path, ts, None, None, None, error=f"{type(exc).__name__}: {exc}"[:500])
+                emit(path, ts, None, None, None, None, None, None, None, None,
+                     f"{type(exc).__name__}: {exc}"[:500])
                 continue
             for ent in msg.entity:
                 if not ent.HasField("vehicle"):
@@ -111,17 +119,19 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                      pos.longitude if pos is not None else None,
                      pos.bearing if pos is not None and pos.HasField("bearing") else None,
                      pos.speed if pos is not None and pos.HasField("speed") else None,
-                     vp.current_stop_sequence if vp.HasField("current_stop_sequence") else None)
-        frame = pd.DataFrame(out, columns=cols)
-        frame["current_stop_sequence"] = frame["current_stop_sequence"].astype("Int64")
-        yield frame
+                     vp.current_stop_sequence if vp.HasField("current_stop_sequence") else None,
+                     None)
+        if out[0]:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(col, type=field.type) for col, field in zip(out, arrow_schema)],
+                schema=arrow_schema)
 
 
 def decode_frames(frames: DataFrame) -> DataFrame:
     """Parse every frame once: vehicle rows (``error`` null) and one row per
     undecodable frame (``error`` set, vehicle columns null)."""
     timed = frames if "fetch_time" in frames.columns else with_fetch_time(frames)
-    return timed.select("path", "fetch_time", "content").mapInPandas(_decode_batches, DECODED)
+    return timed.select("path", "fetch_time", "content").mapInArrow(_decode_batches, DECODED)
 
 
 def positions_of(decoded: DataFrame) -> DataFrame:

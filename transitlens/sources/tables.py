@@ -48,3 +48,36 @@ def latest_ping_time(pings: DataFrame):
     if row is None or row["us"] is None:
         return None
     return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=row["us"])
+
+
+# Columns read from each GTFS text file of an extracted feed folder.
+GTFS_TABLE_COLUMNS = {
+    "stops": ["stop_id", "stop_name", "stop_lat", "stop_lon"],
+    "routes": ["route_id", "route_short_name", "route_long_name", "route_type"],
+    "trips": ["trip_id", "route_id", "shape_id", "direction_id"],
+    "stop_times": ["trip_id", "arrival_time", "departure_time", "stop_id", "stop_sequence"],
+    "shapes": ["shape_id", "shape_pt_lat", "shape_pt_lon", "shape_pt_sequence"],
+}
+
+
+def read_gtfs_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read ``<folder>/<name>.txt`` of an extracted GTFS feed with Spark's CSV
+    reader, splittable across tasks for very large feeds.
+
+    Every column is read as text by header name (``escape='"'`` handles
+    doubled quotes, a UTF-8 BOM is skipped), so ids keep leading zeros; the
+    wanted columns are then cast.  Missing optional columns become null.
+    """
+    raw = (spark.read.option("header", "true").option("escape", '"')
+           .option("encoding", "UTF-8").option("multiLine", "true")
+           .csv(f"{folder.rstrip('/')}/{name}.txt"))
+    present = {c.lstrip("﻿").strip(): c for c in raw.columns}
+    target = "shape_points" if name == "shapes" else name
+    types = {f.name: f.dataType for f in TABLES[target].fields}
+    cols = []
+    for col in GTFS_TABLE_COLUMNS[name]:
+        src = F.col(f"`{present[col]}`") if col in present else F.lit(None)
+        value = F.when(src != "", src)
+        cols.append((value if types[col].simpleString() == "string"
+                     else F.trim(value).try_cast(types[col])).alias(col))
+    return raw.select(*cols)

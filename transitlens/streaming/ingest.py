@@ -75,7 +75,7 @@ def _batch_writer(spark: SparkSession, store: str, retention: timedelta,
         bad = decoded.filter(F.col("error").isNotNull()).select("path").collect()
         for row in bad:
             log.warning("undecodable frame skipped: %s", row["path"])
-        newest = decoded.agg(F.max("fetch_time")).first()[0]
+        newest = decoded.filter(F.col("error").isNull()).agg(F.max("fetch_time")).first()[0]
         decoded.unpersist()
         if newest is not None:
             expire_stream_store(spark, store, newest, retention)
