@@ -111,3 +111,24 @@ def local_path(path: str) -> str:
         return path[len("file:"):]
     return path
 
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per context).
+
+    Jobs that run Python inside tasks (frame and archive decoding) need the
+    package on the executors; when it is not installed there, a zip of it is
+    added with ``addPyFile``, as ``spark-submit --py-files`` would do.
+    """
+    import shutil
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    if getattr(sc, "_transitlens_shipped", False):
+        return
+    package_dir = Path(__file__).resolve().parent
+    staging = tempfile.mkdtemp(prefix="transitlens-pyfiles-")
+    archive = shutil.make_archive(f"{staging}/transitlens", "zip",
+                                  root_dir=package_dir.parent, base_dir=package_dir.name)
+    sc.addPyFile(archive)
+    sc._transitlens_shipped = True

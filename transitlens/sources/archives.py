@@ -22,6 +22,7 @@ from pyspark.sql.types import (
 )
 
 from transitlens.operators.network import build_shape_lines
+from transitlens.settings import ship_package
 
 GTFS_MEMBERS = ("stops.txt", "routes.txt", "trips.txt", "shapes.txt", "stop_times.txt")
 
@@ -114,6 +115,7 @@ def extract_gtfs_member(archives: DataFrame, member: str) -> DataFrame:
     """Rows of one member (``stops.txt`` ...) from every readable archive,
     with the archive's path first.  Unreadable archives, and archives without
     the member, give no rows."""
+    ship_package(archives.sparkSession)
     return archives.select("path", "content").mapInPandas(_extractor(member),
                                                           member_schema(member))
 
@@ -155,6 +157,7 @@ def classify_archives(archives: DataFrame) -> DataFrame:
     """Status of every archive: ``loaded`` (latest complete one of its folder),
     ``superseded`` (an older complete one) or ``rejected`` (unreadable or
     missing a member).  A folder is the path up to its last ``/``."""
+    ship_package(archives.sparkSession)
     checked = archives.select("path", "content").mapInPandas(_inspect, _INSPECTED)
     meta = archives.select("path", "modification_time",
                            F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("folder"))

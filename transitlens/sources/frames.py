@@ -20,6 +20,7 @@ from pyspark.sql.types import (
 )
 
 from transitlens.functions import seconds_between
+from transitlens.settings import ship_package
 
 # File-name stamp of the fetch time, e.g. vp_20260309T070018Z.
 FETCH_STAMP = r"vp_(\d{8}T\d{6}Z)"
@@ -130,6 +131,7 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def decode_frames(frames: DataFrame) -> DataFrame:
     """Parse every frame once: vehicle rows (``error`` null) and one row per
     undecodable frame (``error`` set, vehicle columns null)."""
+    ship_package(frames.sparkSession)
     timed = frames if "fetch_time" in frames.columns else with_fetch_time(frames)
     return timed.select("path", "fetch_time", "content").mapInArrow(_decode_batches, DECODED)
 
