@@ -134,18 +134,31 @@ def stop_delay_quartiles(arrivals: DataFrame) -> DataFrame:
 def arrival_performance_frame(pings: DataFrame, stop_times: DataFrame,
                               as_of: datetime | str, retention: timedelta = RETENTION,
                               tz: str = NETWORK_TZ,
-                              bounds: tuple[int, int] = PLAUSIBLE_MINUTES) -> DataFrame:
-    """The arrival model with the exact ``delay_us`` and ``stop_iqr_us`` columns."""
+                              bounds: tuple[int, int] = PLAUSIBLE_MINUTES,
+                              daily_baseline: bool = False) -> DataFrame:
+    """The arrival model with its exact microsecond columns.
+
+    Besides the output columns it carries ``delay_us`` and ``stop_iqr_us``
+    (the stop's window-wide IQR).  With ``daily_baseline`` it also carries
+    ``p75_us``, the stop's same-day p75, so the anomaly fence needs no second
+    pass over the model.  Both statistics are
+    grouped from the plausible arrivals and joined back; the groups are one
+    row per stop, or per stop and day, and AQE broadcasts them when small.
+    """
     kept = plausible_arrivals(arrival_delays_frame(pings, stop_times, as_of, retention, tz),
                               bounds)
     spread = stop_delay_quartiles(kept).select(
         "stop_id", (F.col("p75_us") - F.col("p25_us")).alias("stop_iqr_us"))
     out = headways(kept).join(spread, "stop_id", "left")
+    extra = []
+    if daily_baseline:
+        out = out.join(stop_daily_p75_us(kept), ["stop_id", "service_date"], "left")
+        extra = ["p75_us"]
     iqr_us = F.coalesce(F.col("stop_iqr_us"), F.lit(0.0))
     return out.select(
         *ARRIVAL_DELAY_COLUMNS[:-1], "delay_minutes", "actual_headway_minutes",
         (iqr_us / F.lit(float(_US_PER_MINUTE))).alias("stop_delay_iqr"),
-        "delay_us", iqr_us.alias("stop_iqr_us"))
+        "delay_us", iqr_us.alias("stop_iqr_us"), *extra)
 
 
 def arrival_performance(pings: DataFrame, stop_times: DataFrame, as_of: datetime | str,
@@ -191,8 +204,10 @@ def flag_anomalous_delays(performance: DataFrame, iqr_k: float = IQR_K) -> DataF
     fence is a multiple of 1/8 µs and exact in a double.  Only the late side
     counts and a missing baseline is never anomalous.
     """
-    baseline = stop_daily_p75_us(performance)
-    joined = performance.join(baseline, ["stop_id", "service_date"], "left")
+    joined = performance
+    if "p75_us" not in performance.columns:
+        baseline = stop_daily_p75_us(performance)
+        joined = performance.join(baseline, ["stop_id", "service_date"], "left")
     fence_us = F.col("p75_us") + F.lit(iqr_k) * F.col("stop_iqr_us")
     return (joined
             .withColumn("fence_us", fence_us)

@@ -61,7 +61,8 @@ def build_marts(pings: DataFrame, stop_times: DataFrame, trips: DataFrame,
     ``lines`` holds (shape_id, geometry_wkt).  The arrival and congestion
     models are persisted so that every mart reads them once.
     """
-    perf = arrivals.arrival_performance_frame(pings, stop_times, as_of, retention).persist(
+    perf = arrivals.arrival_performance_frame(pings, stop_times, as_of, retention,
+                                              daily_baseline=True).persist(
         StorageLevel.MEMORY_AND_DISK)
     cong = congestion.congestion_analysis(pings, trips, routes, as_of, retention).persist(
         StorageLevel.MEMORY_AND_DISK)

@@ -64,9 +64,11 @@ def arrival_delays(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return arrivals.arrival_delays(pings, stop_times, resolve_as_of(pings, as_of))
 
 
-def _performance(spark: SparkSession, root: str, as_of) -> DataFrame:
+def _performance(spark: SparkSession, root: str, as_of, daily_baseline: bool = False
+                 ) -> DataFrame:
     pings, stop_times = _inputs(spark, root, "pings", "stop_times")
-    return arrivals.arrival_performance_frame(pings, stop_times, resolve_as_of(pings, as_of))
+    return arrivals.arrival_performance_frame(pings, stop_times, resolve_as_of(pings, as_of),
+                                              daily_baseline=daily_baseline)
 
 
 def arrival_performance(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -82,7 +84,7 @@ def stop_daily_p75(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def anomalous_arrivals(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return arrivals.anomalous_arrivals(_performance(spark, root, as_of))
+    return arrivals.anomalous_arrivals(_performance(spark, root, as_of, daily_baseline=True))
 
 
 def headway_summary(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -165,7 +167,7 @@ def _otp(spark: SparkSession, root: str, as_of) -> DataFrame:
     pings, stop_times, trips, routes = _inputs(
         spark, root, "pings", "stop_times", "trips", "routes")
     at = resolve_as_of(pings, as_of)
-    perf = arrivals.arrival_performance_frame(pings, stop_times, at)
+    perf = arrivals.arrival_performance_frame(pings, stop_times, at, daily_baseline=True)
     cong = congestion.congestion_analysis(pings, trips, routes, at)
     return marts.otp_hourly(perf, cong, routes)
 
@@ -213,8 +215,9 @@ def network_totals(spark: SparkSession, root: str, as_of=None) -> DataFrame:
         spark, root, "pings", "stop_times", "trips", "routes")
     at = resolve_as_of(pings, as_of)
     cong = congestion.congestion_analysis(pings, trips, routes, at)
-    otp = marts.otp_hourly(arrivals.arrival_performance_frame(pings, stop_times, at),
-                           cong, routes)
+    otp = marts.otp_hourly(
+        arrivals.arrival_performance_frame(pings, stop_times, at, daily_baseline=True),
+        cong, routes)
     health = marts.feed_health(staging.in_service_pings(pings, at))
     return dashboard.network_totals(spark, cong, otp, health, pings, at)
 
@@ -234,8 +237,9 @@ def quality_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
         spark, root, "pings", "stop_times", "trips", "routes", "shape_points")
     at = resolve_as_of(pings, as_of)
     cong = congestion.congestion_analysis(pings, trips, routes, at)
-    otp = marts.otp_hourly(arrivals.arrival_performance_frame(pings, stop_times, at),
-                           cong, routes)
+    otp = marts.otp_hourly(
+        arrivals.arrival_performance_frame(pings, stop_times, at, daily_baseline=True),
+        cong, routes)
     corridors = marts.corridor_performance(cong, shape_points)
     health = marts.feed_health(staging.in_service_pings(pings, at))
     return quality.quality_report(cong, otp, corridors, health)
