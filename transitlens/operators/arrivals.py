@@ -256,3 +256,32 @@ def trip_delay_progression(performance: DataFrame) -> DataFrame:
         F.col("_last.s").alias("last_stop_sequence"),
         (F.lit(0.0) - F.col("_last.neg")).alias("last_delay_minutes"),
         "max_delay_minutes")
+
+
+def bus_bunching(performance: DataFrame, ratio: float = 0.25) -> DataFrame:
+    """Bus bunching per route and service date.
+
+    An arrival is bunched when it follows the previous arrival at its stop
+    (same route, stop and date, in headway order) by less than ``ratio`` of
+    the time the timetable put between the same two arrivals.  Pairs whose
+    scheduled gap is not positive are not judged.  The percentage is of the
+    judged pairs, rounded half away from zero to 2 places.
+    """
+    from transitlens.functions import percent_2dp
+
+    w = (Window.partitionBy("route_id", "stop_id", "service_date")
+         .orderBy("actual_arrival_timestamp", "trip_id", "stop_sequence",
+                  "scheduled_arrival_timestamp"))
+    prev_actual = F.lag("actual_arrival_timestamp").over(w)
+    prev_sched = F.lag("scheduled_arrival_timestamp").over(w)
+    pairs = performance.select(
+        "route_id", "service_date",
+        micros_between("actual_arrival_timestamp", prev_actual).alias("gap_us"),
+        micros_between("scheduled_arrival_timestamp", prev_sched).alias("sched_us"))
+    judged = pairs.filter(F.col("sched_us") > 0)
+    agg = judged.groupBy("route_id", "service_date").agg(
+        F.count(F.lit(1)).alias("judged_headways"),
+        F.count_if(F.col("gap_us") < F.lit(ratio) * F.col("sched_us")).alias("bunched_arrivals"))
+    return agg.select("route_id", "service_date", "judged_headways", "bunched_arrivals",
+                      percent_2dp("bunched_arrivals", "judged_headways")
+                      .alias("bunching_percentage"))

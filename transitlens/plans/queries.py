@@ -388,3 +388,8 @@ def arrival_delay_model(spark: SparkSession, root: str, as_of=None) -> DataFrame
 
     return delay_model.arrival_delay_model(
         _performance(spark, root, as_of).select(*arrivals.ARRIVAL_PERFORMANCE_COLUMNS))
+
+
+def bus_bunching(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Share of arrivals bunched behind the previous bus, per route and day."""
+    return arrivals.bus_bunching(_performance(spark, root, as_of))
