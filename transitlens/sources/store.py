@@ -60,14 +60,14 @@ def expire_pings(spark: SparkSession, store: str, as_of: datetime | str,
     """
     cutoff = retention_cutoff(as_of, retention)
     cut_hour = cutoff.strftime("%Y-%m-%d-%H")
-    hours = [r[0] for r in read_store(spark, store).select(PING_HOUR).distinct().collect()]
-    expired = sorted(h for h in hours if h < cut_hour)
-    boundary = cut_hour in hours
-    if not expired and not boundary:
-        return 0
     table = _register(spark, store)
     data_cols = ", ".join(f"`{c}`" for c in PING_COLUMNS)
     try:
+        # Partition values come from the catalog, without reading any data.
+        hours = [r[0].split("=", 1)[1]
+                 for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+        expired = sorted(h for h in hours if h < cut_hour)
+        boundary = cut_hour in hours
         empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
                           for f in PINGS.fields)
         for hour in expired:
