@@ -6,7 +6,7 @@ from transitlens.operators import delay_model
 from transitlens.plans import queries
 
 
-def test_model_error_not_above_reference(spark, data_dir):
+def test_model_error_not_above_baseline(spark, data_dir):
     perf = queries.arrival_performance(spark, f"{data_dir}/sf0.01")
     rows = delay_model._features(perf, "America/Los_Angeles")
     latest = rows.agg(F.max("service_date")).first()[0]

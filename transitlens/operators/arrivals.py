@@ -264,8 +264,8 @@ def bus_bunching(performance: DataFrame, ratio: float = 0.25) -> DataFrame:
     An arrival is bunched when it follows the previous arrival at its stop
     (same route, stop and date, in headway order) by less than ``ratio`` of
     the time the timetable put between the same two arrivals.  Pairs whose
-    scheduled gap is not positive are not judged.  The percentage is of the
-    judged pairs, rounded half away from zero to 2 places.
+    scheduled gap is not positive are not compared.  The percentage is of the
+    compared pairs, rounded half away from zero to 2 places.
     """
     from transitlens.functions import percent_2dp
 
@@ -278,10 +278,10 @@ def bus_bunching(performance: DataFrame, ratio: float = 0.25) -> DataFrame:
         "route_id", "service_date",
         micros_between("actual_arrival_timestamp", prev_actual).alias("gap_us"),
         micros_between("scheduled_arrival_timestamp", prev_sched).alias("sched_us"))
-    judged = pairs.filter(F.col("sched_us") > 0)
-    agg = judged.groupBy("route_id", "service_date").agg(
-        F.count(F.lit(1)).alias("judged_headways"),
+    compared = pairs.filter(F.col("sched_us") > 0)
+    agg = compared.groupBy("route_id", "service_date").agg(
+        F.count(F.lit(1)).alias("compared_headways"),
         F.count_if(F.col("gap_us") < F.lit(ratio) * F.col("sched_us")).alias("bunched_arrivals"))
-    return agg.select("route_id", "service_date", "judged_headways", "bunched_arrivals",
-                      percent_2dp("bunched_arrivals", "judged_headways")
+    return agg.select("route_id", "service_date", "compared_headways", "bunched_arrivals",
+                      percent_2dp("bunched_arrivals", "compared_headways")
                       .alias("bunching_percentage"))

@@ -3,14 +3,14 @@
 Predictions are medians of training delays at the most specific level that
 has data, falling back level by level to the network-wide median:
 
-* ``route_stop``        (route_id, stop_id): the reference level
+* ``route_stop``        (route_id, stop_id): the baseline level
 * ``route_stop_hour``   (route_id, stop_id, local scheduled hour)
 * ``trip_stop``         (trip_id, stop_sequence): the same scheduled trip on
   earlier days
 
 Which hierarchy to use is chosen on held-out data: the last training day is
 predicted from the days before it, and the hierarchy with the lowest mean
-absolute error wins (ties keep the reference).  All fitting is grouped
+absolute error wins (ties keep the baseline).  All fitting is grouped
 medians and joins, so it scales with the arrivals like the other models.
 Features use only identifiers, the schedule and training labels, never a
 predicted row's observed time or delay.
@@ -30,7 +30,7 @@ LEVELS = {
     "trip_stop": ["trip_id", "stop_sequence"],
 }
 
-# Candidate hierarchies, most specific level first; the reference comes first
+# Candidate hierarchies, most specific level first; the baseline comes first
 # so that it wins ties.
 HIERARCHIES = {
     "route_stop": ["route_stop"],
@@ -78,7 +78,7 @@ def _mae(pred: DataFrame) -> DataFrame:
 
 def choose_hierarchy(train: DataFrame) -> str:
     """Name of the hierarchy with the lowest held-out error on the last
-    training day; the reference when there is a single training day."""
+    training day; the baseline when there is a single training day."""
     last = train.agg(F.max("service_date")).first()[0]
     earlier = train.filter(F.col("service_date") < F.lit(last))
     held = train.filter(F.col("service_date") == F.lit(last))
@@ -110,7 +110,7 @@ def arrival_delay_model(performance: DataFrame, tz: str = NETWORK_TZ,
     return _predict(test, levels, _fit(train, levels)).select(*OUTPUT_COLUMNS)
 
 
-def reference_predictions(performance: DataFrame, tz: str = NETWORK_TZ) -> DataFrame:
-    """The reference predictor: training median per (route, stop), else the
+def baseline_predictions(performance: DataFrame, tz: str = NETWORK_TZ) -> DataFrame:
+    """The baseline predictor: training median per (route, stop), else the
     overall training median."""
     return arrival_delay_model(performance, tz, hierarchy="route_stop")
