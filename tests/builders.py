@@ -1,4 +1,7 @@
-"""Small hand-built input tables for tests."""
+"""Small hand-built input tables for tests.
+
+Every id, name, position and time here is made up for the tests.
+"""
 
 from __future__ import annotations
 

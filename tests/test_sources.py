@@ -27,6 +27,8 @@ def _frames(spark, items):
 
 
 def _sample_feed(ts=1_773_039_618):
+    """A made-up feed: a full vehicle, one without ids, one without position
+    and an entity without a vehicle."""
     return encode_feed("2.0", ts, [
         {"id": "1", "vehicle": {"trip": {"trip_id": "007", "route_id": "88"},
                                 "position": {"latitude": 37.3, "longitude": -121.9,
@@ -77,6 +79,8 @@ def _zip(members):
     return buf.getvalue()
 
 
+# A made-up timetable archive with a BOM, CRLF line ends, reordered and extra
+# columns, doubled quotes and leading-zero ids.
 FULL = {
     "stops.txt": "﻿stop_name,stop_id,extra,stop_lat,stop_lon\r\n\"Main \"\"A\"\" St\",007,x,37.5,-122\r\n,008,y,,-121.9\r\n",
     "routes.txt": "route_id,route_short_name,route_long_name,route_type\nR1,1,Main,3\n",

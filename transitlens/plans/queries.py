@@ -132,8 +132,10 @@ def _corridors(spark: SparkSession, root: str, as_of) -> DataFrame:
     return marts.corridor_performance(_congestion(spark, root, as_of), shape_points)
 
 
-def corridor_performance(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return _corridors(spark, root, as_of)
+def corridor_performance(spark: SparkSession, root: str, as_of=None,
+                         out_root: str | None = None) -> DataFrame:
+    """The corridor mart, published as a full replacement."""
+    return _published(spark, "corridor_performance", _corridors(spark, root, as_of), out_root)
 
 
 def approx_corridor_speeds(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -172,8 +174,21 @@ def _otp(spark: SparkSession, root: str, as_of) -> DataFrame:
     return marts.otp_hourly(perf, cong, routes)
 
 
-def otp_hourly(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return _otp(spark, root, as_of)
+def _published(spark: SparkSession, name: str, df: DataFrame, out_root: str | None
+               ) -> DataFrame:
+    """Publish a mart as a full replacement and return its committed content."""
+    from transitlens.settings import mart_root
+    from transitlens.sources.publish import publish, read_published
+
+    target = out_root or mart_root(spark)
+    publish(spark, target, {name: df})
+    return read_published(spark, target, name)
+
+
+def otp_hourly(spark: SparkSession, root: str, as_of=None, out_root: str | None = None
+               ) -> DataFrame:
+    """The on-time mart, published as a full replacement."""
+    return _published(spark, "otp_hourly", _otp(spark, root, as_of), out_root)
 
 
 def overall_otp(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -189,8 +204,11 @@ def _health(spark: SparkSession, root: str, as_of) -> DataFrame:
     return marts.feed_health(staging.in_service_pings(pings, resolve_as_of(pings, as_of)))
 
 
-def feed_health(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return _health(spark, root, as_of)
+def feed_health(spark: SparkSession, root: str, as_of=None, out_root: str | None = None
+                ) -> DataFrame:
+    """The feed-health mart, published as a full replacement, in minute order."""
+    written = _published(spark, "feed_health", _health(spark, root, as_of), out_root)
+    return written.orderBy("ingestion_minute")
 
 
 def feed_outages(spark: SparkSession, root: str, as_of=None) -> DataFrame:

@@ -97,6 +97,13 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def mart_root(spark: SparkSession) -> str:
+    """Stable folder of this session for published marts, under the shared
+    checkpoint folder; repeated publishes there replace earlier versions."""
+    ensure_checkpoint_dir(spark)
+    return f"{spark.sparkContext.getCheckpointDir().rstrip('/')}/marts"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable, creating a folder only when unset."""
     if not spark.sparkContext.getCheckpointDir():
