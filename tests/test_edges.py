@@ -163,3 +163,16 @@ def test_scheduled_instants_explodes_dates(spark):
     rows = network.scheduled_instants(t["stop_times"], [date(2026, 3, 7), date(2026, 3, 8)]).collect()
     assert sorted(r["scheduled_arrival_timestamp"] for r in rows) == [
         datetime(2026, 3, 7, 16, 0), datetime(2026, 3, 8, 15, 0)]
+
+
+def test_overnight_matching_keeps_late_trips(spark):
+    as_of = utc(2024, 1, 12)
+    # 01:10 local on 2024-01-11 is 09:10 UTC, i.e. 25:10 of service day 2024-01-10.
+    t = frames(spark, pings=[ping(utc(2024, 1, 11, 9, 10), "late", 1),
+                             ping(utc(2024, 1, 11, 18, 0), "day", 1)],
+               stop_times=[("late", "25:10:00", None, "s", 1), ("day", "10:00:00", None, "s", 1)])
+    rows = {r["trip_id"]: r for r in arrivals.overnight_arrival_delays(
+        t["pings"], t["stop_times"], as_of).collect()}
+    assert rows["late"]["delay_minutes"] == 0.0 and rows["late"]["matched_previous_day"]
+    assert str(rows["late"]["service_date"]) == "2024-01-10"
+    assert rows["day"]["delay_minutes"] == 0.0 and not rows["day"]["matched_previous_day"]

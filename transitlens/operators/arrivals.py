@@ -76,6 +76,47 @@ def match_schedule(arrivals: DataFrame, stop_times: DataFrame,
             .select(*ARRIVAL_DELAY_COLUMNS, "delay_us"))
 
 
+def match_schedule_overnight(arrivals: DataFrame, stop_times: DataFrame,
+                             tz: str = NETWORK_TZ,
+                             bounds: tuple[int, int] = PLAUSIBLE_MINUTES) -> DataFrame:
+    """Like :func:`match_schedule`, but a trip running past midnight may keep
+    its arrival: when the delay against the ping's own local date is outside
+    the plausible bounds and the delay against the previous date's timetable
+    (times past 24:00) is inside them, the previous date is used.
+
+    Both candidate instants come from the same joined row, so the fallback
+    costs one more expression, not another join.
+    """
+    lo, hi = (b * _US_PER_MINUTE for b in bounds)
+    schedule = keyed_schedule(stop_times).select(
+        "trip_id", "stop_sequence", "stop_id",
+        gtfs_time("arrival_time").alias("scheduled_arrival_time"))
+    joined = arrivals.join(schedule, ["trip_id", "stop_sequence"], "inner")
+    same = scheduled_instant("service_date", "scheduled_arrival_time", tz)
+    prev_date = F.date_sub("service_date", 1)
+    prev = scheduled_instant(prev_date, "scheduled_arrival_time", tz)
+    d_same = micros_between("actual_arrival_timestamp", same)
+    d_prev = micros_between("actual_arrival_timestamp", prev)
+    use_prev = F.coalesce(~d_same.between(lo, hi) & d_prev.between(lo, hi), F.lit(False))
+    return (joined
+            .withColumn("matched_previous_day", use_prev)
+            .withColumn("service_date", F.when(use_prev, prev_date).otherwise(F.col("service_date")))
+            .withColumn("scheduled_arrival_timestamp", F.when(use_prev, prev).otherwise(same))
+            .withColumn("delay_us", micros_between("actual_arrival_timestamp",
+                                                   "scheduled_arrival_timestamp"))
+            .withColumn("delay_minutes", F.col("delay_us") / F.lit(float(_US_PER_MINUTE)))
+            .select(*ARRIVAL_DELAY_COLUMNS, "matched_previous_day", "delay_us"))
+
+
+def overnight_arrival_delays(pings: DataFrame, stop_times: DataFrame, as_of: datetime | str,
+                             retention: timedelta = RETENTION,
+                             tz: str = NETWORK_TZ) -> DataFrame:
+    """Arrival delays where trips past midnight are matched to the previous
+    service date's timetable when that gives the plausible delay."""
+    return match_schedule_overnight(first_sightings(pings, as_of, retention, tz), stop_times,
+                                    tz).select(*ARRIVAL_DELAY_COLUMNS, "matched_previous_day")
+
+
 def arrival_delays_frame(pings: DataFrame, stop_times: DataFrame, as_of: datetime | str,
                          retention: timedelta = RETENTION,
                          tz: str = NETWORK_TZ) -> DataFrame:

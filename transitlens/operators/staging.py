@@ -113,3 +113,14 @@ def keyed_schedule(stop_times: DataFrame) -> DataFrame:
     """Timetable rows whose join key (trip, sequence) is complete."""
     return stop_times.filter(
         F.col("trip_id").isNotNull() & F.col("stop_sequence").isNotNull())
+
+
+def normalize_network(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Give each timetable table its declared columns and types.
+
+    Ids become strings verbatim and sequences integers; columns outside the
+    declared schema are dropped.
+    """
+    from transitlens.sources.tables import conform
+
+    return {name: conform(df, name) for name, df in tables.items()}

@@ -99,6 +99,18 @@ def rebuild_marts(spark: SparkSession, pings: DataFrame, stop_times: DataFrame,
     return spark.createDataFrame(counts, "mart string, rows bigint")
 
 
+NETWORK_TABLES = ("stops", "routes", "trips", "stop_times", "shapes")
+
+
+def replace_network(spark: SparkSession, tables: dict[str, DataFrame], out_root: str) -> str:
+    """Publish the five timetable tables as one new snapshot; readers move to
+    it only once all five are written.  Returns the snapshot version."""
+    missing = [t for t in NETWORK_TABLES if t not in tables]
+    if missing:
+        raise ValueError(f"network snapshot lacks {missing}")
+    return publish(spark, out_root, {t: tables[t] for t in NETWORK_TABLES})
+
+
 def load_timetable_archive(spark: SparkSession, landed: DataFrame, out_root: str) -> DataFrame:
     """Publish the latest complete archive of each folder as a new snapshot.
 
@@ -115,7 +127,7 @@ def load_timetable_archive(spark: SparkSession, landed: DataFrame, out_root: str
         "stop_times": gtfs.extract_gtfs_member(chosen, "stop_times.txt"),
         "shapes": gtfs.extract_archive_shape_lines(chosen),
     }
-    publish(spark, out_root, {k: v.drop("path") for k, v in members.items()})
+    replace_network(spark, {k: v.drop("path") for k, v in members.items()}, out_root)
     rejected = status.filter(F.col("status") == "rejected").count()
     if rejected:
         log.warning("%d timetable archives rejected", rejected)

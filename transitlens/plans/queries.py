@@ -64,6 +64,12 @@ def arrival_delays(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return arrivals.arrival_delays(pings, stop_times, resolve_as_of(pings, as_of))
 
 
+def overnight_arrival_delays(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Arrival delays with trips past midnight matched to the previous date."""
+    pings, stop_times = _inputs(spark, root, "pings", "stop_times")
+    return arrivals.overnight_arrival_delays(pings, stop_times, resolve_as_of(pings, as_of))
+
+
 def _performance(spark: SparkSession, root: str, as_of, daily_baseline: bool = False
                  ) -> DataFrame:
     pings, stop_times = _inputs(spark, root, "pings", "stop_times")
