@@ -210,3 +210,25 @@ def feed_outages(health: DataFrame, min_gap_seconds: int = 120) -> DataFrame:
                     F.col("ingestion_minute").alias("gap_end"),
                     (F.call_function("div", gap, F.lit(60)) - 1).cast("long")
                     .alias("missing_minutes")))
+
+
+def segment_bottleneck_stops(congestion: DataFrame, stop_times: DataFrame,
+                             stops: DataFrame) -> DataFrame:
+    """Bottlenecks per route segment with the stop the vehicles head to.
+
+    A ping's stop is the timetable stop of its trip at its sequence; each
+    distinct (trip, sequence, stop) assignment counts once, so a repeated
+    timetable row does not double the pings.  Pings of unscheduled trips have
+    no stop and are left out.  Counts aggregate before the stop names join.
+    """
+    assigned = stop_times.select(F.col("trip_id"), F.col("stop_sequence").alias(
+        "current_stop_sequence"), "stop_id").distinct()
+    placed = congestion.join(assigned, ["trip_id", "current_stop_sequence"], "inner")
+    agg = (placed.groupBy("route_id", "direction_id", "current_stop_sequence", "stop_id")
+           .agg(F.count(F.lit(1)).alias("pings"),
+                F.count_if("is_congestion_bottleneck").alias("bottlenecks")))
+    names = stops.select("stop_id", "stop_name")
+    return agg.join(names, "stop_id", "left").select(
+        "route_id", "direction_id", "current_stop_sequence", "stop_id", "stop_name",
+        "pings", "bottlenecks",
+        percent_2dp("bottlenecks", "pings").alias("bottleneck_rate_percentage"))

@@ -133,6 +133,12 @@ def corridor_summary(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return marts.corridor_summary(_congestion(spark, root, as_of))
 
 
+def segment_bottleneck_stops(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Bottlenecks per route segment with the stop the vehicles head to."""
+    stop_times, stops = _inputs(spark, root, "stop_times", "stops")
+    return marts.segment_bottleneck_stops(_congestion(spark, root, as_of), stop_times, stops)
+
+
 def _corridors(spark: SparkSession, root: str, as_of) -> DataFrame:
     (shape_points,) = _inputs(spark, root, "shape_points")
     return marts.corridor_performance(_congestion(spark, root, as_of), shape_points)
