@@ -5,8 +5,10 @@ together.  Segment mean and sample standard deviation are algebraic
 aggregates, so they are computed with a partial (map-side) aggregation and
 joined back null-safely instead of with a window: a window would send every
 ping of a busy segment to one task, while the aggregate shuffles only one
-partial row per segment and task.  The segment table is small and AQE
-broadcasts it when its measured size allows.
+partial row per segment and task.  The segment table is materialised and
+counted before the join; it is broadcast only when it fits the broadcast
+threshold and joined by a shuffle otherwise, so the pings are never shuffled
+just to meet a table that turns out small.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitlens.operators.joins import join_checked
 from transitlens.operators.network import distinct_trips
 from transitlens.operators.staging import in_service_pings, keyed_routes
 from transitlens.settings import CRAWL_MPS, RETENTION, Z_CUT
@@ -84,7 +87,7 @@ def congestion_analysis(pings: DataFrame, trips: DataFrame, routes: DataFrame,
         *[F.col(c).alias(f"_s_{c}") for c in SEGMENT],
         "segment_avg_speed_mps", "segment_stddev_speed")
     on = [placed[c].eqNullSafe(stats[f"_s_{c}"]) for c in SEGMENT]
-    scored = placed.join(stats, on, "left")
+    scored = join_checked(placed, stats, on, "left")
     speed = F.col("vehicle_speed_mps")
     z = speed_z_score(speed, F.col("segment_avg_speed_mps"), F.col("segment_stddev_speed"))
     return (scored
