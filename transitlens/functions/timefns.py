@@ -108,3 +108,38 @@ def minute_start(ts: Column | str) -> Column:
 def hour_start(ts: Column | str) -> Column:
     """Start of the UTC hour holding an instant."""
     return F.date_trunc("hour", F.col(ts) if isinstance(ts, str) else ts)
+
+
+def gtfs_seconds(col: Column | str) -> Column:
+    """Seconds after midnight of a GTFS ``H:MM:SS`` time (hours may pass 23);
+    null for a null, blank or malformed value."""
+    text = F.trim(F.col(col) if isinstance(col, str) else col)
+    hours = F.regexp_extract(text, _GTFS_TIME, 1).cast("long")
+    mins = F.regexp_extract(text, _GTFS_TIME, 2).cast("long")
+    secs = F.regexp_extract(text, _GTFS_TIME, 3).cast("long")
+    return F.when(text.rlike(_GTFS_TIME), hours * 3600 + mins * 60 + secs)
+
+
+def wall_micros(date: Column | str, seconds: Column | str) -> Column:
+    """Local wall-clock microseconds (as if UTC) of a date plus seconds."""
+    d = F.col(date) if isinstance(date, str) else date
+    s = F.col(seconds) if isinstance(seconds, str) else seconds
+    return F.unix_date(d).cast("long") * 86_400_000_000 + s * _MICROS_PER_SECOND
+
+
+def offset_grid(spark, dates, tz: str = NETWORK_TZ, hours: int = 48):
+    """UTC offset of the network zone per (local date, minute of the service
+    day) for the given dates, as microseconds to add to the wall clock.
+
+    Zone transitions fall on whole minutes, so within one minute the offset
+    is fixed and ``wall + offset`` gives :func:`scheduled_instant` exactly,
+    gap and repeated-hour rules included.  The grid has ``len(dates) * hours
+    * 60`` rows.
+    """
+    day_values = [F.lit(str(d)).cast("date") for d in dates]
+    minutes = spark.range(hours * 60).select(F.col("id").alias("_minute"))
+    grid = minutes.withColumn("service_date", F.explode(F.array(*day_values)))
+    wall = F.make_dt_interval(secs=(F.col("_minute") * 60).cast("decimal(18,6)"))
+    instant = scheduled_instant("service_date", wall, tz)
+    offset = F.unix_micros(instant) - wall_micros("service_date", F.col("_minute") * 60)
+    return grid.select("service_date", "_minute", offset.alias("_offset_us"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from transitlens.functions import (
     gtfs_time, micros_between, minutes_between, scheduled_instant, service_date,
 )
+from transitlens.functions.timefns import gtfs_seconds, offset_grid, wall_micros
 from transitlens.operators.staging import in_service_pings, keyed_schedule
 from transitlens.settings import IQR_K, NETWORK_TZ, PLAUSIBLE_MINUTES, RETENTION
 
@@ -55,19 +56,48 @@ def first_sightings(pings: DataFrame, as_of: datetime | str,
     return infer_arrivals(in_service_pings(pings, as_of, retention), tz)
 
 
+def grid_dates(as_of: datetime | str, retention: timedelta = RETENTION) -> list:
+    """Local dates that pings in ``[as_of - retention, as_of]`` can fall on,
+    with a day of margin either side for any zone offset."""
+    from datetime import timedelta as _td
+
+    from transitlens.functions import utc_instant
+
+    end = utc_instant(as_of)
+    first = (end - retention).date() - _td(days=1)
+    last = end.date() + _td(days=1)
+    return [first + _td(days=i) for i in range((last - first).days + 1)]
+
+
 def match_schedule(arrivals: DataFrame, stop_times: DataFrame,
-                   tz: str = NETWORK_TZ) -> DataFrame:
+                   tz: str = NETWORK_TZ, dates: list | None = None) -> DataFrame:
     """Inner-join arrivals to the timetable and compute each delay.
 
     Every matching timetable row gives a row; unscheduled arrivals vanish.
     The scheduled instant is the service date plus the timetable time on the
     local wall clock.  ``delay_us`` is the exact delay in microseconds.
+
+    With ``dates``, zone offsets come from a broadcast grid of one row per
+    date and minute of the service day (its size is ``len(dates) * 2880``,
+    known before the join); each row then needs a hash lookup and integer
+    arithmetic instead of zone conversions.  Rows outside the grid fall back
+    to the per-row conversion, so the result is the same either way.
     """
     schedule = keyed_schedule(stop_times).select(
         "trip_id", "stop_sequence", "stop_id",
-        gtfs_time("arrival_time").alias("scheduled_arrival_time"))
+        gtfs_time("arrival_time").alias("scheduled_arrival_time"),
+        gtfs_seconds("arrival_time").alias("_sched_secs"))
     joined = arrivals.join(schedule, ["trip_id", "stop_sequence"], "inner")
-    scheduled = scheduled_instant("service_date", "scheduled_arrival_time", tz)
+    exact = scheduled_instant("service_date", "scheduled_arrival_time", tz)
+    if dates:
+        grid = F.broadcast(offset_grid(arrivals.sparkSession, dates, tz))
+        joined = joined.withColumn("_minute", F.floor(F.col("_sched_secs") / 60)).join(
+            grid, ["service_date", "_minute"], "left")
+        from_grid = F.timestamp_micros(wall_micros("service_date", "_sched_secs")
+                                       + F.col("_offset_us"))
+        scheduled = F.coalesce(from_grid, exact)
+    else:
+        scheduled = exact
     return (joined
             .withColumn("scheduled_arrival_timestamp", scheduled)
             .withColumn("delay_us", micros_between("actual_arrival_timestamp",
@@ -121,7 +151,8 @@ def arrival_delays_frame(pings: DataFrame, stop_times: DataFrame, as_of: datetim
                          retention: timedelta = RETENTION,
                          tz: str = NETWORK_TZ) -> DataFrame:
     """First sightings matched to the timetable, with ``delay_us``."""
-    return match_schedule(first_sightings(pings, as_of, retention, tz), stop_times, tz)
+    return match_schedule(first_sightings(pings, as_of, retention, tz), stop_times, tz,
+                          dates=grid_dates(as_of, retention))
 
 
 def arrival_delays(pings: DataFrame, stop_times: DataFrame, as_of: datetime | str,
