@@ -56,9 +56,15 @@ def first_sightings(pings: DataFrame, as_of: datetime | str,
     return infer_arrivals(in_service_pings(pings, as_of, retention), tz)
 
 
-def grid_dates(as_of: datetime | str, retention: timedelta = RETENTION) -> list:
+# Most dates an offset grid may cover: 31 dates are 89,280 grid rows, a
+# small broadcast.  Longer windows use the per-row conversion instead.
+MAX_GRID_DATES = 31
+
+
+def grid_dates(as_of: datetime | str, retention: timedelta = RETENTION) -> list | None:
     """Local dates that pings in ``[as_of - retention, as_of]`` can fall on,
-    with a day of margin either side for any zone offset."""
+    with a day of margin either side for any zone offset; None when the
+    window spans more than ``MAX_GRID_DATES`` dates."""
     from datetime import timedelta as _td
 
     from transitlens.functions import utc_instant
@@ -66,7 +72,10 @@ def grid_dates(as_of: datetime | str, retention: timedelta = RETENTION) -> list:
     end = utc_instant(as_of)
     first = (end - retention).date() - _td(days=1)
     last = end.date() + _td(days=1)
-    return [first + _td(days=i) for i in range((last - first).days + 1)]
+    count = (last - first).days + 1
+    if count > MAX_GRID_DATES:
+        return None
+    return [first + _td(days=i) for i in range(count)]
 
 
 def match_schedule(arrivals: DataFrame, stop_times: DataFrame,

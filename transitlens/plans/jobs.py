@@ -18,7 +18,7 @@ from transitlens.plans import marts
 from transitlens.settings import RETENTION
 from transitlens.sources import archives as gtfs
 from transitlens.sources import frames as feed
-from transitlens.sources.publish import publish, read_published
+from transitlens.sources.publish import publish, read_published, read_version
 from transitlens.sources.store import PING_COLUMNS, append_pings, expire_pings, read_store
 
 log = logging.getLogger(__name__)
@@ -88,8 +88,8 @@ def rebuild_marts(spark: SparkSession, pings: DataFrame, stop_times: DataFrame,
     Returns (mart, rows).
     """
     built = build_marts(pings, stop_times, trips, routes, lines, as_of, retention)
-    publish(spark, out_root, {m: built[m] for m in MARTS})
-    written = {m: read_published(spark, out_root, m) for m in MARTS}
+    version = publish(spark, out_root, {m: built[m] for m in MARTS})
+    written = {m: read_version(spark, out_root, m, version) for m in MARTS}
     report = quality.quality_report(built["_congestion"], written["otp_hourly"],
                                     written["corridor_performance"], written["feed_health"])
     quality.warn_failures(report.collect())

@@ -190,11 +190,11 @@ def _published(spark: SparkSession, name: str, df: DataFrame, out_root: str | No
                ) -> DataFrame:
     """Publish a mart as a full replacement and return its committed content."""
     from transitlens.settings import mart_root
-    from transitlens.sources.publish import publish, read_published
+    from transitlens.sources.publish import publish, read_version
 
     target = out_root or mart_root(spark)
-    publish(spark, target, {name: df})
-    return read_published(spark, target, name)
+    version = publish(spark, target, {name: df})
+    return read_version(spark, target, name, version)
 
 
 def otp_hourly(spark: SparkSession, root: str, as_of=None, out_root: str | None = None

@@ -47,6 +47,11 @@ def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
     return row["v"] if row else None
 
 
+def read_version(spark: SparkSession, root: str, name: str, version: str) -> DataFrame:
+    """One committed version of a published table."""
+    return spark.read.parquet(f"{root}/{name}/v={version}")
+
+
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The newest committed content of a published table."""
     version = latest_version(spark, root, name)
