@@ -42,11 +42,13 @@ OUTPUT_COLUMNS = ["trip_id", "route_id", "stop_sequence", "service_date", "stop_
                   "predicted_delay_minutes"]
 
 
-def _features(rows: DataFrame, tz: str) -> DataFrame:
+def model_features(rows: DataFrame, tz: str) -> DataFrame:
+    """Add the local hour of the scheduled arrival."""
     return rows.withColumn("sched_hour", local_hour("scheduled_arrival_timestamp", tz))
 
 
-def _fit(train: DataFrame, hierarchy: list[str]) -> tuple[list[DataFrame], DataFrame]:
+def fit_medians(train: DataFrame, hierarchy: list[str]) -> tuple[list[DataFrame], DataFrame]:
+    """Median training delay per level of the hierarchy, and overall."""
     tables = []
     for i, level in enumerate(hierarchy):
         keys = LEVELS[level]
@@ -56,7 +58,8 @@ def _fit(train: DataFrame, hierarchy: list[str]) -> tuple[list[DataFrame], DataF
     return tables, overall
 
 
-def _predict(rows: DataFrame, hierarchy: list[str], fitted) -> DataFrame:
+def predict_medians(rows: DataFrame, hierarchy: list[str], fitted) -> DataFrame:
+    """Add ``predicted_delay_minutes``: the most specific fitted median."""
     tables, overall = fitted
     out = rows
     for i, (level, table) in enumerate(zip(hierarchy, tables)):
@@ -72,7 +75,8 @@ def _join_level(rows: DataFrame, table: DataFrame, keys: list[str], i: int) -> D
     return rows.join(renamed, cond, "left").drop(*[f"_k{i}_{k}" for k in keys])
 
 
-def _mae(pred: DataFrame) -> DataFrame:
+def mean_absolute_error(pred: DataFrame) -> DataFrame:
+    """One-row frame: mean absolute error of the predictions."""
     return pred.agg(F.avg(F.abs(F.col("predicted_delay_minutes") - F.col("delay_minutes"))))
 
 
@@ -86,7 +90,7 @@ def choose_hierarchy(train: DataFrame) -> str:
         return "route_stop"
     scores = {}
     for name, hierarchy in HIERARCHIES.items():
-        scores[name] = _mae(_predict(held, hierarchy, _fit(earlier, hierarchy))).first()[0]
+        scores[name] = mean_absolute_error(predict_medians(held, hierarchy, fit_medians(earlier, hierarchy))).first()[0]
     best = "route_stop"
     for name, score in scores.items():
         if score is not None and score < scores[best]:
@@ -101,13 +105,13 @@ def arrival_delay_model(performance: DataFrame, tz: str = NETWORK_TZ,
     Training rows are the arrival model's rows on earlier service dates; the
     latest date's rows are predicted, repeats kept.
     """
-    rows = _features(performance, tz)
+    rows = model_features(performance, tz)
     latest = rows.agg(F.max("service_date")).first()[0]
     train = rows.filter(F.col("service_date") < F.lit(latest))
     test = rows.filter(F.col("service_date") == F.lit(latest))
     name = hierarchy or choose_hierarchy(train)
     levels = HIERARCHIES[name]
-    return _predict(test, levels, _fit(train, levels)).select(*OUTPUT_COLUMNS)
+    return predict_medians(test, levels, fit_medians(train, levels)).select(*OUTPUT_COLUMNS)
 
 
 def baseline_predictions(performance: DataFrame, tz: str = NETWORK_TZ) -> DataFrame:
