@@ -173,3 +173,13 @@ def test_stream_ingest_survives_restart(spark, tmp_path):
     got = sorted(r["vehicle_id"] for r in ingest.read_stream_store(spark, store).collect())
     # v0 was fetched more than 48 hours before the newest frame.
     assert got == ["v1", "v2", "v3"]
+
+
+def test_ingest_without_valid_rows_returns_normally(spark, tmp_path):
+    store = str(tmp_path / "fresh-store")
+    empty = encode_feed("2.0", 1, [{"id": "1", "vehicle": {
+        "position": {"latitude": 0.0, "longitude": -122.0}}}])
+    df = _frames(spark, [("a/vp_20260309T070018Z.pb", empty), ("a/bad.pb", b"\x0a")])
+    kept = jobs.ingest_vehicle_frames(spark, df, store, utc(2026, 3, 9, 8))
+    assert kept.count() == 0
+    assert read_store(spark, store).count() == 0
