@@ -6,7 +6,6 @@ import os
 import zipfile
 from datetime import datetime, timedelta
 
-import pytest
 from pyspark.sql import functions as F
 
 from builders import utc
