@@ -182,3 +182,21 @@ def test_ingest_without_valid_rows_returns_normally(spark, tmp_path):
     kept = jobs.ingest_vehicle_frames(spark, df, store, utc(2026, 3, 9, 8))
     assert kept.count() == 0
     assert read_store(spark, store).count() == 0
+
+
+def test_scan_landed_frames_and_batch_callback(spark, tmp_path):
+    landing = tmp_path / "landing" / "p00"
+    landing.mkdir(parents=True)
+    (landing / "vp_20260309T070018Z.pb").write_bytes(_sample_feed())
+    (landing / "notes.txt").write_bytes(b"ignored")
+    scanned = frames.scan_feed_frames(spark, str(tmp_path / "landing"))
+    rows = scanned.select("path", "fetch_time").collect()
+    assert len(rows) == 1 and rows[0]["fetch_time"] == datetime(2026, 3, 9, 7, 0, 18)
+    assert frames.decode_vehicle_positions(scanned).count() == 3
+    seen = []
+    query = ingest.stream_vehicle_frames(
+        spark, str(tmp_path / "landing"), str(tmp_path / "store"), str(tmp_path / "ck"),
+        on_batch=lambda session, batch_id: seen.append(batch_id))
+    query.awaitTermination()
+    assert seen == [0]
+    assert ingest.read_stream_store(spark, str(tmp_path / "store")).count() == 1
