@@ -263,16 +263,23 @@ def ping_points(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Publish the three marts, then evaluate the data checks on the
+    committed tables; failing checks are logged as warnings and never undo
+    the publish."""
     pings, stop_times, trips, routes, shape_points = _inputs(
         spark, root, "pings", "stop_times", "trips", "routes", "shape_points")
     at = resolve_as_of(pings, as_of)
     cong = congestion.congestion_analysis(pings, trips, routes, at)
-    otp = marts.otp_hourly(
-        arrivals.arrival_performance_frame(pings, stop_times, at, daily_baseline=True),
-        cong, routes)
-    corridors = marts.corridor_performance(cong, shape_points)
-    health = marts.feed_health(staging.in_service_pings(pings, at))
-    return quality.quality_report(cong, otp, corridors, health)
+    perf = arrivals.arrival_performance_frame(pings, stop_times, at, daily_baseline=True)
+    otp = _published(spark, "otp_hourly", marts.otp_hourly(perf, cong, routes), None)
+    corridors = _published(spark, "corridor_performance",
+                           marts.corridor_performance(cong, shape_points), None)
+    health = _published(spark, "feed_health",
+                        marts.feed_health(staging.in_service_pings(pings, at)), None)
+    rows = quality.quality_report(cong, otp, corridors, health).collect()
+    quality.warn_failures(rows)
+    return spark.createDataFrame(rows, "model string, column_name string, check_name string, "
+                                       "failures bigint")
 
 
 def ping_quality_profile(spark: SparkSession, root: str) -> DataFrame:
