@@ -44,7 +44,7 @@ def unique_failures(df: DataFrame, col: str) -> DataFrame:
     return dup.agg(F.count(F.lit(1)).alias("failures"))
 
 
-def _checks_of(df: DataFrame, model: str, checks: list[tuple[str, str, Column]]) -> DataFrame:
+def _evaluate_checks(df: DataFrame, model: str, checks: list[tuple[str, str, Column]]) -> DataFrame:
     """Evaluate several column checks of one model in a single aggregate."""
     agg = df.agg(*[expr.alias(f"c{i}") for i, (_, _, expr) in enumerate(checks)])
     stack = ", ".join(f"'{col}', '{name}', c{i}" for i, (col, name, _) in enumerate(checks))
@@ -58,18 +58,18 @@ def quality_report(congestion: DataFrame, otp: DataFrame, corridors: DataFrame,
                    health: DataFrame) -> DataFrame:
     """The ten declared checks with their failure counts."""
     parts = [
-        _checks_of(congestion, "congestion_analysis", [
+        _evaluate_checks(congestion, "congestion_analysis", [
             ("vehicle_id", "not_null", not_null_failures("vehicle_id")),
             ("is_congestion_bottleneck", "accepted_values",
              accepted_values_failures("is_congestion_bottleneck", [True, False])),
         ]),
-        _checks_of(otp, "otp_hourly", [
+        _evaluate_checks(otp, "otp_hourly", [
             ("performance_hour", "not_null", not_null_failures("performance_hour")),
             ("congestion_rate", "not_null", not_null_failures("congestion_rate")),
             ("otp_percentage", "not_null", not_null_failures("otp_percentage")),
             ("congestion_rate", "range", range_failures("congestion_rate", 0, 100)),
         ]),
-        _checks_of(corridors, "corridor_performance", [
+        _evaluate_checks(corridors, "corridor_performance", [
             ("shape_id", "not_null", not_null_failures("shape_id")),
             ("geometry_wkt", "not_null", not_null_failures("geometry_wkt")),
         ]),
@@ -77,7 +77,7 @@ def quality_report(congestion: DataFrame, otp: DataFrame, corridors: DataFrame,
             F.lit("corridor_performance").alias("model"),
             F.lit("geometry_wkt").alias("column_name"), F.lit("unique").alias("check_name"),
             "failures"),
-        _checks_of(health, "feed_health", [
+        _evaluate_checks(health, "feed_health", [
             ("ingestion_minute", "not_null", not_null_failures("ingestion_minute")),
         ]),
     ]
