@@ -366,3 +366,30 @@ def bus_bunching(performance: DataFrame, ratio: float = 0.25) -> DataFrame:
     return agg.select("route_id", "service_date", "compared_headways", "bunched_arrivals",
                       percent_2dp("bunched_arrivals", "compared_headways")
                       .alias("bunching_percentage"))
+
+
+def trip_stop_coverage(sightings: DataFrame, stop_times: DataFrame) -> DataFrame:
+    """Per trip and service date: scheduled stops and those with an arrival.
+
+    A trip counts on each service date it was sighted.  ``scheduled_stops``
+    is the number of distinct timetable sequences of the trip and
+    ``observed_stops`` how many of them have a first sighting that date; the
+    percentage shows where the feed loses a vehicle along its route.  Both
+    sides are aggregated before they meet.
+    """
+    from transitlens.functions import percent_2dp
+
+    schedule = (keyed_schedule(stop_times).groupBy("trip_id")
+                .agg(F.count_distinct("stop_sequence").alias("scheduled_stops")))
+    scheduled_keys = keyed_schedule(stop_times).select("trip_id", "stop_sequence").distinct()
+    seen = (sightings.select("trip_id", "service_date", "stop_sequence").distinct()
+            .join(scheduled_keys, ["trip_id", "stop_sequence"], "left_semi")
+            .groupBy("trip_id", "service_date")
+            .agg(F.count(F.lit(1)).alias("observed_stops")))
+    days = sightings.select("trip_id", "service_date").distinct()
+    out = (days.join(schedule, "trip_id", "inner")
+           .join(seen, ["trip_id", "service_date"], "left")
+           .withColumn("observed_stops", F.coalesce(F.col("observed_stops"), F.lit(0)).cast("long")))
+    return out.select("trip_id", "service_date", "scheduled_stops", "observed_stops",
+                      percent_2dp("observed_stops", "scheduled_stops")
+                      .alias("coverage_percentage"))
