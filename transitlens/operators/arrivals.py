@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlens.functions import (
-    gtfs_time, micros_between, minutes_between, scheduled_instant, service_date,
+    gtfs_time, micros_between, minutes_between, percent_2dp, scheduled_instant,
+    service_date, utc_instant,
 )
 from transitlens.functions.timefns import gtfs_seconds, offset_grid, wall_micros
 from transitlens.operators.staging import in_service_pings, keyed_schedule
@@ -65,17 +66,13 @@ def grid_dates(as_of: datetime | str, retention: timedelta = RETENTION) -> list
     """Local dates that pings in ``[as_of - retention, as_of]`` can fall on,
     with a day of margin either side for any zone offset; None when the
     window spans more than ``MAX_GRID_DATES`` dates."""
-    from datetime import timedelta as _td
-
-    from transitlens.functions import utc_instant
-
     end = utc_instant(as_of)
-    first = (end - retention).date() - _td(days=1)
-    last = end.date() + _td(days=1)
+    first = (end - retention).date() - timedelta(days=1)
+    last = end.date() + timedelta(days=1)
     count = (last - first).days + 1
     if count > MAX_GRID_DATES:
         return None
-    return [first + _td(days=i) for i in range(count)]
+    return [first + timedelta(days=i) for i in range(count)]
 
 
 def match_schedule(arrivals: DataFrame, stop_times: DataFrame,
@@ -348,8 +345,6 @@ def bus_bunching(performance: DataFrame, ratio: float = 0.25) -> DataFrame:
     scheduled gap is not positive are not compared.  The percentage is of the
     compared pairs, rounded half away from zero to 2 places.
     """
-    from transitlens.functions import percent_2dp
-
     w = (Window.partitionBy("route_id", "stop_id", "service_date")
          .orderBy("actual_arrival_timestamp", "trip_id", "stop_sequence",
                   "scheduled_arrival_timestamp"))
@@ -377,8 +372,6 @@ def trip_stop_coverage(sightings: DataFrame, stop_times: DataFrame) -> DataFrame
     percentage shows where the feed loses a vehicle along its route.  Both
     sides are aggregated before they meet.
     """
-    from transitlens.functions import percent_2dp
-
     schedule = (keyed_schedule(stop_times).groupBy("trip_id")
                 .agg(F.count_distinct("stop_sequence").alias("scheduled_stops")))
     scheduled_keys = keyed_schedule(stop_times).select("trip_id", "stop_sequence").distinct()
