@@ -14,9 +14,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from transitlens.functions import service_date
-from transitlens.operators import arrivals, congestion, network, quality, staging
-from transitlens.plans import dashboard, marts
-from transitlens.settings import ensure_utc
+from transitlens.operators import arrivals, congestion, delay_model, network, quality, staging
+from transitlens.operators.network import build_shape_lines
+from transitlens.plans import dashboard, jobs, marts
+from transitlens.settings import ensure_utc, mart_root, shared_work_dir
+from transitlens.sources import archives, frames
+from transitlens.sources.publish import publish, read_version
 from transitlens.sources.tables import latest_ping_time, load_table
 
 
@@ -196,9 +199,6 @@ def _otp(spark: SparkSession, root: str, as_of) -> DataFrame:
 def _published(spark: SparkSession, name: str, df: DataFrame, out_root: str | None
                ) -> DataFrame:
     """Publish a mart as a full replacement and return its committed content."""
-    from transitlens.settings import mart_root
-    from transitlens.sources.publish import publish, read_version
-
     target = out_root or mart_root(spark)
     version = publish(spark, target, {name: df})
     return read_version(spark, target, name, version)
@@ -344,22 +344,16 @@ def scheduled_instants(spark: SparkSession, root: str, dates=None, as_of=None) -
 # -- landed frames -----------------------------------------------------------
 
 def frame_fetch_times(spark: SparkSession, root: str) -> DataFrame:
-    from transitlens.sources import frames
-
     (feed,) = _inputs(spark, root, "feed_frames")
     return frames.frame_fetch_times(feed)
 
 
 def decode_vehicle_positions(spark: SparkSession, root: str) -> DataFrame:
-    from transitlens.sources import frames
-
     (feed,) = _inputs(spark, root, "feed_frames")
     return frames.decode_vehicle_positions(feed)
 
 
 def quarantine_bad_frames(spark: SparkSession, root: str) -> DataFrame:
-    from transitlens.sources import frames
-
     (feed,) = _inputs(spark, root, "feed_frames")
     return frames.quarantine_bad_frames(feed)
 
@@ -367,22 +361,16 @@ def quarantine_bad_frames(spark: SparkSession, root: str) -> DataFrame:
 # -- timetable archives ------------------------------------------------------
 
 def extract_archive_stop_times(spark: SparkSession, root: str) -> DataFrame:
-    from transitlens.sources import archives
-
     (landed,) = _inputs(spark, root, "gtfs_archives")
     return archives.extract_archive_stop_times(landed)
 
 
 def extract_archive_stops(spark: SparkSession, root: str) -> DataFrame:
-    from transitlens.sources import archives
-
     (landed,) = _inputs(spark, root, "gtfs_archives")
     return archives.extract_archive_stops(landed)
 
 
 def extract_archive_shape_lines(spark: SparkSession, root: str) -> DataFrame:
-    from transitlens.sources import archives
-
     (landed,) = _inputs(spark, root, "gtfs_archives")
     return archives.extract_archive_shape_lines(landed)
 
@@ -393,10 +381,6 @@ def rebuild_marts(spark: SparkSession, root: str, as_of=None, out_root: str | No
                   ) -> DataFrame:
     """Rebuild the three marts into ``out_root`` (a fresh folder under the
     session's shared checkpoint folder by default)."""
-    from transitlens.operators.network import build_shape_lines
-    from transitlens.plans import jobs
-    from transitlens.settings import shared_work_dir
-
     pings, stop_times, trips, routes, points = _inputs(
         spark, root, "pings", "stop_times", "trips", "routes", "shape_points")
     out = out_root or shared_work_dir(spark, "marts")
@@ -407,9 +391,6 @@ def rebuild_marts(spark: SparkSession, root: str, as_of=None, out_root: str | No
 def load_timetable_archive(spark: SparkSession, root: str, out_root: str | None = None
                            ) -> DataFrame:
     """Publish the latest complete archives as a network snapshot."""
-    from transitlens.plans import jobs
-    from transitlens.settings import shared_work_dir
-
     (landed,) = _inputs(spark, root, "gtfs_archives")
     return jobs.load_timetable_archive(spark, landed, out_root or shared_work_dir(spark, "network"))
 
@@ -417,9 +398,6 @@ def load_timetable_archive(spark: SparkSession, root: str, out_root: str | None
 def full_refresh(spark: SparkSession, root: str, as_of=None, out_root: str | None = None
                  ) -> DataFrame:
     """Reload the timetable from the archives, then rebuild the marts."""
-    from transitlens.plans import jobs
-    from transitlens.settings import shared_work_dir
-
     landed, pings = _inputs(spark, root, "gtfs_archives", "pings")
     out = out_root or shared_work_dir(spark, "refresh")
     return jobs.full_refresh(spark, landed, pings, f"{out}/network", f"{out}/marts",
@@ -428,8 +406,6 @@ def full_refresh(spark: SparkSession, root: str, as_of=None, out_root: str | Non
 
 def arrival_delay_model(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Predicted delays of the latest service day from the earlier days."""
-    from transitlens.operators import delay_model
-
     return delay_model.arrival_delay_model(
         _performance(spark, root, as_of).select(*arrivals.ARRIVAL_PERFORMANCE_COLUMNS))
 
