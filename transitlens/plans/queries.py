@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transitlens.functions import service_date
 from transitlens.operators import arrivals, congestion, delay_model, network, quality, staging
-from transitlens.operators.network import build_shape_lines
 from transitlens.plans import dashboard, jobs, marts
 from transitlens.settings import ensure_utc, mart_root, shared_work_dir
 from transitlens.sources import archives, frames
@@ -385,7 +384,8 @@ def rebuild_marts(spark: SparkSession, root: str, as_of=None, out_root: str | No
         spark, root, "pings", "stop_times", "trips", "routes", "shape_points")
     out = out_root or shared_work_dir(spark, "marts")
     return jobs.rebuild_marts(spark, pings, stop_times, trips, routes,
-                              build_shape_lines(points), out, resolve_as_of(pings, as_of))
+                              network.build_shape_lines(points), out,
+                              resolve_as_of(pings, as_of))
 
 
 def load_timetable_archive(spark: SparkSession, root: str, out_root: str | None = None
