@@ -40,3 +40,13 @@ def test_timetable_snapshot_is_all_or_nothing(spark, tmp_path):
     assert tables == {"stops": 2, "routes": 1, "trips": 2, "stop_times": 2, "shapes": 1}
     with pytest.raises(ValueError):
         jobs.replace_network(spark, {"stops": spark.range(1)}, out)
+
+
+def test_rebuild_marts_query_on_tables(spark, data_dir, tmp_path):
+    from transitlens.plans import queries
+
+    out = str(tmp_path / "marts")
+    rows = {r["mart"]: r["rows"] for r in
+            queries.rebuild_marts(spark, f"{data_dir}/sf0.001", out_root=out).collect()}
+    assert set(rows) == {"otp_hourly", "corridor_performance", "feed_health"}
+    assert rows["feed_health"] == read_published(spark, out, "feed_health").count() > 0
