@@ -9,7 +9,8 @@ from transitlens.llm.chunked_bpe import ChunkEncoder, encode_documents
 from transitlens.llm.tables import tokenizer_file
 
 WORDS = ["the", "İstanbul's", "ΣΑΣ", "ȩ́", "don't", "7,5", "<|endoftext|>x", "汉字",
-         " ", " a", "\x1c", "x" * 700, "😀!", "́", "l'été", "\x85b", "ﬁn"]
+         " ", " a", "\x1c", "x" * 700, "😀!", "́", "l'été", "\x85b", "ﬁn", "End.", "END,", "€,", "x'.", "<|ENDOFTEXT|>",
+         "A\u0300,", "7!?", "...", "É."]
 SPACES = [" ", "\n", "\t\t", "  ", "\r\n", "\x0b"]
 
 

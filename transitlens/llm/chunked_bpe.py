@@ -7,7 +7,8 @@ A cut can fall inside a word.  The two halves are then joined and encoded
 again, growing over as many chunks as needed until white space is met on both
 sides; from there on, the encoding equals that of the whole text, because the
 tokenizer never merges across white space (checked when it is loaded).  Words
-of new chunks are encoded once each as well.
+of new chunks are encoded once each as well, whatever their case or the mark
+after them, if the tokenizer treats those alike (checked, too).
 
 What was encoded is remembered within a Python worker, in tables of bounded
 size.  Sharing it between workers would shuffle all text, which costs more
@@ -18,6 +19,7 @@ simply run again.
 from __future__ import annotations
 
 import functools
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -28,9 +30,10 @@ from pyspark.sql import types as T
 from transitlens.llm.tables import text_slices
 
 CUT_BITS = 9                 # a cut every 2**9 bytes on average
-MAX_WORDS = 400_000          # words remembered by a worker
+MAX_WORDS = 500_000          # words remembered by a worker
 MAX_CHUNKS = 20_000          # chunks remembered by a worker
 LONG_WORD = 64               # longer words are seldom met again
+MARKS = b",.;:!?|"            # marks that end many words
 STEP_CHARS = 4_000_000       # text taken at a time, to bound memory
 
 _GEAR = np.random.default_rng(7).integers(0, 2**63, 256, dtype=np.uint64)
@@ -59,6 +62,11 @@ class ChunkEncoder:
         self.bits = bits
         self.words: dict[bytes, tuple[bytes, str]] = {}
         self.chunks: dict[bytes, tuple] = {}
+        self.names = {i: t for t, i in self.tokenizer.get_vocab().items()}
+        self.added = [t.content.lower().encode()
+                      for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.any_case = self._ids("A The NOW") == self._ids("a the now")
+        self.marks_apart = self._ids("he,") == self._ids("he") + self._ids(",")
         one = [self._ids(x) for x in ("in\n", " 7 ", "\tout's.")]
         if self._ids("in\n 7 \tout's.") != sum(one, []) or self._ids(" \n"):
             raise ValueError("this tokenizer merges across white space")
@@ -66,6 +74,11 @@ class ChunkEncoder:
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _one_case(self, data: bytes) -> bytes:
+        """A-Z in lower case, where the tokenizer sees no difference."""
+        low = data.lower() if self.any_case else data
+        return data if any(t in low for t in self.added) else low
+
     def _learn(self, words: Iterable[bytes]) -> None:
         """Encode words that are not known yet."""
         new = [w for w in words if w not in self.words]
@@ -73,15 +86,26 @@ class ChunkEncoder:
             self.words.clear()
             self.chunks.clear()
             new = list(words)
-        token = self.tokenizer.id_to_token
+        marked = []                     # words with a mark after a plain letter or digit
+        if self.marks_apart:
+            for word in new:
+                stem = word.rstrip(MARKS)
+                if stem != word and stem[-1:].isalnum():
+                    marked.append((word, stem, word[len(stem):]))
+            apart = {m[0] for m in marked}
+            new = [w for w in new if w not in apart]
+            new += {w for m in marked for w in m[1:]}.difference(self.words, new)
+        name = self.names.__getitem__
         for k in range(0, len(new), 4096):
             part = new[k:k + 4096]
             found = self.tokenizer.encode_batch_fast(
                 [w.decode() for w in part], add_special_tokens=False)
             for word, e in zip(part, found):
                 ids = e.ids
-                self.words[word] = (np.array(ids, np.int32).tobytes(),
-                                    " ".join(map(token, ids)))
+                self.words[word] = array("i", ids).tobytes(), " ".join(map(name, ids))
+        for word, stem, mark in marked:
+            (ids, names), (more, last) = self.words[stem], self.words[mark]
+            self.words[word] = ids + more, f"{names} {last}"
 
     def _join(self, words: list[bytes]) -> tuple[bytes, str]:
         known = [self.words[w] for w in words]
@@ -94,7 +118,7 @@ class ChunkEncoder:
         wanted: dict[bytes, None] = {}
         plans = []                           # per text: where to find each part's encoding
         for text in texts:
-            data, at, carry, plan = (text or "").encode(), 0, b"", []
+            data, at, carry, plan = self._one_case((text or "").encode()), 0, b"", []
             for end in cut_points(data, self.bits):
                 chunk, at = data[at:end], end
                 if chunk not in ends:
