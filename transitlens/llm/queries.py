@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlens.llm import chunked_bpe
-from transitlens.llm.tables import read, tokenizer_file
+from transitlens.llm import chunked_bpe, language_id, tag_paths, text_quality
+from transitlens.llm.tables import fold, read, tokenizer_file
 
 
 def encode_texts(spark: SparkSession, root: str) -> DataFrame:
@@ -21,3 +21,37 @@ def encode_texts(spark: SparkSession, root: str) -> DataFrame:
     return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def extract_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page, with its length in characters."""
+    pages = read(spark, root, "pages").select("page_id", "url", "html")
+    rows = pages.select(F.struct("page_id", "url").alias("page"), "html")
+    texts = tag_paths.extract_text(rows, "page")
+    return texts.select("page.page_id", "page.url", "text",
+                        F.char_length("text").cast("long").alias("n_chars"))
+
+
+def identify_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them by key."""
+    docs = read(spark, root, "documents")
+    held_out = fold(F.col("doc_id"), 4) == 2
+    model = language_id.fit_languages(docs, ~held_out)
+    return language_id.identify(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+QUALITY_CUT = 0.3       # a document scored lower counts as poor
+
+
+def fit_quality(spark: SparkSession, root: str) -> text_quality.AdditiveModel:
+    """The quality model, learned from four fifths of the labels by key."""
+    return text_quality.fit_quality(read(spark, root, "documents"), read(spark, root, "labels"),
+                                    fold(F.col("doc_id"), 5) != 0)
+
+
+def score_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document and the class that follows from it."""
+    scored = text_quality.score_texts(read(spark, root, "documents"), fit_quality(spark, root))
+    return scored.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= QUALITY_CUT).cast("int").alias("predicted"))
