@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlens.settings import ensure_checkpoint_dir, ship_package
+from transitlens.settings import ensure_checkpoint_dir, shared_work_dir, ship_package
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -45,3 +45,11 @@ def text_slices(batches: Iterator[pa.RecordBatch], chars: int
             total += size
         if start < len(sizes):
             yield keys[start:], texts[start:].to_pylist()
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, so that later steps neither
+    compute it again nor depend on the executors that made it."""
+    path = shared_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
