@@ -13,6 +13,7 @@ from transitlens.llm import (
     chunked_bpe,
     language_id,
     license_lookup,
+    simhash,
     tag_paths,
     text_quality,
     token_totals,
@@ -84,3 +85,8 @@ def count_tokens(spark: SparkSession, root: str) -> DataFrame:
 def find_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Licence of every document that is one, and the licences its lines name."""
     return license_lookup.find_licenses(read(spark, root, "documents"))
+
+
+def group_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of every document and the group of near copies it belongs to."""
+    return simhash.group_near_copies(read(spark, root, "documents"))
