@@ -13,6 +13,7 @@ from transitlens.llm import (
     chunked_bpe,
     language_id,
     license_lookup,
+    repeated_passages,
     simhash,
     tag_paths,
     text_quality,
@@ -90,3 +91,10 @@ def find_licenses(spark: SparkSession, root: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint of every document and the group of near copies it belongs to."""
     return simhash.group_near_copies(read(spark, root, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without its passages that occur earlier."""
+    left = repeated_passages.remove_repeats(read(spark, root, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))
