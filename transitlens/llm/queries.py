@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from transitlens.llm import (
     chunked_bpe,
     language_id,
+    latent_search,
     license_lookup,
     repeated_passages,
     simhash,
@@ -98,3 +99,8 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     left = repeated_passages.remove_repeats(read(spark, root, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans",
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold items of the benchmark, with the items."""
+    return latent_search.find_leaks(read(spark, root, "documents"), read(spark, root, "benchmark"))
