@@ -64,7 +64,8 @@ def fit_quality(spark: SparkSession, root: str) -> text_quality.AdditiveModel:
 
 def score_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document and the class that follows from it."""
-    scored = text_quality.score_texts(read(spark, root, "documents"), fit_quality(spark, root))
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    scored = text_quality.score_texts(docs, fit_quality(spark, root))
     return scored.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
                          (F.col("score") >= QUALITY_CUT).cast("int").alias("predicted"))
 
@@ -96,8 +97,9 @@ def group_near_copies(spark: SparkSession, root: str) -> DataFrame:
 
 def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without its passages that occur earlier."""
-    left = repeated_passages.remove_repeats(read(spark, root, "documents"))
-    return left.select("doc_id", "n_bytes", "n_removed", "n_spans",
+    left = repeated_passages.remove_repeats(
+        read(spark, root, "documents").select("doc_id", "text"))
+    return left.select("row.doc_id", "n_bytes", "n_removed", "n_spans",
                        F.sha2("kept", 256).alias("kept_sha256"))
 
 

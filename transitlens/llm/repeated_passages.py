@@ -22,8 +22,9 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from transitlens.llm.anchors import MAX_BYTES, pieces
@@ -192,7 +193,7 @@ def _compare(length: int):
     return compare
 
 
-def _drop(length: int):
+def _drop(length: int, as_text: bool):
     """Task code of the third step."""
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,10 +213,11 @@ def _drop(length: int):
                 parts.append(text[at:])
                 kept.append(b"".join(parts))
                 counts.append((len(text), removed, spans))
+            left = (pa.array([k.decode(errors="ignore") for k in kept], pa.string()) if as_text
+                    else pa.array(kept, pa.binary()))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *(pa.array([c[k] for c in counts], pa.int64()) for k in range(3)),
-                 pa.array(kept, pa.binary())],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                [batch["row"], *(pa.array([c[k] for c in counts], pa.int64()) for k in range(3)),
+                 left], ["row", "n_bytes", "n_removed", "n_spans", "kept"])
     return drop
 
 
@@ -223,17 +225,17 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     packer = zstandard.ZstdCompressor(level=1)
     for keys, texts in text_slices(batches, SEGMENT):
         packed = [packer.compress((t or "").encode()) for t in texts]
-        yield pa.RecordBatch.from_arrays(
-            [keys.field(0), keys.field(1), pa.array(packed, pa.binary())],
-            ["doc_id", "copy", "packed"])
+        yield pa.RecordBatch.from_arrays([keys, pa.array(packed, pa.binary())], ["doc", "packed"])
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` of every row of ``docs``.
+def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False) -> DataFrame:
+    """``row``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` of every row of ``docs``.
+
+    ``row`` is a struct of all columns but ``text``.
 
     Texts are compared as UTF-8 bytes, in the order of ``doc_id`` (an integer);
-    ``kept`` holds the bytes that stay, and may be cut inside a character.  A
-    null text counts as empty.  Rows that share a key are ordered by a hash of
+    ``kept`` holds the bytes that stay, and may be cut inside a character; with
+    ``as_text`` it is a string without such halves.  A null text counts as empty.  Rows that share a key are ordered by a hash of
     their text; exact repeats of a row count as one document.
     """
     keyed = docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"),
@@ -249,10 +251,17 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         .select("gram", "doc_id", "copy", "start", "count", "lead",
                 (F.col("gone") | (F.col("nth") > 1)).alias("gone")), "repeated-pieces")
 
-    packed = keyed.mapInArrow(_pack, "doc_id long, copy int, packed binary")
+    def packed(*more: Column) -> DataFrame:
+        rows = docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"),
+                                    F.hash("text").alias("copy"), *more).alias("doc"), "text")
+        kind = rows.schema["doc"].dataType
+        return rows.mapInArrow(_pack, T.StructType([
+            T.StructField("doc", kind), T.StructField("packed", T.BinaryType())])).select(
+            "doc.*", "packed")
+
     unsettled = marked.filter("not gone").groupBy("doc_id", "copy").agg(
         F.collect_set(F.struct("gram", "start", "count", "lead")).alias("pieces"))
-    texts = (packed.join(unsettled, ["doc_id", "copy"]).dropDuplicates(["doc_id", "copy"])
+    texts = (packed().join(unsettled, ["doc_id", "copy"]).dropDuplicates(["doc_id", "copy"])
              .mapInArrow(_take(length), "gram long, doc_id long, copy int, start long, "
                                         "lead long, data binary"))
     detailed = (texts.repartition("gram").sortWithinPartitions("gram")
@@ -260,5 +269,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     spans = (marked.filter("gone").select("doc_id", "copy", "start", "count")
              .unionByName(detailed).groupBy("doc_id", "copy")
              .agg(F.collect_list(F.struct("start", "count")).alias("spans")))
-    return packed.join(spans, ["doc_id", "copy"], "left").mapInArrow(
-        _drop(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    others = [c for c in docs.columns if c != "text"]
+    rows = packed(F.struct(*others).alias("row"))
+    return rows.join(spans, ["doc_id", "copy"], "left").select("row", "packed", "spans").mapInArrow(
+        _drop(length, as_text), T.StructType([
+            rows.schema["row"], *(T.StructField(c, T.LongType()) for c in
+                                  ("n_bytes", "n_removed", "n_spans")),
+            T.StructField("kept", T.StringType() if as_text else T.BinaryType())]))

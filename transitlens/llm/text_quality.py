@@ -192,17 +192,21 @@ def fit_quality(docs: DataFrame, labels: DataFrame, may_learn: Column,
     return fit(x[order], rows["label"].to_numpy()[order])
 
 
-def score_texts(docs: DataFrame, model: AdditiveModel, key: str = "doc_id") -> DataFrame:
-    """``key`` and ``score`` (probability of label 1, 0 to 1) for every row of ``docs``.
+def score_texts(docs: DataFrame, model: AdditiveModel, score: str = "score") -> DataFrame:
+    """``docs`` with the column ``score`` (probability of label 1, 0 to 1).
 
-    Null and empty texts are scored like a text without words.
+    Null and empty texts are scored like a text without words.  A column that
+    is called like the new one is replaced.
     """
-    schema = T.StructType([T.StructField(key, docs.schema[key].dataType),
-                           T.StructField("score", T.DoubleType())])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, texts in text_slices(batches, 8_000_000):
-            x = np.array([measure(t) for t in texts]).reshape(len(texts), len(MEASURES))
-            yield pa.RecordBatch.from_arrays([keys, pa.array(model.score(x))], [key, "score"])
-
-    return docs.select(key, "text").mapInArrow(score, schema)
+    rows = docs.drop(score)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1000):
+                batch = whole.slice(at, 1000)
+                x = np.array([measure(t) for t in batch["text"].to_pylist()])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.score(x))],
+                                                 [*batch.schema.names, score])
+
+    return rows.mapInArrow(add, T.StructType([*rows.schema.fields,
+                                              T.StructField(score, T.DoubleType())]))
