@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from transitlens.functions import (
     gtfs_time, micros_between, minutes_between, percent_2dp, scheduled_instant,
-    service_date, utc_instant,
+    service_date, ts_literal, utc_instant,
 )
 from transitlens.functions.timefns import gtfs_seconds, offset_grid, wall_micros
-from transitlens.operators.staging import in_service_pings, keyed_schedule
+from transitlens.operators.staging import in_service_pings, keyed_schedule, retention_cutoff
 from transitlens.settings import IQR_K, NETWORK_TZ, PLAUSIBLE_MINUTES, RETENTION
 
 _US_PER_MINUTE = 60_000_000
@@ -121,7 +121,9 @@ def match_schedule_overnight(arrivals: DataFrame, stop_times: DataFrame,
     (times past 24:00) is inside them, the previous date is used.
 
     Both candidate instants come from the same joined row, so the fallback
-    costs one more expression, not another join.
+    costs one more expression, not another join.  A bus that waits at a stop
+    across midnight is sighted on two dates that can end up as one; of these,
+    the plausible and then the earlier arrival stays.
     """
     lo, hi = (b * _US_PER_MINUTE for b in bounds)
     schedule = keyed_schedule(stop_times).select(
@@ -134,13 +136,19 @@ def match_schedule_overnight(arrivals: DataFrame, stop_times: DataFrame,
     d_same = micros_between("actual_arrival_timestamp", same)
     d_prev = micros_between("actual_arrival_timestamp", prev)
     use_prev = F.coalesce(~d_same.between(lo, hi) & d_prev.between(lo, hi), F.lit(False))
-    return (joined
-            .withColumn("matched_previous_day", use_prev)
-            .withColumn("service_date", F.when(use_prev, prev_date).otherwise(F.col("service_date")))
-            .withColumn("scheduled_arrival_timestamp", F.when(use_prev, prev).otherwise(same))
-            .withColumn("delay_us", micros_between("actual_arrival_timestamp",
-                                                   "scheduled_arrival_timestamp"))
-            .withColumn("delay_minutes", F.col("delay_us") / F.lit(float(_US_PER_MINUTE)))
+    matched = (joined
+               .withColumn("matched_previous_day", use_prev)
+               .withColumn("service_date",
+                           F.when(use_prev, prev_date).otherwise(F.col("service_date")))
+               .withColumn("scheduled_arrival_timestamp", F.when(use_prev, prev).otherwise(same))
+               .withColumn("delay_us", micros_between("actual_arrival_timestamp",
+                                                      "scheduled_arrival_timestamp"))
+               .withColumn("delay_minutes", F.col("delay_us") / F.lit(float(_US_PER_MINUTE))))
+    visit = (Window.partitionBy("trip_id", "stop_sequence", "stop_id", "service_date",
+                                "scheduled_arrival_timestamp")
+             .orderBy(F.coalesce(F.col("delay_us").between(lo, hi), F.lit(False)).desc(),
+                      "actual_arrival_timestamp", F.desc("route_id")))
+    return (matched.withColumn("_nth", F.row_number().over(visit)).filter("_nth = 1")
             .select(*ARRIVAL_DELAY_COLUMNS, "matched_previous_day", "delay_us"))
 
 
@@ -363,26 +371,28 @@ def bus_bunching(performance: DataFrame, ratio: float = 0.25) -> DataFrame:
                       .alias("bunching_percentage"))
 
 
-def trip_stop_coverage(sightings: DataFrame, stop_times: DataFrame) -> DataFrame:
+def trip_stop_coverage(pings: DataFrame, stop_times: DataFrame, as_of: datetime | str,
+                       retention: timedelta = RETENTION, tz: str = NETWORK_TZ) -> DataFrame:
     """Per trip and service date: scheduled stops and those with an arrival.
 
-    A trip counts on each service date it was sighted.  ``scheduled_stops``
-    is the number of distinct timetable sequences of the trip and
-    ``observed_stops`` how many of them have a first sighting that date; the
-    percentage shows where the feed loses a vehicle along its route.  Both
-    sides are aggregated before they meet.
+    A trip counts on each service date it was sighted, where a trip running
+    past midnight belongs to the date it started on.  Only trips whose whole
+    timetable lies inside the window are judged.  ``scheduled_stops`` is the
+    number of distinct timetable sequences of the trip and ``observed_stops``
+    how many of them have an arrival that date; the percentage shows where the
+    feed loses a vehicle along its route.  Both sides are aggregated before
+    they meet.
     """
+    at = gtfs_time("arrival_time")
     schedule = (keyed_schedule(stop_times).groupBy("trip_id")
-                .agg(F.count_distinct("stop_sequence").alias("scheduled_stops")))
-    scheduled_keys = keyed_schedule(stop_times).select("trip_id", "stop_sequence").distinct()
-    seen = (sightings.select("trip_id", "service_date", "stop_sequence").distinct()
-            .join(scheduled_keys, ["trip_id", "stop_sequence"], "left_semi")
+                .agg(F.count_distinct("stop_sequence").alias("scheduled_stops"),
+                     F.min(at).alias("_first"), F.max(at).alias("_last")))
+    seen = (overnight_arrival_delays(pings, stop_times, as_of, retention, tz)
             .groupBy("trip_id", "service_date")
-            .agg(F.count(F.lit(1)).alias("observed_stops")))
-    days = sightings.select("trip_id", "service_date").distinct()
-    out = (days.join(schedule, "trip_id", "inner")
-           .join(seen, ["trip_id", "service_date"], "left")
-           .withColumn("observed_stops", F.coalesce(F.col("observed_stops"), F.lit(0)).cast("long")))
-    return out.select("trip_id", "service_date", "scheduled_stops", "observed_stops",
-                      percent_2dp("observed_stops", "scheduled_stops")
-                      .alias("coverage_percentage"))
+            .agg(F.count_distinct("stop_sequence").alias("observed_stops")))
+    inside = ((scheduled_instant("service_date", "_first", tz)
+               >= ts_literal(retention_cutoff(as_of, retention)))
+              & (scheduled_instant("service_date", "_last", tz) <= ts_literal(as_of)))
+    return seen.join(schedule, "trip_id").filter(inside).select(
+        "trip_id", "service_date", "scheduled_stops", "observed_stops",
+        percent_2dp("observed_stops", "scheduled_stops").alias("coverage_percentage"))

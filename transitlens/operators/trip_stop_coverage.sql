@@ -23,20 +23,48 @@ sightings AS (
     GROUP BY trip_id, route_id, current_stop_sequence, CAST(timezone('America/Los_Angeles', ping_timestamp) AS DATE)
 ),
 sched AS (
-    SELECT trip_id, count(DISTINCT stop_sequence) AS scheduled_stops
-    FROM stop_times WHERE trip_id IS NOT NULL AND stop_sequence IS NOT NULL GROUP BY trip_id
+    SELECT trip_id, stop_sequence, stop_id, CASE WHEN regexp_full_match(trim(arrival_time), '(\d+):([0-5]\d):([0-5]\d)') THEN to_seconds(CAST(split_part(trim(arrival_time), ':', 1) AS BIGINT) * 3600 + CAST(split_part(trim(arrival_time), ':', 2) AS BIGINT) * 60 + CAST(split_part(trim(arrival_time), ':', 3) AS BIGINT)) END AS arr
+    FROM stop_times
+    WHERE trip_id IS NOT NULL AND stop_sequence IS NOT NULL
+),
+joined AS (
+    SELECT s.trip_id, s.route_id, s.stop_sequence, s.service_date, s.actual_arrival_timestamp, t.stop_id,
+           (CAST(s.service_date AS TIMESTAMP) + t.arr) AT TIME ZONE 'America/Los_Angeles' AS same_ts,
+           (CAST(s.service_date - 1 AS TIMESTAMP) + t.arr) AT TIME ZONE 'America/Los_Angeles' AS prev_ts
+    FROM sightings s JOIN sched t ON s.trip_id = t.trip_id AND s.stop_sequence = t.stop_sequence
+),
+choice AS (
+    SELECT *, coalesce(NOT ((epoch_us(actual_arrival_timestamp) - epoch_us(same_ts)) BETWEEN -1800000000 AND 7200000000)
+                       AND ((epoch_us(actual_arrival_timestamp) - epoch_us(prev_ts)) BETWEEN -1800000000 AND 7200000000),
+                       false) AS use_prev
+    FROM joined
+),
+matched AS (
+    SELECT trip_id, route_id, stop_sequence, stop_id, actual_arrival_timestamp, use_prev AS matched_previous_day,
+           CASE WHEN use_prev THEN service_date - 1 ELSE service_date END AS service_date,
+           CASE WHEN use_prev THEN prev_ts ELSE same_ts END AS sched_ts,
+           epoch_us(actual_arrival_timestamp) - epoch_us(CASE WHEN use_prev THEN prev_ts ELSE same_ts END) AS delay_us
+    FROM choice
+),
+visits AS (
+    SELECT * FROM matched
+    QUALIFY row_number() OVER (
+        PARTITION BY trip_id, stop_sequence, stop_id, service_date, sched_ts
+        ORDER BY coalesce(delay_us BETWEEN -1800000000 AND 7200000000, false) DESC,
+                 actual_arrival_timestamp, route_id DESC) = 1
 ),
 seen AS (
-    SELECT s.trip_id, s.service_date, count(DISTINCT s.stop_sequence) AS observed_stops
-    FROM sightings s
-    WHERE EXISTS (SELECT 1 FROM stop_times t WHERE t.trip_id = s.trip_id AND t.stop_sequence = s.stop_sequence)
-    GROUP BY s.trip_id, s.service_date
+    SELECT trip_id, service_date, count(DISTINCT stop_sequence) AS observed_stops FROM visits GROUP BY ALL
 ),
-days AS (
-    SELECT DISTINCT trip_id, service_date FROM sightings
+planned AS (
+    SELECT trip_id, count(DISTINCT stop_sequence) AS scheduled_stops, min(arr) AS first_arr, max(arr) AS last_arr
+    FROM sched GROUP BY trip_id
 )
-SELECT d.trip_id, d.service_date, c.scheduled_stops, CAST(coalesce(n.observed_stops, 0) AS BIGINT) AS observed_stops,
-       (CAST(coalesce(n.observed_stops, 0) AS HUGEINT) * 20000 + c.scheduled_stops) // (2 * c.scheduled_stops) / 100.0
+SELECT s.trip_id, s.service_date, p.scheduled_stops, s.observed_stops,
+       (CAST(s.observed_stops AS HUGEINT) * 20000 + p.scheduled_stops) // (2 * p.scheduled_stops) / 100.0
            AS coverage_percentage
-FROM days d JOIN sched c ON d.trip_id = c.trip_id
-LEFT JOIN seen n ON d.trip_id = n.trip_id AND d.service_date = n.service_date
+FROM seen s JOIN planned p ON s.trip_id = p.trip_id, params
+WHERE (CAST(s.service_date AS TIMESTAMP) + p.first_arr) AT TIME ZONE 'America/Los_Angeles'
+          >= (params.as_of - INTERVAL 48 HOUR) AT TIME ZONE 'UTC'
+  AND (CAST(s.service_date AS TIMESTAMP) + p.last_arr) AT TIME ZONE 'America/Los_Angeles'
+          <= params.as_of AT TIME ZONE 'UTC'

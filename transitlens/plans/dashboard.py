@@ -37,12 +37,15 @@ def fleet_status(in_service: DataFrame, as_of: datetime | str) -> DataFrame:
 
 def overall_otp(otp: DataFrame) -> DataFrame:
     """On-time share per route plus one network row (route_id null), from
-    summed counts; ``rollup`` gives both levels in one aggregation."""
-    agg = (otp.rollup("route_id")
-           .agg(F.sum("total_arrivals").alias("total_arrivals"),
-                F.sum("on_time_arrivals").alias("on_time_arrivals")))
-    return agg.select("route_id", "total_arrivals", "on_time_arrivals",
-                      percent_2dp("on_time_arrivals", "total_arrivals").alias("otp_percentage"))
+    summed counts.  The network row is there even without any arrival."""
+    sums = [F.sum(c).alias(c) for c in ("total_arrivals", "on_time_arrivals")]
+    routes = otp.groupBy("route_id").agg(*sums)
+    network = routes.agg(*sums).select(
+        F.lit(None).cast("string").alias("route_id"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("total_arrivals", "on_time_arrivals")])
+    share = F.when(F.col("total_arrivals") > 0, percent_2dp("on_time_arrivals", "total_arrivals"))
+    return routes.unionByName(network).select(
+        "route_id", "total_arrivals", "on_time_arrivals", share.alias("otp_percentage"))
 
 
 def otp_trend(otp: DataFrame) -> DataFrame:

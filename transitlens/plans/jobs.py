@@ -39,9 +39,7 @@ def ingest_vehicle_frames(spark: SparkSession, frames: DataFrame, store: str,
     decoded = feed.decode_frames(frames).persist(StorageLevel.MEMORY_AND_DISK)
     kept = staging.drop_invalid_coordinates(feed.positions_of(decoded))
     append_pings(kept, store)
-    bad = feed.errors_of(decoded, frames).select("path").count()
-    if bad:
-        log.warning("%d undecodable frames skipped", bad)
+    feed.warn_undecodable(feed.errors_of(decoded, frames))
     expire_pings(spark, store, as_of, retention)
     return kept.select(*PING_COLUMNS)
 
@@ -88,14 +86,16 @@ def rebuild_marts(spark: SparkSession, pings: DataFrame, stop_times: DataFrame,
     Returns (mart, rows).
     """
     built = build_marts(pings, stop_times, trips, routes, lines, as_of, retention)
-    version = publish(spark, out_root, {m: built[m] for m in MARTS})
-    written = {m: read_version(spark, out_root, m, version) for m in MARTS}
-    report = quality.quality_report(built["_congestion"], written["otp_hourly"],
-                                    written["corridor_performance"], written["feed_health"])
-    quality.warn_failures(report.collect())
-    counts = [(m, written[m].count()) for m in MARTS]
-    built["_congestion"].unpersist()
-    built["_performance"].unpersist()
+    try:
+        version = publish(spark, out_root, {m: built[m] for m in MARTS})
+        written = {m: read_version(spark, out_root, m, version) for m in MARTS}
+        report = quality.quality_report(built["_congestion"], written["otp_hourly"],
+                                        written["corridor_performance"], written["feed_health"])
+        quality.warn_failures(report.collect())
+        counts = [(m, written[m].count()) for m in MARTS]
+    finally:
+        built["_congestion"].unpersist()
+        built["_performance"].unpersist()
     return spark.createDataFrame(counts, "mart string, rows bigint")
 
 

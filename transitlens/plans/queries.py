@@ -75,8 +75,7 @@ def overnight_arrival_delays(spark: SparkSession, root: str, as_of=None) -> Data
 def trip_stop_coverage(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Scheduled stops per sighted trip and day, and how many were observed."""
     pings, stop_times = _inputs(spark, root, "pings", "stop_times")
-    sightings = arrivals.first_sightings(pings, resolve_as_of(pings, as_of))
-    return arrivals.trip_stop_coverage(sightings, stop_times)
+    return arrivals.trip_stop_coverage(pings, stop_times, resolve_as_of(pings, as_of))
 
 
 def _performance(spark: SparkSession, root: str, as_of, daily_baseline: bool = False

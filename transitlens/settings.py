@@ -34,20 +34,21 @@ RUN_MINUTE = 5
 HOTSPOT_CELL_DEG = 0.01
 
 
-def session_defaults(shuffle_partitions: int = 8) -> dict[str, str]:
+def session_defaults(shuffle_partitions: int | None = None) -> dict[str, str]:
     """Session settings the package relies on.
 
     The session zone must be UTC: every instant in the data is UTC and local
     times are derived explicitly with the network zone.  AQE re-plans joins
     from runtime sizes, coalesces small shuffle partitions and splits skewed
-    ones.
+    ones.  The number of shuffle partitions is the cluster's own unless given.
     """
-    return {
+    chosen = {} if shuffle_partitions is None else {
+        "spark.sql.shuffle.partitions": str(shuffle_partitions)}
+    return chosen | {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -55,7 +56,7 @@ def session_defaults(shuffle_partitions: int = 8) -> dict[str, str]:
 
 
 def build_session(master: str | None = None, app_name: str = "transitlens",
-                  shuffle_partitions: int = 8,
+                  shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with :func:`session_defaults` applied."""
     builder = SparkSession.builder.appName(app_name)

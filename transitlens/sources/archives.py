@@ -3,7 +3,8 @@
 A ZIP cannot be split, so each archive is read whole by one task; archives
 spread across tasks.  Members are parsed with the ``csv`` module inside
 ``mapInPandas`` and yielded in chunks, so a large ``stop_times.txt`` never
-has to sit in memory as one frame.  Columns are matched by header name; ids
+has to sit in memory as one frame.  An archive is read through once before its
+first row leaves, so a damaged one gives no rows at all.  Columns are matched by header name; ids
 and names are kept verbatim and an empty field is null.
 """
 
@@ -11,7 +12,9 @@ from __future__ import annotations
 
 import csv
 import io
+import struct
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -83,6 +86,25 @@ def _member_rows(content: bytes, member: str) -> Iterator[list]:
                        for p, (_, t) in zip(positions, wanted)]
 
 
+_DAMAGE = (zipfile.BadZipFile, zlib.error, struct.error, EOFError, OSError, UnicodeDecodeError,
+           csv.Error, RuntimeError, ValueError)
+
+
+def _readable_members(content: bytes) -> set[str] | None:
+    """Names of the members of an archive that can be read from end to end, else None."""
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as zf:
+            if zf.testzip() is not None:
+                return None
+            names = set(zf.namelist())
+        for member in names.intersection(GTFS_MEMBERS):
+            for _ in _member_rows(content, member):
+                pass
+        return names
+    except _DAMAGE:
+        return None
+
+
 def _extractor(member: str):
     names = ["path"] + [n for n, _ in MEMBER_COLUMNS[member]]
     ints = [n for n, t in MEMBER_COLUMNS[member] if isinstance(t, IntegerType)]
@@ -96,16 +118,15 @@ def _extractor(member: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
+                content = bytes(content or b"")
+                if _readable_members(content) is None:
+                    continue
                 rows = []
-                try:
-                    for rec in _member_rows(bytes(content), member):
-                        rows.append([path] + rec)
-                        if len(rows) >= _CHUNK_ROWS:
-                            yield frame(rows)
-                            rows = []
-                except (zipfile.BadZipFile, EOFError, OSError, UnicodeDecodeError,
-                        csv.Error):
-                    rows = []
+                for rec in _member_rows(content, member):
+                    rows.append([path] + rec)
+                    if len(rows) >= _CHUNK_ROWS:
+                        yield frame(rows)
+                        rows = []
                 if rows:
                     yield frame(rows)
     return run
@@ -143,13 +164,8 @@ def _inspect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
         for path, content in zip(batch["path"], batch["content"]):
-            try:
-                with zipfile.ZipFile(io.BytesIO(bytes(content))) as zf:
-                    names = set(zf.namelist())
-                    ok = zf.testzip() is None
-                out.append((path, ok, ok and all(m in names for m in GTFS_MEMBERS)))
-            except (zipfile.BadZipFile, EOFError, OSError):
-                out.append((path, False, False))
+            names = _readable_members(bytes(content or b""))
+            out.append((path, names is not None, bool(names) and names.issuperset(GTFS_MEMBERS)))
         yield pd.DataFrame(out, columns=["path", "readable", "complete"])
 
 

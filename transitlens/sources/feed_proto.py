@@ -1,9 +1,8 @@
 """GTFS-Realtime ``FeedMessage`` classes, built from a descriptor at run time.
 
-Only the messages and fields that vehicle positions need are declared; any
-other field (trip updates, alerts, extensions) is kept as an unknown field
-and ignored.  Required fields are declared as required, so parsing a frame
-that lacks one fails.  Field numbers follow the public GTFS-Realtime
+Vehicle positions, trip updates and alerts are declared with their required
+fields, so parsing a frame that lacks one, or whose parts are damaged, fails.
+Any other field (extensions) is kept as an unknown field and ignored.  Field numbers follow the public GTFS-Realtime
 specification (proto2).
 """
 
@@ -28,7 +27,52 @@ _MESSAGES = [
     ("FeedEntity", [
         ("id", 1, _F.LABEL_REQUIRED, _F.TYPE_STRING, None),
         ("is_deleted", 2, _F.LABEL_OPTIONAL, _F.TYPE_BOOL, None),
+        ("trip_update", 3, _F.LABEL_OPTIONAL, _F.TYPE_MESSAGE, "TripUpdate"),
         ("vehicle", 4, _F.LABEL_OPTIONAL, _F.TYPE_MESSAGE, "VehiclePosition"),
+        ("alert", 5, _F.LABEL_OPTIONAL, _F.TYPE_MESSAGE, "Alert"),
+    ]),
+    ("TripUpdate", [
+        ("trip", 1, _F.LABEL_REQUIRED, _F.TYPE_MESSAGE, "TripDescriptor"),
+        ("stop_time_update", 2, _F.LABEL_REPEATED, _F.TYPE_MESSAGE, "StopTimeUpdate"),
+        ("vehicle", 3, _F.LABEL_OPTIONAL, _F.TYPE_MESSAGE, "VehicleDescriptor"),
+        ("timestamp", 4, _F.LABEL_OPTIONAL, _F.TYPE_UINT64, None),
+        ("delay", 5, _F.LABEL_OPTIONAL, _F.TYPE_INT32, None),
+    ]),
+    ("StopTimeUpdate", [
+        ("stop_sequence", 1, _F.LABEL_OPTIONAL, _F.TYPE_UINT32, None),
+        ("arrival", 2, _F.LABEL_OPTIONAL, _F.TYPE_MESSAGE, "StopTimeEvent"),
+        ("departure", 3, _F.LABEL_OPTIONAL, _F.TYPE_MESSAGE, "StopTimeEvent"),
+        ("stop_id", 4, _F.LABEL_OPTIONAL, _F.TYPE_STRING, None),
+    ]),
+    ("StopTimeEvent", [
+        ("delay", 1, _F.LABEL_OPTIONAL, _F.TYPE_INT32, None),
+        ("time", 2, _F.LABEL_OPTIONAL, _F.TYPE_INT64, None),
+        ("uncertainty", 3, _F.LABEL_OPTIONAL, _F.TYPE_INT32, None),
+    ]),
+    ("Alert", [
+        ("active_period", 1, _F.LABEL_REPEATED, _F.TYPE_MESSAGE, "TimeRange"),
+        ("informed_entity", 5, _F.LABEL_REPEATED, _F.TYPE_MESSAGE, "EntitySelector"),
+        ("url", 8, _F.LABEL_OPTIONAL, _F.TYPE_MESSAGE, "TranslatedString"),
+        ("header_text", 10, _F.LABEL_OPTIONAL, _F.TYPE_MESSAGE, "TranslatedString"),
+        ("description_text", 11, _F.LABEL_OPTIONAL, _F.TYPE_MESSAGE, "TranslatedString"),
+    ]),
+    ("TimeRange", [
+        ("start", 1, _F.LABEL_OPTIONAL, _F.TYPE_UINT64, None),
+        ("end", 2, _F.LABEL_OPTIONAL, _F.TYPE_UINT64, None),
+    ]),
+    ("EntitySelector", [
+        ("agency_id", 1, _F.LABEL_OPTIONAL, _F.TYPE_STRING, None),
+        ("route_id", 2, _F.LABEL_OPTIONAL, _F.TYPE_STRING, None),
+        ("route_type", 3, _F.LABEL_OPTIONAL, _F.TYPE_INT32, None),
+        ("trip", 4, _F.LABEL_OPTIONAL, _F.TYPE_MESSAGE, "TripDescriptor"),
+        ("stop_id", 5, _F.LABEL_OPTIONAL, _F.TYPE_STRING, None),
+    ]),
+    ("TranslatedString", [
+        ("translation", 1, _F.LABEL_REPEATED, _F.TYPE_MESSAGE, "Translation"),
+    ]),
+    ("Translation", [
+        ("text", 1, _F.LABEL_REQUIRED, _F.TYPE_STRING, None),
+        ("language", 2, _F.LABEL_OPTIONAL, _F.TYPE_STRING, None),
     ]),
     ("VehiclePosition", [
         ("trip", 1, _F.LABEL_OPTIONAL, _F.TYPE_MESSAGE, "TripDescriptor"),

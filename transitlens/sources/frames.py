@@ -10,6 +10,7 @@ error row.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,6 +23,8 @@ from pyspark.sql.types import (
 from transitlens.functions import seconds_between
 from transitlens.settings import ship_package
 
+log = logging.getLogger(__name__)
+
 # File-name stamp of the fetch time, e.g. vp_20260309T070018Z.
 FETCH_STAMP = r"vp_(\d{8}T\d{6}Z)"
 FETCH_STAMP_FORMAT = "yyyyMMdd'T'HHmmss'Z'"
@@ -72,10 +75,44 @@ def frame_fetch_times(frames: DataFrame) -> DataFrame:
         seconds_between("modification_time", "fetch_time").alias("landing_delay_seconds"))
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Parse each frame of each Arrow batch; floats keep NaN apart from null."""
+_MAX_SEQUENCE = 2**31 - 1
+
+
+def _vehicle_rows(content: bytes, cls) -> list[tuple]:
+    """Vehicle values of one frame; raises if any part of it cannot be read.
+
+    A stop sequence beyond the range of an int becomes null.
+    """
     from google.protobuf.message import DecodeError
 
+    msg = cls()
+    msg.ParseFromString(content)
+    if not msg.IsInitialized():
+        raise DecodeError("missing required fields")
+    rows = []
+    for ent in msg.entity:
+        if not ent.HasField("vehicle"):
+            continue
+        vp = ent.vehicle
+        trip = vp.trip if vp.HasField("trip") else None
+        pos = vp.position if vp.HasField("position") else None
+        veh = vp.vehicle if vp.HasField("vehicle") else None
+        ids = (veh.id if veh is not None and veh.HasField("id") else "",
+               trip.trip_id if trip is not None and trip.HasField("trip_id") else "",
+               trip.route_id if trip is not None and trip.HasField("route_id") else "")
+        for text in ids:
+            text.encode()
+        seq = vp.current_stop_sequence if vp.HasField("current_stop_sequence") else None
+        rows.append((*ids, pos.latitude if pos is not None else None,
+                     pos.longitude if pos is not None else None,
+                     pos.bearing if pos is not None and pos.HasField("bearing") else None,
+                     pos.speed if pos is not None and pos.HasField("speed") else None,
+                     seq if seq is None or seq <= _MAX_SEQUENCE else None))
+    return rows
+
+
+def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parse each frame of each Arrow batch; floats keep NaN apart from null."""
     from transitlens.sources.feed_proto import feed_message_class
 
     cls = feed_message_class()
@@ -96,32 +133,13 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         times = batch.column("fetch_time").to_pylist()
         contents = batch.column("content").to_pylist()
         for path, ts, content in zip(paths, times, contents):
-            msg = cls()
             try:
-                msg.ParseFromString(content or b"")
-                if not msg.IsInitialized():
-                    raise DecodeError("missing required fields")
-            except Exception as exc:
-                emit(path, ts, None, None, None, None, None, None, None, None,
-                     f"{type(exc).__name__}: {exc}"[:500])
+                rows = _vehicle_rows(content or b"", cls)
+            except Exception as exc:  # whatever is wrong with it, one frame never stops the rest
+                emit(path, ts, *[None] * 8, f"{type(exc).__name__}: {exc}")
                 continue
-            for ent in msg.entity:
-                if not ent.HasField("vehicle"):
-                    continue
-                vp = ent.vehicle
-                trip = vp.trip if vp.HasField("trip") else None
-                pos = vp.position if vp.HasField("position") else None
-                veh = vp.vehicle if vp.HasField("vehicle") else None
-                emit(path, ts,
-                     veh.id if veh is not None and veh.HasField("id") else "",
-                     trip.trip_id if trip is not None and trip.HasField("trip_id") else "",
-                     trip.route_id if trip is not None and trip.HasField("route_id") else "",
-                     pos.latitude if pos is not None else None,
-                     pos.longitude if pos is not None else None,
-                     pos.bearing if pos is not None and pos.HasField("bearing") else None,
-                     pos.speed if pos is not None and pos.HasField("speed") else None,
-                     vp.current_stop_sequence if vp.HasField("current_stop_sequence") else None,
-                     None)
+            for row in rows:
+                emit(path, ts, *row, None)
         if out[0]:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(col, type=field.type) for col, field in zip(out, arrow_schema)],
@@ -150,6 +168,13 @@ def errors_of(decoded: DataFrame, frames: DataFrame) -> DataFrame:
         "path", "fetch_time", "length", "error")
 
 
+def warn_undecodable(errors: DataFrame) -> None:
+    """Log each undecodable frame with its fetch time, length and reason, row by row."""
+    for row in errors.toLocalIterator():
+        log.warning("undecodable frame skipped: %s, fetched %s, %s bytes: %s",
+                    row["path"], row["fetch_time"], row["length"], row["error"])
+
+
 def decode_vehicle_positions(frames: DataFrame) -> DataFrame:
     """One row per vehicle entity of every decodable frame.
 

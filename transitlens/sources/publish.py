@@ -11,8 +11,10 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 COMMITS = "_commits"
 
@@ -36,11 +38,21 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str
     return version
 
 
+def read_if_present(spark: SparkSession, path: str,
+                    schema: StructType | str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
     """Newest committed version holding ``name``, or None."""
-    try:
-        log = spark.read.parquet(f"{root}/{COMMITS}")
-    except Exception:
+    log = read_if_present(spark, f"{root}/{COMMITS}", "version string, tables array<string>")
+    if log is None:
         return None
     row = (log.filter(F.array_contains("tables", name))
            .agg(F.max("version").alias("v")).first())

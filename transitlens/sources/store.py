@@ -3,9 +3,9 @@
 Appends add files under ``ping_hour=yyyy-MM-dd-HH`` partitions and never
 deduplicate.  Expiry rewrites only what the retention cut touches: hours
 wholly before the cutoff are overwritten with no rows, and the hour holding
-the cutoff is rewritten with its rows at or after it.  Both use Spark's
-static-partition ``INSERT OVERWRITE``, so whole partitions leave storage
-without the library deleting paths itself.
+the cutoff is replaced by its rows at or after it in one commit.  Whole
+partitions leave storage through Spark's ``INSERT OVERWRITE``, without the
+library deleting paths itself.
 """
 
 from __future__ import annotations
@@ -61,7 +61,6 @@ def expire_pings(spark: SparkSession, store: str, as_of: datetime | str,
     cutoff = retention_cutoff(as_of, retention)
     cut_hour = cutoff.strftime("%Y-%m-%d-%H")
     table = _register(spark, store)
-    data_cols = ", ".join(f"`{c}`" for c in PING_COLUMNS)
     try:
         # Partition values come from the catalog, without reading any data.
         hours = [r[0].split("=", 1)[1]
@@ -70,21 +69,27 @@ def expire_pings(spark: SparkSession, store: str, as_of: datetime | str,
         boundary = cut_hour in hours
         empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
                           for f in PINGS.fields)
-        for hour in expired:
+
+        def empty_hour(hour: str) -> None:
             spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({PING_HOUR}='{hour}') "
                       f"SELECT {empty} WHERE false")
+
+        for hour in expired:
+            empty_hour(hour)
         if boundary:
             current = read_store(spark, store).filter(F.col(PING_HOUR) == cut_hour)
             stale = current.filter(F.col("timestamp") < ts_literal(cutoff)).limit(1).count()
             if stale:
                 ensure_checkpoint_dir(spark)
                 kept = (current.filter(F.col("timestamp") >= ts_literal(cutoff))
-                        .select(*PING_COLUMNS).checkpoint())
-                view = f"{table}_kept"
-                kept.createOrReplaceTempView(view)
-                spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({PING_HOUR}='{cut_hour}') "
-                          f"SELECT {data_cols} FROM {view}")
-                spark.catalog.dropTempView(view)
+                        .select(*PING_COLUMNS, PING_HOUR).checkpoint())
+                if kept.isEmpty():
+                    empty_hour(cut_hour)
+                else:
+                    # Replaces the hour only when the job commits, so a failed
+                    # rewrite leaves all its pings in place.
+                    (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                     .partitionBy(PING_HOUR).parquet(store))
             else:
                 boundary = False
     finally:

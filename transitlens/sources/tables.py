@@ -60,16 +60,18 @@ GTFS_TABLE_COLUMNS = {
 }
 
 
-def read_gtfs_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_gtfs_table(spark: SparkSession, folder: str, name: str,
+                    multi_line: bool = False) -> DataFrame:
     """Read ``<folder>/<name>.txt`` of an extracted GTFS feed with Spark's CSV
-    reader, splittable across tasks for very large feeds.
+    reader, which splits a large file across tasks.  A file whose quoted fields
+    hold line ends needs ``multi_line`` and is then read by a single task.
 
     Every column is read as text by header name (``escape='"'`` handles
     doubled quotes, a UTF-8 BOM is skipped), so ids keep leading zeros; the
     wanted columns are then cast.  Missing optional columns become null.
     """
     raw = (spark.read.option("header", "true").option("escape", '"')
-           .option("encoding", "UTF-8").option("multiLine", "true")
+           .option("encoding", "UTF-8").option("multiLine", str(multi_line).lower())
            .csv(f"{folder.rstrip('/')}/{name}.txt"))
     present = {c.lstrip("﻿").strip(): c for c in raw.columns}
     target = "shape_points" if name == "shapes" else name
