@@ -34,7 +34,7 @@ MAX_WORDS = 500_000          # words remembered by a worker
 MAX_CHUNKS = 20_000          # chunks remembered by a worker
 LONG_WORD = 64               # longer words are seldom met again
 MARKS = b",.;:!?|"            # marks that end many words
-STEP_CHARS = 4_000_000       # text taken at a time, to bound memory
+STEP_CHARS = 2_000_000       # text taken at a time, to bound memory
 
 _GEAR = np.random.default_rng(7).integers(0, 2**63, 256, dtype=np.uint64)
 
@@ -60,7 +60,7 @@ class ChunkEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.bits = bits
-        self.words: dict[bytes, tuple[bytes, str]] = {}
+        self.words: dict[bytes, bytes] = {}            # ids as 32-bit integers
         self.chunks: dict[bytes, tuple] = {}
         self.names = {i: t for t, i in self.tokenizer.get_vocab().items()}
         self.added = [t.content.lower().encode()
@@ -95,26 +95,26 @@ class ChunkEncoder:
             apart = {m[0] for m in marked}
             new = [w for w in new if w not in apart]
             new += {w for m in marked for w in m[1:]}.difference(self.words, new)
-        name = self.names.__getitem__
         for k in range(0, len(new), 4096):
             part = new[k:k + 4096]
             found = self.tokenizer.encode_batch_fast(
                 [w.decode() for w in part], add_special_tokens=False)
             for word, e in zip(part, found):
-                ids = e.ids
-                self.words[word] = array("i", ids).tobytes(), " ".join(map(name, ids))
+                self.words[word] = array("i", e.ids).tobytes()
         for word, stem, mark in marked:
-            (ids, names), (more, last) = self.words[stem], self.words[mark]
-            self.words[word] = ids + more, f"{names} {last}"
+            self.words[word] = self.words[stem] + self.words[mark]
 
-    def _join(self, words: list[bytes]) -> tuple[bytes, str]:
-        known = [self.words[w] for w in words]
-        return b"".join([k[0] for k in known]), " ".join([k[1] for k in known if k[0]])
+    def decode(self, ids: bytes) -> str:
+        """The tokenizer's decoding of ids; without a decoder, tokens are joined by a space."""
+        numbers = memoryview(ids).cast("i").tolist()
+        if self.tokenizer.decoder is None:
+            return " ".join(map(self.names.__getitem__, numbers))
+        return self.tokenizer.decode(numbers, skip_special_tokens=False)
 
-    def encode(self, texts: list[str | None]) -> Iterator[tuple[bytes, str]]:
-        """For each text its ids, as 32-bit integers, and the tokens joined by a space."""
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """The ids of each text, as 32-bit integers."""
         ends: dict[bytes, tuple] = {}        # chunk -> its parts; () if it has no white space
-        done: dict[bytes, tuple[bytes, str]] = {}      # chunk -> encoding of its inner words
+        done: dict[bytes, bytes] = {}        # chunk -> encoding of its inner words
         wanted: dict[bytes, None] = {}
         plans = []                           # per text: where to find each part's encoding
         for text in texts:
@@ -138,10 +138,10 @@ class ChunkEncoder:
             plans.append(plan)
         self._learn(wanted)
         new = [c for c, parts in ends.items() if parts and c not in done]
-        done.update((c, self._join(ends[c][1])) for c in new)
+        word_ids = self.words.__getitem__
+        done.update((c, b"".join(map(word_ids, ends[c][1]))) for c in new)
         for plan in plans:
-            found = [table[key] for table, key in plan]
-            yield b"".join([f[0] for f in found]), " ".join([f[1] for f in found if f[0]])
+            yield b"".join([table[key] for table, key in plan])
         if len(self.chunks) + len(new) > MAX_CHUNKS:
             self.chunks.clear()
         self.chunks.update((c, ((ends[c][0], (), ends[c][2]), done[c])) for c in new[:MAX_CHUNKS])
@@ -186,17 +186,12 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, key: str = "doc_id",
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(shared.value, bits)
-        plain = encoder.tokenizer.decoder is None
         for keys, texts in text_slices(batches, STEP_CHARS):
-            ids, decoded = [], []
-            for own, tokens in encoder.encode(texts):
-                ids.append(own)
-                decoded.append(tokens if plain else encoder.tokenizer.decode(
-                    np.frombuffer(own, np.int32).tolist(), skip_special_tokens=False))
+            ids = list(encoder.encode(texts))
             offsets = np.cumsum([0] + [len(x) // 4 for x in ids]).astype(np.int32)
             flat = pa.array(np.frombuffer(b"".join(ids), np.int32))
             yield pa.RecordBatch.from_arrays(
                 [keys, pa.ListArray.from_arrays(pa.array(offsets), flat),
-                 pa.array(decoded, pa.string())], [key, "ids", "decoded"])
+                 pa.array(map(encoder.decode, ids), pa.string())], [key, "ids", "decoded"])
 
     return docs.select(key, text).mapInArrow(encode, schema)
