@@ -14,7 +14,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from transitlens.functions import service_date
-from transitlens.operators import arrivals, congestion, delay_model, network, quality, staging
+from transitlens.operators import (
+    arrivals, congestion, delay_model, network, quality, service, staging,
+)
 from transitlens.plans import dashboard, jobs, marts
 from transitlens.settings import ensure_utc, mart_root, shared_work_dir
 from transitlens.sources import archives, frames
@@ -412,3 +414,29 @@ def arrival_delay_model(spark: SparkSession, root: str, as_of=None) -> DataFrame
 def bus_bunching(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Share of arrivals bunched behind the previous bus, per route and day."""
     return arrivals.bus_bunching(_performance(spark, root, as_of))
+
+
+# -- service as it ran -----------------------------------------------------
+
+def stop_dwell_times(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """How long vehicles stand at each stop they visit."""
+    pings, stop_times = _inputs(spark, root, "pings", "stop_times")
+    return service.stop_dwell_times(pings, stop_times, resolve_as_of(pings, as_of))
+
+
+def route_headway_regularity(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """How even each route's service was, hour by hour, against its timetable."""
+    pings, stop_times, trips = _inputs(spark, root, "pings", "stop_times", "trips")
+    return service.route_headway_regularity(pings, stop_times, trips, resolve_as_of(pings, as_of))
+
+
+def segment_run_times(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Actual and scheduled running times between neighbouring stops."""
+    pings, stop_times, trips = _inputs(spark, root, "pings", "stop_times", "trips")
+    return service.segment_run_times(pings, stop_times, trips, resolve_as_of(pings, as_of))
+
+
+def missed_trips(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Scheduled trips that no vehicle was seen running."""
+    pings, stop_times, trips = _inputs(spark, root, "pings", "stop_times", "trips")
+    return service.missed_trips(pings, stop_times, trips, resolve_as_of(pings, as_of))

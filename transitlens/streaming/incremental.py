@@ -1,9 +1,8 @@
 """Incremental per-minute ingest counts, feed outages and stop arrivals.
 
-The aggregates keep exact state keyed by minute or by trip stop, with no
-watermark by default, so a late row always updates its group and is never
-dropped.  The state is bounded by the number of minutes (or trip stops)
-seen; pass ``watermark`` to bound it further where lateness is known.
+The aggregates keep exact state keyed by minute or by trip stop, without a
+watermark, so a late row always updates its group and is never dropped.  The
+state grows with the number of minutes (or trip stops) seen.
 Each micro-batch emits the complete result, which ``foreachBatch`` writes
 as a full replacement, so retries and restarts are idempotent.
 """
@@ -34,23 +33,18 @@ def live_rows(stream: DataFrame) -> DataFrame:
         (F.col("trip_id") != "") & F.col("current_stop_sequence").isNotNull())
 
 
-def ingest_per_minute_stream(stream: DataFrame, watermark: str | None = None) -> DataFrame:
+def ingest_per_minute_stream(stream: DataFrame) -> DataFrame:
     """Streaming per-minute rows, distinct vehicles and latest ping."""
     rows = live_rows(stream)
-    if watermark:
-        rows = rows.withWatermark("timestamp", watermark)
     return (rows.groupBy(minute_start("timestamp").alias("ingestion_minute"))
             .agg(F.count(F.lit(1)).alias("records_ingested"),
                  F.size(F.collect_set("vehicle_id")).cast("long").alias("active_reporting_vehicles"),
                  F.max("timestamp").alias("latest_ping_in_minute")))
 
 
-def first_sightings_stream(stream: DataFrame, tz: str = NETWORK_TZ,
-                           watermark: str | None = None) -> DataFrame:
+def first_sightings_stream(stream: DataFrame, tz: str = NETWORK_TZ) -> DataFrame:
     """Streaming earliest ping per trip, route, sequence and service date."""
     rows = live_rows(stream)
-    if watermark:
-        rows = rows.withWatermark("timestamp", watermark)
     return (rows.withColumn("service_date", service_date("timestamp", tz))
             .groupBy("trip_id", "route_id",
                      F.col("current_stop_sequence").alias("stop_sequence"), "service_date")
@@ -63,12 +57,12 @@ def _run_complete(result: DataFrame, checkpoint: str, sink) -> None:
     query.awaitTermination()
 
 
-def stream_ingest_per_minute(spark: SparkSession, folder: str, out: str, checkpoint: str,
-                             watermark: str | None = None) -> DataFrame:
+def stream_ingest_per_minute(spark: SparkSession, folder: str, out: str, checkpoint: str
+                             ) -> DataFrame:
     """Run the per-minute stream over every file in ``folder``; returns the result."""
     def sink(batch: DataFrame, _batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out)
-    _run_complete(ingest_per_minute_stream(read_ping_stream(spark, folder), watermark),
+    _run_complete(ingest_per_minute_stream(read_ping_stream(spark, folder)),
                   checkpoint, sink)
     return spark.read.parquet(out)
 

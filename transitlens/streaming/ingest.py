@@ -10,7 +10,6 @@ twice.  After each batch the store is trimmed to the retention window.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -24,10 +23,9 @@ from transitlens.operators.staging import drop_invalid_coordinates, retention_cu
 from transitlens.schemas import PINGS
 from transitlens.settings import RETENTION, ensure_checkpoint_dir
 from transitlens.sources import frames as feed
+from transitlens.sources.publish import read_if_present
 from transitlens.sources.store import PING_COLUMNS
 
-log = logging.getLogger(__name__)
-
 BATCH = "ingest_batch"
 
 # Columns of Spark's binaryFile source.
@@ -37,10 +35,9 @@ BINARY_FILE = "path string, modificationTime timestamp, length bigint, content b
 def read_stream_store(spark: SparkSession, store: str) -> DataFrame:
     """All pings of a batch-partitioned streaming store."""
     schema = StructType(PINGS.fields + [StructField(BATCH, StringType())])
-    try:
-        return spark.read.schema(schema).parquet(store).select(*PING_COLUMNS)
-    except Exception:
-        return spark.createDataFrame([], PINGS)
+    stored = read_if_present(spark, store, schema)
+    return (spark.createDataFrame([], PINGS) if stored is None
+            else stored.select(*PING_COLUMNS))
 
 
 def expire_stream_store(spark: SparkSession, store: str, as_of, retention: timedelta = RETENTION,
@@ -58,10 +55,14 @@ def expire_stream_store(spark: SparkSession, store: str, as_of, retention: timed
     if not stale:
         return 0
     ensure_checkpoint_dir(spark)
-    for batch in stale:
-        kept = (stored.filter((F.col(BATCH) == batch) & (F.col("timestamp") >= cutoff))
-                .select(*PING_COLUMNS).checkpoint())
-        kept.write.mode("overwrite").parquet(f"{store}/{BATCH}={batch}")
+    kept = (stored.filter(F.col(BATCH).isin(stale) & (F.col("timestamp") >= cutoff))
+            .select(*PING_COLUMNS, BATCH).checkpoint())
+    # Replaced only when the job commits, so a stop in between loses no row.
+    (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BATCH).parquet(store))
+    left = {r[0] for r in kept.select(BATCH).distinct().collect()}
+    for batch in set(stale) - left:                 # nothing in them is to be kept
+        spark.createDataFrame([], PINGS).write.mode("overwrite").parquet(f"{store}/{BATCH}={batch}")
     return len(stale)
 
 
@@ -72,9 +73,7 @@ def _batch_writer(spark: SparkSession, store: str, retention: timedelta,
             StorageLevel.MEMORY_AND_DISK)
         kept = drop_invalid_coordinates(feed.positions_of(decoded)).select(*PING_COLUMNS)
         kept.write.mode("overwrite").parquet(f"{store}/{BATCH}={batch_id}")
-        bad = decoded.filter(F.col("error").isNotNull()).select("path").collect()
-        for row in bad:
-            log.warning("undecodable frame skipped: %s", row["path"])
+        feed.warn_undecodable(feed.errors_of(decoded, batch))
         newest = decoded.filter(F.col("error").isNull()).agg(F.max("fetch_time")).first()[0]
         decoded.unpersist()
         if newest is not None:
