@@ -162,14 +162,16 @@ def test_stream_ingest_survives_restart(spark, tmp_path):
     for i in range(2):
         with open(os.path.join(landing, f"vp_2026030{i + 1}T000000Z.pb"), "wb") as fh:
             fh.write(feeds[i])
-    ingest.stream_vehicle_frames(spark, landing, store, ckpt).awaitTermination()
+    ingest.stream_vehicle_frames(
+        ingest.read_frame_stream(spark, landing), store, ckpt).awaitTermination()
     for i in range(2, 4):
         with open(os.path.join(landing, f"vp_2026030{i + 1}T000000Z.pb"), "wb") as fh:
             fh.write(feeds[i])
     with open(os.path.join(landing, "vp_20260305T000000Z.pb"), "wb") as fh:
         fh.write(feeds[0][:5])
-    ingest.stream_vehicle_frames(spark, landing, store, ckpt).awaitTermination()
-    got = sorted(r["vehicle_id"] for r in ingest.read_stream_store(spark, store).collect())
+    ingest.stream_vehicle_frames(
+        ingest.read_frame_stream(spark, landing), store, ckpt).awaitTermination()
+    got = sorted(r["vehicle_id"] for r in read_store(spark, store).collect())
     # v0 was fetched more than 48 hours before the newest frame.
     assert got == ["v1", "v2", "v3"]
 
@@ -195,8 +197,9 @@ def test_scan_landed_frames_and_batch_callback(spark, tmp_path):
     assert frames.decode_vehicle_positions(scanned).count() == 3
     seen = []
     query = ingest.stream_vehicle_frames(
-        spark, str(tmp_path / "landing"), str(tmp_path / "store"), str(tmp_path / "ck"),
+        ingest.read_frame_stream(spark, str(tmp_path / "landing")), str(tmp_path / "store"),
+        str(tmp_path / "ck"),
         on_batch=lambda session, batch_id: seen.append(batch_id))
     query.awaitTermination()
     assert seen == [0]
-    assert ingest.read_stream_store(spark, str(tmp_path / "store")).count() == 1
+    assert read_store(spark, str(tmp_path / "store")).count() == 1

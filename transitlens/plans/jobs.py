@@ -18,8 +18,9 @@ from transitlens.plans import marts
 from transitlens.settings import RETENTION
 from transitlens.sources import archives as gtfs
 from transitlens.sources import frames as feed
-from transitlens.sources.publish import publish, read_published, read_version
+from transitlens.sources.publish import latest_version, publish, read_version
 from transitlens.sources.store import PING_COLUMNS, append_pings, expire_pings, read_store
+from transitlens.streaming.ingest import stream_vehicle_frames
 
 log = logging.getLogger(__name__)
 
@@ -27,23 +28,39 @@ MARTS = ("otp_hourly", "corridor_performance", "feed_health")
 
 
 def ingest_vehicle_frames(spark: SparkSession, frames: DataFrame, store: str,
-                          as_of: datetime | str,
-                          retention: timedelta = RETENTION) -> DataFrame:
+                          as_of: datetime | str, retention: timedelta = RETENTION,
+                          batch: str | None = None) -> DataFrame:
     """Decode landed frames, drop invalid coordinates, append to the store,
     then expire pings older than ``as_of - retention``.
 
-    Each frame is parsed once; the parse is kept for the append and for the
-    report of undecodable frames, which are logged and skipped.  Returns the
-    appended rows.
+    Undecodable frames are logged and skipped.  A job repeated under the same
+    ``batch`` name replaces its earlier rows.  Returns the appended rows.
     """
     decoded = feed.decode_frames(frames).persist(StorageLevel.MEMORY_AND_DISK)
-    kept = staging.drop_invalid_coordinates(feed.positions_of(decoded))
-    append_pings(kept, store)
-    feed.warn_undecodable(feed.errors_of(decoded, frames))
+    try:
+        kept = staging.drop_invalid_coordinates(feed.positions_of(decoded))
+        append_pings(kept, store, batch)
+        feed.warn_undecodable(feed.errors_of(decoded, frames))
+    finally:
+        decoded.unpersist()
     expire_pings(spark, store, as_of, retention)
     return kept.select(*PING_COLUMNS)
 
 
+def fill_ping_store(spark: SparkSession, backlog: DataFrame, arriving: DataFrame, store: str,
+                    checkpoint: str, as_of: datetime | str,
+                    retention: timedelta = RETENTION) -> DataFrame:
+    """Ingest a backlog of frames as one batch, then the stream of all others.
+
+    Both write the same store, which keeps the pings of the retention window
+    before ``as_of``.  The job can be run again after a stop at any point.
+    Returns the store's content.
+    """
+    ingest_vehicle_frames(spark, backlog, store, as_of, retention, batch="backlog")
+    stream_vehicle_frames(arriving, store, checkpoint, retention, as_of=as_of).awaitTermination()
+    return read_store(spark, store).select(*PING_COLUMNS)
+
+
 def expire_old_pings(spark: SparkSession, store: str, as_of: datetime | str,
                      retention: timedelta = RETENTION) -> DataFrame:
     """Remove expired pings from the store; returns the store's content."""
@@ -140,7 +157,9 @@ def full_refresh(spark: SparkSession, landed: DataFrame, pings: DataFrame,
     """Reload the timetable from the latest archives, then rebuild all marts
     against the new snapshot.  Returns (mart, rows)."""
     load_timetable_archive(spark, landed, network_root)
-    net = {n: read_published(spark, network_root, n)
+    # One snapshot for all tables, even if another reload commits meanwhile.
+    version = latest_version(spark, network_root, "stop_times")
+    net = {n: read_version(spark, network_root, n, version)
            for n in ("stop_times", "trips", "routes", "shapes")}
     return rebuild_marts(spark, pings, net["stop_times"], net["trips"], net["routes"],
                          net["shapes"], marts_root, as_of, retention)

@@ -1,11 +1,13 @@
-"""The ping store: an hour-partitioned Parquet table of decoded pings.
-
-Appends add files under ``ping_hour=yyyy-MM-dd-HH`` partitions and never
-deduplicate.  Expiry rewrites only what the retention cut touches: hours
-wholly before the cutoff are overwritten with no rows, and the hour holding
-the cutoff is replaced by its rows at or after it in one commit.  Whole
-partitions leave storage through Spark's ``INSERT OVERWRITE``, without the
-library deleting paths itself.
+"""The ping store: the one Parquet table of decoded pings that every model reads.
+
+Batch jobs and streams write it alike.  Rows lie under
+``ping_hour=yyyy-MM-dd-HH/ingest_batch=<name>``: the hour lets readers skip
+what is outside their window, and the batch name lets a repeated write
+replace its earlier attempt.  Nothing is deduplicated.
+
+Expiry touches only the hours up to the retention cutoff.  Batches that hold
+rows on both sides of it are replaced by their live rows when the job
+commits, so a stop in between loses no live ping.
 """
 
 from __future__ import annotations
@@ -20,35 +22,52 @@ from pyspark.sql.types import StringType, StructField, StructType
 from transitlens.functions import ts_literal
 from transitlens.operators.staging import retention_cutoff
 from transitlens.schemas import PING_HOUR, PING_HOUR_FORMAT, PINGS
-from transitlens.settings import RETENTION, ensure_checkpoint_dir
+from transitlens.settings import RETENTION
 
 PING_COLUMNS = [f.name for f in PINGS.fields]
+BATCH = "ingest_batch"
+STORED = StructType(PINGS.fields + [StructField(PING_HOUR, StringType()),
+                                    StructField(BATCH, StringType())])
 
 
-def with_ping_hour(pings: DataFrame) -> DataFrame:
-    """Add the store's hour partition column (UTC)."""
-    return pings.withColumn(PING_HOUR, F.date_format("timestamp", PING_HOUR_FORMAT))
+def _replace_batches(rows: DataFrame, store: str) -> None:
+    """Write rows that carry the store's partition columns, replacing only the
+    partitions they fall in, and those only when the job commits."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PING_HOUR, BATCH).parquet(store))
 
 
-def append_pings(pings: DataFrame, store: str) -> None:
-    """Append pings to the store, creating it if needed; no deduplication."""
-    rows = pings.select(*PING_COLUMNS)
-    (with_ping_hour(rows).write.mode("append").partitionBy(PING_HOUR).parquet(store))
+def append_pings(pings: DataFrame, store: str, batch: str | None = None) -> None:
+    """Add pings to the store, creating it if needed.
+
+    Writing the same rows again under the same ``batch`` name replaces them;
+    without a name every call adds its rows.
+    """
+    _replace_batches(
+        pings.select(*PING_COLUMNS, F.date_format("timestamp", PING_HOUR_FORMAT).alias(PING_HOUR),
+                     F.lit(batch or uuid.uuid4().hex).alias(BATCH)), store)
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The store's pings, with the hour partition column for pruning."""
-    schema = StructType(PINGS.fields + [StructField(PING_HOUR, StringType())])
-    return spark.read.schema(schema).parquet(store)
+    return spark.read.schema(STORED).parquet(store).drop(BATCH)
 
 
-def _register(spark: SparkSession, store: str) -> str:
-    name = f"ping_store_{uuid.uuid4().hex[:10]}"
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in PINGS.fields)
-    spark.sql(f"CREATE TABLE {name} ({cols}, {PING_HOUR} STRING) USING parquet "
-              f"PARTITIONED BY ({PING_HOUR}) LOCATION '{store}'")
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    return name
+def _clear(spark: SparkSession, store: str, partitions: list[str]) -> None:
+    """Take whole expired partitions out of storage, by overwriting them with no rows."""
+    table = f"ping_store_{uuid.uuid4().hex[:10]}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STORED.fields)
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in PINGS.fields)
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet "
+              "OPTIONS (partitionOverwriteMode 'static') "
+              f"PARTITIONED BY ({PING_HOUR}, {BATCH}) LOCATION '{store}'")
+    try:
+        for partition in partitions:
+            batch = "" if f"{BATCH}=" in partition else ", CAST(NULL AS STRING)"
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({partition}) "
+                      f"SELECT {nothing}{batch} WHERE false")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
 def expire_pings(spark: SparkSession, store: str, as_of: datetime | str,
@@ -56,42 +75,21 @@ def expire_pings(spark: SparkSession, store: str, as_of: datetime | str,
     """Remove every stored ping with ``timestamp < as_of - retention``.
 
     A ping exactly at the cutoff stays.  Running it again with the same
-    ``as_of`` changes nothing.  Returns the number of hours rewritten.
+    ``as_of`` changes nothing.  Returns the number of partitions rewritten.
     """
     cutoff = retention_cutoff(as_of, retention)
     cut_hour = cutoff.strftime("%Y-%m-%d-%H")
-    table = _register(spark, store)
-    try:
-        # Partition values come from the catalog, without reading any data.
-        hours = [r[0].split("=", 1)[1]
-                 for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
-        expired = sorted(h for h in hours if h < cut_hour)
-        boundary = cut_hour in hours
-        empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
-                          for f in PINGS.fields)
-
-        def empty_hour(hour: str) -> None:
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({PING_HOUR}='{hour}') "
-                      f"SELECT {empty} WHERE false")
-
-        for hour in expired:
-            empty_hour(hour)
-        if boundary:
-            current = read_store(spark, store).filter(F.col(PING_HOUR) == cut_hour)
-            stale = current.filter(F.col("timestamp") < ts_literal(cutoff)).limit(1).count()
-            if stale:
-                ensure_checkpoint_dir(spark)
-                kept = (current.filter(F.col("timestamp") >= ts_literal(cutoff))
-                        .select(*PING_COLUMNS, PING_HOUR).checkpoint())
-                if kept.isEmpty():
-                    empty_hour(cut_hour)
-                else:
-                    # Replaces the hour only when the job commits, so a failed
-                    # rewrite leaves all its pings in place.
-                    (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                     .partitionBy(PING_HOUR).parquet(store))
-            else:
-                boundary = False
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-    return len(expired) + int(boundary)
+    stored = spark.read.schema(STORED).parquet(store).filter(F.col(PING_HOUR) <= cut_hour)
+    at_cut, live = F.col(PING_HOUR) == cut_hour, F.col("timestamp") >= ts_literal(cutoff)
+    # Hours before the cutoff's go whole; within that hour each batch counts by itself.
+    touched = (stored.groupBy(PING_HOUR, F.when(at_cut, F.col(BATCH)).alias(BATCH))
+               .agg(F.bool_and(live).alias("all_live"), F.bool_or(live).alias("some_live"))
+               .filter(~F.col("all_live")).collect())
+    mixed = [r[BATCH] for r in touched if r["some_live"]]
+    if mixed:
+        _replace_batches(stored.filter(at_cut & F.col(BATCH).isin(mixed) & live), store)
+    gone = [f"{PING_HOUR}='{r[PING_HOUR]}', {BATCH}" + (f"='{r[BATCH]}'" if r[BATCH] else "")
+            for r in touched if not r["some_live"]]
+    if gone:
+        _clear(spark, store, gone)
+    return len(touched)

@@ -1,24 +1,29 @@
 """Incremental per-minute ingest counts, feed outages and stop arrivals.
 
-The aggregates keep exact state keyed by minute or by trip stop, without a
-watermark, so a late row always updates its group and is never dropped.  The
-state grows with the number of minutes (or trip stops) seen.
-Each micro-batch emits the complete result, which ``foreachBatch`` writes
-as a full replacement, so retries and restarts are idempotent.
+Each micro-batch is reduced to a partial result and stored under its batch
+number; a reader merges the partial results.  The work of a batch thus depends
+on its own rows alone.  Minimum, maximum, count and the set of (minute,
+vehicle) pairs merge exactly, so late rows count in full, and a retried batch
+replaces its earlier attempt.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlens.functions import minute_start
+from transitlens.functions import minute_start, service_date
 from transitlens.operators.arrivals import ARRIVAL_DELAY_COLUMNS, match_schedule
 from transitlens.operators.staging import drop_invalid_coordinates
-from transitlens.plans.marts import feed_outages, ingest_gaps
+from transitlens.plans import marts
 from transitlens.schemas import PINGS
 from transitlens.settings import NETWORK_TZ
-from transitlens.functions import service_date
+from transitlens.sources.publish import read_if_present
+from transitlens.streaming.ownership import claim
+
+SIGHTING = ["trip_id", "route_id", "stop_sequence", "service_date"]
 
 
 def read_ping_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -27,62 +32,73 @@ def read_ping_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
             .parquet(folder))
 
 
-def live_rows(stream: DataFrame) -> DataFrame:
+def live_rows(pings: DataFrame) -> DataFrame:
     """Valid coordinates, a trip and a stop sequence (no retention window)."""
-    return drop_invalid_coordinates(stream).filter(
+    return drop_invalid_coordinates(pings).filter(
         (F.col("trip_id") != "") & F.col("current_stop_sequence").isNotNull())
 
 
-def ingest_per_minute_stream(stream: DataFrame) -> DataFrame:
-    """Streaming per-minute rows, distinct vehicles and latest ping."""
-    rows = live_rows(stream)
-    return (rows.groupBy(minute_start("timestamp").alias("ingestion_minute"))
-            .agg(F.count(F.lit(1)).alias("records_ingested"),
-                 F.size(F.collect_set("vehicle_id")).cast("long").alias("active_reporting_vehicles"),
-                 F.max("timestamp").alias("latest_ping_in_minute")))
+def vehicle_minutes(pings: DataFrame) -> DataFrame:
+    """Partial per-minute counts: rows and latest ping per minute and vehicle."""
+    return (live_rows(pings).groupBy(minute_start("timestamp").alias("ingestion_minute"), "vehicle_id")
+            .agg(F.count(F.lit(1)).alias("pings"), F.max("timestamp").alias("latest")))
+
+
+def merge_minutes(partial: DataFrame) -> DataFrame:
+    """Per minute, rows, distinct vehicles and latest ping over all partial counts."""
+    return (partial.groupBy("ingestion_minute", "vehicle_id")
+            .agg(F.sum("pings").alias("pings"), F.max("latest").alias("latest"))
+            .groupBy("ingestion_minute")
+            .agg(F.sum("pings").alias("records_ingested"),
+                 F.count(F.lit(1)).alias("active_reporting_vehicles"),
+                 F.max("latest").alias("latest_ping_in_minute")))
+
+
+def sightings(pings: DataFrame, tz: str = NETWORK_TZ) -> DataFrame:
+    """Earliest ping per trip, route, sequence and service date."""
+    return merge_sightings(live_rows(pings).select(
+        "trip_id", "route_id", F.col("current_stop_sequence").alias("stop_sequence"),
+        service_date("timestamp", tz).alias("service_date"),
+        F.col("timestamp").alias("actual_arrival_timestamp")))
+
 
+def merge_sightings(partial: DataFrame) -> DataFrame:
+    """The earliest of all partial sightings."""
+    return partial.groupBy(*SIGHTING).agg(
+        F.min("actual_arrival_timestamp").alias("actual_arrival_timestamp"))
 
-def first_sightings_stream(stream: DataFrame, tz: str = NETWORK_TZ) -> DataFrame:
-    """Streaming earliest ping per trip, route, sequence and service date."""
-    rows = live_rows(stream)
-    return (rows.withColumn("service_date", service_date("timestamp", tz))
-            .groupBy("trip_id", "route_id",
-                     F.col("current_stop_sequence").alias("stop_sequence"), "service_date")
-            .agg(F.min("timestamp").alias("actual_arrival_timestamp")))
 
+def _run(spark: SparkSession, folder: str, reduce: Callable[[DataFrame], DataFrame], out: str,
+         checkpoint: str) -> DataFrame:
+    """Store the partial result of every new file in ``folder``; returns all stored ones."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        claim(spark, out, batch)
+        reduce(batch).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-def _run_complete(result: DataFrame, checkpoint: str, sink) -> None:
-    query = (result.writeStream.outputMode("complete").foreachBatch(sink)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    (read_ping_stream(spark, folder).writeStream.foreachBatch(write)
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+     .awaitTermination())
+    none = reduce(spark.createDataFrame([], PINGS))
+    stored = read_if_present(spark, out, none.schema)
+    return none if stored is None else stored.select(none.columns)
 
 
 def stream_ingest_per_minute(spark: SparkSession, folder: str, out: str, checkpoint: str
                              ) -> DataFrame:
-    """Run the per-minute stream over every file in ``folder``; returns the result."""
-    def sink(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
-    _run_complete(ingest_per_minute_stream(read_ping_stream(spark, folder)),
-                  checkpoint, sink)
-    return spark.read.parquet(out)
+    """Count the pings of every file in ``folder`` per minute, new files only once."""
+    return merge_minutes(_run(spark, folder, vehicle_minutes, out, checkpoint))
 
 
 def stream_feed_outages(spark: SparkSession, folder: str, out: str, checkpoint: str,
                         min_gap_seconds: int = 120) -> DataFrame:
-    """Feed outages recomputed from the complete per-minute state each batch,
-    so a gap later filled by a late row disappears."""
-    def sink(batch: DataFrame, _batch_id: int) -> None:
-        feed_outages(ingest_gaps(batch), min_gap_seconds).write.mode("overwrite").parquet(out)
-    _run_complete(ingest_per_minute_stream(read_ping_stream(spark, folder)), checkpoint, sink)
-    return spark.read.parquet(out)
+    """Feed outages over the merged minutes, so a gap that a late row fills disappears."""
+    minutes = stream_ingest_per_minute(spark, folder, out, checkpoint)
+    return marts.feed_outages(marts.ingest_gaps(minutes), min_gap_seconds)
 
 
 def stream_arrivals(spark: SparkSession, folder: str, stop_times: DataFrame, out: str,
                     checkpoint: str, tz: str = NETWORK_TZ) -> DataFrame:
-    """First sightings kept as streaming state, matched each batch to the
-    static timetable; a late, earlier ping replaces the sighting it precedes."""
-    def sink(batch: DataFrame, _batch_id: int) -> None:
-        match_schedule(batch, stop_times, tz).select(*ARRIVAL_DELAY_COLUMNS) \
-            .write.mode("overwrite").parquet(out)
-    _run_complete(first_sightings_stream(read_ping_stream(spark, folder), tz), checkpoint, sink)
-    return spark.read.parquet(out)
+    """First sightings matched to the timetable when read; a late, earlier ping
+    replaces the sighting it precedes."""
+    partial = _run(spark, folder, lambda batch: sightings(batch, tz), out, checkpoint)
+    return match_schedule(merge_sightings(partial), stop_times, tz).select(*ARRIVAL_DELAY_COLUMNS)

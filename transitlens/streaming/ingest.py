@@ -1,102 +1,78 @@
-"""Streaming ingest of landed frame files into a ping store.
+"""Streaming ingest of landed frame files into the ping store.
 
 Frames are read with the ``binaryFile`` stream source, so each landed file is
 processed exactly once across restarts (the checkpoint records which files
-each micro-batch took).  ``foreachBatch`` writes a micro-batch's rows under
-its own ``ingest_batch=<id>`` partition with an overwrite of that partition
-only: a retried batch id replaces its earlier attempt instead of appending
-twice.  After each batch the store is trimmed to the retention window.
+each micro-batch took).  ``foreachBatch`` writes a micro-batch's rows to the
+ping store under the batch's own name, so a retried batch replaces its earlier
+attempt.  After each batch the store is trimmed to the retention window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from transitlens.functions import ts_literal
-from transitlens.operators.staging import drop_invalid_coordinates, retention_cutoff
-from transitlens.schemas import PINGS
-from transitlens.settings import RETENTION, ensure_checkpoint_dir
+from transitlens.operators.staging import drop_invalid_coordinates
+from transitlens.settings import RETENTION
 from transitlens.sources import frames as feed
-from transitlens.sources.publish import read_if_present
-from transitlens.sources.store import PING_COLUMNS
-
-BATCH = "ingest_batch"
+from transitlens.sources.store import append_pings, expire_pings
+from transitlens.streaming.ownership import claim
 
 # Columns of Spark's binaryFile source.
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_stream_store(spark: SparkSession, store: str) -> DataFrame:
-    """All pings of a batch-partitioned streaming store."""
-    schema = StructType(PINGS.fields + [StructField(BATCH, StringType())])
-    stored = read_if_present(spark, store, schema)
-    return (spark.createDataFrame([], PINGS) if stored is None
-            else stored.select(*PING_COLUMNS))
-
-
-def expire_stream_store(spark: SparkSession, store: str, as_of, retention: timedelta = RETENTION,
-                        ) -> int:
-    """Rewrite the batch partitions that hold pings older than the cutoff.
-
-    Each touched partition is replaced by its retained rows (possibly none),
-    so expired rows leave storage.  Returns the number of partitions rewritten.
-    """
-    cutoff = ts_literal(retention_cutoff(as_of, retention))
-    schema = StructType(PINGS.fields + [StructField(BATCH, StringType())])
-    stored = spark.read.schema(schema).parquet(store)
-    stale = [r[0] for r in stored.filter(F.col("timestamp") < cutoff)
-             .select(BATCH).distinct().collect()]
-    if not stale:
-        return 0
-    ensure_checkpoint_dir(spark)
-    kept = (stored.filter(F.col(BATCH).isin(stale) & (F.col("timestamp") >= cutoff))
-            .select(*PING_COLUMNS, BATCH).checkpoint())
-    # Replaced only when the job commits, so a stop in between loses no row.
-    (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH).parquet(store))
-    left = {r[0] for r in kept.select(BATCH).distinct().collect()}
-    for batch in set(stale) - left:                 # nothing in them is to be kept
-        spark.createDataFrame([], PINGS).write.mode("overwrite").parquet(f"{store}/{BATCH}={batch}")
-    return len(stale)
+def read_frame_stream(spark: SparkSession, landing_dir: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Frame files as a stream, in the columns of the landed-file tables."""
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE)
+              .option("pathGlobFilter", "*.pb")
+              .option("recursiveFileLookup", "true"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(landing_dir).select(
+        "path", F.col("modificationTime").alias("modification_time"), "length", "content")
 
 
 def _batch_writer(spark: SparkSession, store: str, retention: timedelta,
+                  as_of: datetime | str | None,
                   on_batch: Callable[[SparkSession, int], None] | None):
     def write(batch: DataFrame, batch_id: int) -> None:
+        claim(spark, store, batch)
         decoded = feed.decode_frames(feed.with_fetch_time(batch)).persist(
             StorageLevel.MEMORY_AND_DISK)
-        kept = drop_invalid_coordinates(feed.positions_of(decoded)).select(*PING_COLUMNS)
-        kept.write.mode("overwrite").parquet(f"{store}/{BATCH}={batch_id}")
-        feed.warn_undecodable(feed.errors_of(decoded, batch))
-        newest = decoded.filter(F.col("error").isNull()).agg(F.max("fetch_time")).first()[0]
-        decoded.unpersist()
+        try:
+            append_pings(drop_invalid_coordinates(feed.positions_of(decoded)), store,
+                         f"stream-{batch_id}")
+            feed.warn_undecodable(feed.errors_of(decoded, batch))
+            newest = as_of or decoded.filter(F.col("error").isNull()).agg(
+                F.max("fetch_time")).first()[0]
+        finally:
+            decoded.unpersist()
         if newest is not None:
-            expire_stream_store(spark, store, newest, retention)
+            expire_pings(spark, store, newest, retention)
         if on_batch is not None:
             on_batch(spark, batch_id)
     return write
 
 
-def stream_vehicle_frames(spark: SparkSession, landing_dir: str, store: str, checkpoint: str,
+def stream_vehicle_frames(frames: DataFrame, store: str, checkpoint: str,
                           retention: timedelta = RETENTION, available_now: bool = True,
                           on_batch: Callable[[SparkSession, int], None] | None = None,
-                          max_files_per_trigger: int | None = None):
-    """Start the ingest stream; with ``available_now`` it processes every
-    landed file and stops.  Returns the streaming query."""
-    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE)
-              .option("pathGlobFilter", "*.pb")
-              .option("recursiveFileLookup", "true"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    raw = reader.load(landing_dir).select(
-        "path", F.col("modificationTime").alias("modification_time"), "length", "content")
-    writer = (raw.writeStream.foreachBatch(_batch_writer(spark, store, retention, on_batch))
+                          as_of: datetime | str | None = None):
+    """Start the ingest of a stream of frames, as :func:`read_frame_stream` gives it.
+
+    With ``available_now`` it processes every landed file and stops.  Pings
+    expire measured back from ``as_of``, by default from each batch's newest
+    frame.  A store takes one stream: one with a new checkpoint is refused.
+    Returns the streaming query.
+    """
+    writer = (frames.writeStream
+              .foreachBatch(_batch_writer(frames.sparkSession, store, retention, as_of, on_batch))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
