@@ -18,6 +18,7 @@ predicted row's observed time or delay.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,19 +84,20 @@ def mean_absolute_error(pred: DataFrame) -> DataFrame:
 def choose_hierarchy(train: DataFrame) -> str:
     """Name of the hierarchy with the lowest held-out error on the last
     training day; the baseline when there is a single training day."""
-    last = train.agg(F.max("service_date")).first()[0]
-    earlier = train.filter(F.col("service_date") < F.lit(last))
-    held = train.filter(F.col("service_date") == F.lit(last))
-    if last is None or earlier.limit(1).count() == 0:
-        return "route_stop"
-    scores = {}
-    for name, hierarchy in HIERARCHIES.items():
-        scores[name] = mean_absolute_error(predict_medians(held, hierarchy, fit_medians(earlier, hierarchy))).first()[0]
-    best = "route_stop"
-    for name, score in scores.items():
-        if score is not None and score < scores[best]:
-            best = name
-    return best
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        first, last = train.agg(F.min("service_date"), F.max("service_date")).first()
+        if first == last:
+            return "route_stop"
+        earlier = train.filter(F.col("service_date") < F.lit(last))
+        held = train.filter(F.col("service_date") == F.lit(last))
+        errors = train.sparkSession.range(1).select(*[
+            mean_absolute_error(predict_medians(held, levels, fit_medians(earlier, levels)))
+            .scalar().alias(name) for name, levels in HIERARCHIES.items()]).first()
+    finally:
+        train.unpersist()
+    # The first of equals wins, which is the baseline.
+    return min(HIERARCHIES, key=lambda name: float("inf") if errors[name] is None else errors[name])
 
 
 def arrival_delay_model(performance: DataFrame, tz: str = NETWORK_TZ,

@@ -10,7 +10,7 @@ import logging
 from datetime import datetime, timedelta
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from transitlens.operators import arrivals, congestion, quality, staging
@@ -93,26 +93,35 @@ def build_marts(pings: DataFrame, stop_times: DataFrame, trips: DataFrame,
     }
 
 
-def rebuild_marts(spark: SparkSession, pings: DataFrame, stop_times: DataFrame,
-                  trips: DataFrame, routes: DataFrame, lines: DataFrame, out_root: str,
-                  as_of: datetime | str, retention: timedelta = RETENTION) -> DataFrame:
+def publish_and_check(spark: SparkSession, pings: DataFrame, stop_times: DataFrame,
+                      trips: DataFrame, routes: DataFrame, lines: DataFrame, out_root: str,
+                      as_of: datetime | str, retention: timedelta = RETENTION
+                      ) -> tuple[str, list[Row]]:
     """Rebuild and publish the three marts together, then run the data checks.
 
     The marts commit as one version, so readers see all old or all new.
     Failing checks are logged as warnings and never undo the publish.
-    Returns (mart, rows).
+    Returns the version and the checks' results.
     """
     built = build_marts(pings, stop_times, trips, routes, lines, as_of, retention)
     try:
         version = publish(spark, out_root, {m: built[m] for m in MARTS})
-        written = {m: read_version(spark, out_root, m, version) for m in MARTS}
-        report = quality.quality_report(built["_congestion"], written["otp_hourly"],
-                                        written["corridor_performance"], written["feed_health"])
-        quality.warn_failures(report.collect())
-        counts = [(m, written[m].count()) for m in MARTS]
+        written = [read_version(spark, out_root, m, version) for m in MARTS]
+        report = quality.quality_report(built["_congestion"], *written).collect()
     finally:
         built["_congestion"].unpersist()
         built["_performance"].unpersist()
+    quality.warn_failures(report)
+    return version, report
+
+
+def rebuild_marts(spark: SparkSession, pings: DataFrame, stop_times: DataFrame,
+                  trips: DataFrame, routes: DataFrame, lines: DataFrame, out_root: str,
+                  as_of: datetime | str, retention: timedelta = RETENTION) -> DataFrame:
+    """:func:`publish_and_check`, returning (mart, rows)."""
+    version, _ = publish_and_check(spark, pings, stop_times, trips, routes, lines, out_root,
+                                   as_of, retention)
+    counts = [(m, read_version(spark, out_root, m, version).count()) for m in MARTS]
     return spark.createDataFrame(counts, "mart string, rows bigint")
 
 
@@ -132,7 +141,8 @@ def load_timetable_archive(spark: SparkSession, landed: DataFrame, out_root: str
     """Publish the latest complete archive of each folder as a new snapshot.
 
     The five tables (stops, routes, trips, stop_times and shapes as WKT
-    lines) commit together.  Returns every archive's status.
+    lines) commit together.  Their rows keep ``path`` and ``folder``, within
+    which ids are unique.  Returns every archive's status.
     """
     status = gtfs.classify_archives(landed).persist(StorageLevel.MEMORY_AND_DISK)
     chosen = landed.join(status.filter(F.col("status") == "loaded").select("path"),
@@ -144,7 +154,8 @@ def load_timetable_archive(spark: SparkSession, landed: DataFrame, out_root: str
         "stop_times": gtfs.extract_gtfs_member(chosen, "stop_times.txt"),
         "shapes": gtfs.extract_archive_shape_lines(chosen),
     }
-    replace_network(spark, {k: v.drop("path") for k, v in members.items()}, out_root)
+    folder = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
+    replace_network(spark, {k: v.withColumn("folder", folder) for k, v in members.items()}, out_root)
     rejected = status.filter(F.col("status") == "rejected").count()
     if rejected:
         log.warning("%d timetable archives rejected", rejected)
@@ -153,13 +164,15 @@ def load_timetable_archive(spark: SparkSession, landed: DataFrame, out_root: str
 
 def full_refresh(spark: SparkSession, landed: DataFrame, pings: DataFrame,
                  network_root: str, marts_root: str, as_of: datetime | str,
-                 retention: timedelta = RETENTION) -> DataFrame:
+                 retention: timedelta = RETENTION, folder: str | None = None) -> DataFrame:
     """Reload the timetable from the latest archives, then rebuild all marts
-    against the new snapshot.  Returns (mart, rows)."""
+    against the new snapshot, or against one agency's ``folder`` of it.
+    Returns (mart, rows)."""
     load_timetable_archive(spark, landed, network_root)
     # One snapshot for all tables, even if another reload commits meanwhile.
     version = latest_version(spark, network_root, "stop_times")
-    net = {n: read_version(spark, network_root, n, version)
+    chosen = F.lit(True) if folder is None else F.col("folder") == folder
+    net = {n: read_version(spark, network_root, n, version).filter(chosen).drop("path", "folder")
            for n in ("stop_times", "trips", "routes", "shapes")}
     return rebuild_marts(spark, pings, net["stop_times"], net["trips"], net["routes"],
                          net["shapes"], marts_root, as_of, retention)

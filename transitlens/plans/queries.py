@@ -17,10 +17,10 @@ from transitlens.functions import service_date
 from transitlens.operators import (
     arrivals, congestion, delay_model, network, quality, service, staging,
 )
-from transitlens.plans import dashboard, jobs, marts
+from transitlens.plans import dashboard, history, jobs, marts, timetables
 from transitlens.settings import ensure_utc, mart_root, shared_work_dir
 from transitlens.sources import archives, frames
-from transitlens.sources.publish import publish, read_version
+from transitlens.sources.publish import latest_version, publish, read_version
 from transitlens.sources.tables import latest_ping_time, load_table
 
 
@@ -275,16 +275,9 @@ def quality_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     the publish."""
     pings, stop_times, trips, routes, shape_points = _inputs(
         spark, root, "pings", "stop_times", "trips", "routes", "shape_points")
-    at = resolve_as_of(pings, as_of)
-    cong = congestion.congestion_analysis(pings, trips, routes, at)
-    perf = arrivals.arrival_performance_frame(pings, stop_times, at, daily_baseline=True)
-    otp = _published(spark, "otp_hourly", marts.otp_hourly(perf, cong, routes), None)
-    corridors = _published(spark, "corridor_performance",
-                           marts.corridor_performance(cong, shape_points), None)
-    health = _published(spark, "feed_health",
-                        marts.feed_health(staging.in_service_pings(pings, at)), None)
-    rows = quality.quality_report(cong, otp, corridors, health).collect()
-    quality.warn_failures(rows)
+    rows = jobs.publish_and_check(
+        spark, pings, stop_times, trips, routes, network.build_shape_lines(shape_points),
+        mart_root(spark), resolve_as_of(pings, as_of))[1]
     return spark.createDataFrame(rows, "model string, column_name string, check_name string, "
                                        "failures bigint")
 
@@ -396,6 +389,31 @@ def load_timetable_archive(spark: SparkSession, root: str, out_root: str | None
     return jobs.load_timetable_archive(spark, landed, out_root or shared_work_dir(spark, "network"))
 
 
+def timetable_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Trips that the latest timetable of each agency changes for riders."""
+    (landed,) = _inputs(spark, root, "gtfs_archives")
+    return timetables.timetable_changes(landed)
+
+
+def agency_route_service(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Publish the latest timetables, then sum up each agency's routes."""
+    (landed,) = _inputs(spark, root, "gtfs_archives")
+    out = out_root or shared_work_dir(spark, "network")
+    jobs.load_timetable_archive(spark, landed, out)
+    return timetables.agency_route_service(spark, out, latest_version(spark, out, "routes"))
+
+
+def export_otp_history(spark: SparkSession, root: str, run_times=(
+        "2026-03-07T09:00:00Z", "2026-03-08T09:00:00Z", "2026-03-09T09:00:00Z"),
+        out_root: str | None = None) -> DataFrame:
+    """The on-time history after one export at each of ``run_times``."""
+    tables = _inputs(spark, root, "pings", "stop_times", "trips", "routes")
+    out = out_root or shared_work_dir(spark, "history")
+    for as_of in run_times:
+        kept = history.export_otp_history(spark, *tables, out, as_of)
+    return kept
+
+
 def full_refresh(spark: SparkSession, root: str, as_of=None, out_root: str | None = None
                  ) -> DataFrame:
     """Reload the timetable from the archives, then rebuild the marts."""

@@ -49,14 +49,18 @@ def read_if_present(spark: SparkSession, path: str,
         return None
 
 
-def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
-    """Newest committed version holding ``name``, or None."""
+def committed_versions(spark: SparkSession, root: str, name: str) -> list[str]:
+    """All committed versions holding ``name``, oldest first."""
     log = read_if_present(spark, f"{root}/{COMMITS}", "version string, tables array<string>")
     if log is None:
-        return None
-    row = (log.filter(F.array_contains("tables", name))
-           .agg(F.max("version").alias("v")).first())
-    return row["v"] if row else None
+        return []
+    return sorted(r["version"] for r in log.filter(F.array_contains("tables", name)).collect())
+
+
+def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
+    """Newest committed version holding ``name``, or None."""
+    versions = committed_versions(spark, root, name)
+    return versions[-1] if versions else None
 
 
 def read_version(spark: SparkSession, root: str, name: str, version: str) -> DataFrame:
