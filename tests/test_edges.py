@@ -178,12 +178,12 @@ def test_overnight_matching_keeps_late_trips(spark):
     assert rows["day"]["delay_minutes"] == 0.0 and not rows["day"]["matched_previous_day"]
 
 
-def test_offset_grid_equals_per_row_conversion(spark):
+def test_offsets_per_date_equal_per_row_conversion(spark):
     from transitlens.schemas import STOP_TIMES
 
     days = [date(2024, 3, 9), date(2024, 3, 10), date(2024, 3, 11),
             date(2024, 11, 2), date(2024, 11, 3), date(2024, 11, 4)]
-    steps = range(0, 31 * 3600, 7 * 60 + 13)
+    steps = range(0, 51 * 3600, 7 * 60 + 13)
     times = [f"{s // 3600}:{s % 3600 // 60:02d}:{s % 60:02d}" for s in steps]
     stop_times = spark.createDataFrame(
         [(f"t{i}", t, None, "s", 1) for i, t in enumerate(times)], STOP_TIMES)
@@ -191,8 +191,8 @@ def test_offset_grid_equals_per_row_conversion(spark):
         [(f"t{i}", "r", 1, d, datetime(2024, 1, 1)) for i in range(len(times)) for d in days],
         "trip_id string, route_id string, stop_sequence int, service_date date, "
         "actual_arrival_timestamp timestamp")
-    # Only some dates are in the grid, so both paths are exercised.
-    grid = arrivals.match_schedule(seen, stop_times, dates=days[:4])
+    # The last date and times past 48:00 are outside, so both paths are exercised.
+    grid = arrivals.match_schedule(seen, stop_times, dates=(days[0], days[-2]))
     exact = arrivals.match_schedule(seen, stop_times)
     key = ["trip_id", "service_date"]
     a = {tuple(r[k] for k in key): r["scheduled_arrival_timestamp"] for r in grid.collect()}

@@ -127,19 +127,19 @@ def wall_micros(date: Column | str, seconds: Column | str) -> Column:
     return F.unix_date(d).cast("long") * 86_400_000_000 + s * _MICROS_PER_SECOND
 
 
-def offset_grid(spark, dates, tz: str = NETWORK_TZ, hours: int = 48):
-    """UTC offset of the network zone per (local date, minute of the service
-    day) for the given dates, as microseconds to add to the wall clock.
-
-    Zone transitions fall on whole minutes, so within one minute the offset
-    is fixed and ``wall + offset`` gives :func:`scheduled_instant` exactly,
-    gap and repeated-hour rules included.  The grid has ``len(dates) * hours
-    * 60`` rows.
+def steady_offsets(spark, first, last, tz: str = NETWORK_TZ):
+    """``service_date`` and ``_offset_us`` for the dates from ``first`` to ``last``.
+
+    The offset in microseconds turns a local wall time of that service day, up
+    to 48:00, into its instant.  Dates on which the zone's offset changes
+    within those hours are left out.
     """
-    day_values = [F.lit(str(d)).cast("date") for d in dates]
-    minutes = spark.range(hours * 60).select(F.col("id").alias("_minute"))
-    grid = minutes.withColumn("service_date", F.explode(F.array(*day_values)))
-    wall = F.make_dt_interval(secs=(F.col("_minute") * 60).cast("decimal(18,6)"))
-    instant = scheduled_instant("service_date", wall, tz)
-    offset = F.unix_micros(instant) - wall_micros("service_date", F.col("_minute") * 60)
-    return grid.select("service_date", "_minute", offset.alias("_offset_us"))
+    days = spark.range((last - first).days + 1).select(
+        F.date_add(F.lit(first), F.col("id").cast("int")).alias("service_date"))
+
+    def offset(hours):
+        instant = scheduled_instant("service_date", F.make_dt_interval(hours=F.lit(hours)), tz)
+        return F.unix_micros(instant) - wall_micros("service_date", F.lit(hours * 3600).cast("long"))
+
+    return days.select("service_date", offset(0).alias("_offset_us"), offset(48).alias("_then")
+                       ).filter("_offset_us = _then").drop("_then")

@@ -11,7 +11,7 @@ anomaly fence is decided exactly; minutes are produced only for output.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from transitlens.functions import (
     gtfs_time, micros_between, minutes_between, percent_2dp, scheduled_instant,
     service_date, ts_literal, utc_instant,
 )
-from transitlens.functions.timefns import gtfs_seconds, offset_grid, wall_micros
+from transitlens.functions.timefns import gtfs_seconds, steady_offsets, wall_micros
 from transitlens.operators.staging import in_service_pings, keyed_schedule, retention_cutoff
 from transitlens.settings import IQR_K, NETWORK_TZ, PLAUSIBLE_MINUTES, RETENTION
 
@@ -57,37 +57,25 @@ def first_sightings(pings: DataFrame, as_of: datetime | str,
     return infer_arrivals(in_service_pings(pings, as_of, retention), tz)
 
 
-# Most dates an offset grid may cover: 31 dates are 89,280 grid rows, a
-# small broadcast.  Longer windows use the per-row conversion instead.
-MAX_GRID_DATES = 31
-
-
-def grid_dates(as_of: datetime | str, retention: timedelta = RETENTION) -> list | None:
-    """Local dates that pings in ``[as_of - retention, as_of]`` can fall on,
-    with a day of margin either side for any zone offset; None when the
-    window spans more than ``MAX_GRID_DATES`` dates."""
+def window_dates(as_of: datetime | str, retention: timedelta = RETENTION) -> tuple[date, date]:
+    """First and last local date that pings in ``[as_of - retention, as_of]`` can
+    fall on, with a day of margin either side for any zone offset."""
     end = utc_instant(as_of)
-    first = (end - retention).date() - timedelta(days=1)
-    last = end.date() + timedelta(days=1)
-    count = (last - first).days + 1
-    if count > MAX_GRID_DATES:
-        return None
-    return [first + timedelta(days=i) for i in range(count)]
+    return (end - retention).date() - timedelta(days=1), end.date() + timedelta(days=1)
 
 
 def match_schedule(arrivals: DataFrame, stop_times: DataFrame,
-                   tz: str = NETWORK_TZ, dates: list | None = None) -> DataFrame:
+                   tz: str = NETWORK_TZ, dates: tuple[date, date] | None = None) -> DataFrame:
     """Inner-join arrivals to the timetable and compute each delay.
 
     Every matching timetable row gives a row; unscheduled arrivals vanish.
     The scheduled instant is the service date plus the timetable time on the
     local wall clock.  ``delay_us`` is the exact delay in microseconds.
 
-    With ``dates``, zone offsets come from a broadcast grid of one row per
-    date and minute of the service day (its size is ``len(dates) * 2880``,
-    known before the join); each row then needs a hash lookup and integer
-    arithmetic instead of zone conversions.  Rows outside the grid fall back
-    to the per-row conversion, so the result is the same either way.
+    With ``dates`` (first and last), the zone's offset is looked up once per
+    date instead of converted per row.  Dates on which it changes, other
+    dates and times past 48:00 are converted per row, so the result is the
+    same either way.
     """
     schedule = keyed_schedule(stop_times).select(
         "trip_id", "stop_sequence", "stop_id",
@@ -95,15 +83,13 @@ def match_schedule(arrivals: DataFrame, stop_times: DataFrame,
         gtfs_seconds("arrival_time").alias("_sched_secs"))
     joined = arrivals.join(schedule, ["trip_id", "stop_sequence"], "inner")
     exact = scheduled_instant("service_date", "scheduled_arrival_time", tz)
+    scheduled = exact
     if dates:
-        grid = F.broadcast(offset_grid(arrivals.sparkSession, dates, tz))
-        joined = joined.withColumn("_minute", F.floor(F.col("_sched_secs") / 60)).join(
-            grid, ["service_date", "_minute"], "left")
-        from_grid = F.timestamp_micros(wall_micros("service_date", "_sched_secs")
-                                       + F.col("_offset_us"))
-        scheduled = F.coalesce(from_grid, exact)
-    else:
-        scheduled = exact
+        offsets = steady_offsets(arrivals.sparkSession, *dates, tz)      # one row per date
+        joined = joined.join(F.broadcast(offsets), "service_date", "left")
+        steady = F.timestamp_micros(wall_micros("service_date", "_sched_secs")
+                                    + F.col("_offset_us"))
+        scheduled = F.coalesce(F.when(F.col("_sched_secs") < 48 * 3600, steady), exact)
     return (joined
             .withColumn("scheduled_arrival_timestamp", scheduled)
             .withColumn("delay_us", micros_between("actual_arrival_timestamp",
@@ -166,7 +152,7 @@ def arrival_delays_frame(pings: DataFrame, stop_times: DataFrame, as_of: datetim
                          tz: str = NETWORK_TZ) -> DataFrame:
     """First sightings matched to the timetable, with ``delay_us``."""
     return match_schedule(first_sightings(pings, as_of, retention, tz), stop_times, tz,
-                          dates=grid_dates(as_of, retention))
+                          dates=window_dates(as_of, retention))
 
 
 def arrival_delays(pings: DataFrame, stop_times: DataFrame, as_of: datetime | str,
