@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transitlens.functions import service_date
 from transitlens.operators import (
-    arrivals, congestion, delay_model, network, quality, service, staging,
+    arrival_board, arrivals, congestion, delay_model, detours, network, quality, service, staging,
 )
 from transitlens.plans import dashboard, history, jobs, marts, timetables
 from transitlens.settings import ensure_utc, mart_root, shared_work_dir
@@ -458,3 +458,15 @@ def missed_trips(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Scheduled trips that no vehicle was seen running."""
     pings, stop_times, trips = _inputs(spark, root, "pings", "stop_times", "trips")
     return service.missed_trips(pings, stop_times, trips, resolve_as_of(pings, as_of))
+
+
+def predict_stop_arrivals(spark: SparkSession, root: str, as_of="2026-03-07T17:00:00Z") -> DataFrame:
+    """Arrivals board at ``as_of``: when trips under way reach their remaining stops."""
+    pings, stop_times = _inputs(spark, root, "pings", "stop_times")
+    return arrival_board.predict_stop_arrivals(pings, stop_times, resolve_as_of(pings, as_of))
+
+
+def route_detours(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """How far vehicles were from the line of their trip, per line and hour."""
+    pings, trips, points = _inputs(spark, root, "pings", "trips", "shape_points")
+    return detours.route_detours(pings, trips, points, resolve_as_of(pings, as_of))
