@@ -149,6 +149,16 @@ def test_licenses(spark):
     assert got == {0: ("MIT", []), 1: (None, ["MIT"]), 2: (None, []), 3: (None, []), 4: (None, [])}
 
 
+def test_long_licenses_are_known_whole(spark):
+    long = {key: t for key, kind, t in reversed(LICENSES) if kind == "text" and len(t) > 5000}
+    assert long.keys() >= {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0",
+                           "CC0-1.0", "CC-BY-SA-4.0"}
+    got = license_lookup.find_licenses(table(spark, [t.upper() for t in long.values()])).collect()
+    assert [r.license for r in sorted(got, key=lambda r: r.doc_id)] == list(long)
+    older = [t for key, _, t in LICENSES if key == "GPL-2.0" and "59 Temple Place" in t]
+    assert license_lookup.find_licenses(table(spark, older[:1])).first().license == "GPL-2.0"
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("just words", "just words"),
     ("<nav><a href=x>Home</a></nav><article><h1>Top</h1><p>One &amp;\n two.<p>Three.</article>"

@@ -52,7 +52,7 @@ def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text",
              .filter(F.col("col") != "")
              .select("_key", (F.col("pos") == 0).alias("whole"),
                      F.sha2("col", 256).alias("digest")))
-    found = (units.join(F.broadcast(table), "digest")      # a fixed list, some 150 rows
+    found = (units.join(F.broadcast(table), "digest")      # a fixed list, some 200 rows
              .groupBy("_key").agg(
                  F.min(F.when(F.col("whole"), F.col("id"))).alias("license"),
                  F.array_sort(F.collect_set(F.when(~F.col("whole"), F.col("id")))).alias("notices")))

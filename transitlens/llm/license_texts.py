@@ -1,9 +1,13 @@
 """Known licence texts and the short notices that name a licence.
 
 Each entry is (identifier, kind, text): ``text`` for a whole licence and
-``notice`` for a sentence that puts a work under it.
+``notice`` for a sentence that puts a work under it.  Long licences lie as
+files in the folder ``licenses``, named by identifier.
 """
 
+import re
+from importlib.resources import files
+
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are
 permitted provided that the following conditions are met:
 1. Redistributions of source code must retain the above copyright notice, this list of conditions
@@ -68,6 +72,27 @@ the original software.
 3. This notice may not be removed or altered from any source distribution."""),
 ]
 
+# Addresses of the Free Software Foundation in the editions of its licences.
+_ADDRESS = re.compile(r"51 Franklin St(?:reet)?, Fifth Floor, Boston,? MA\s+02110-1301,?\s+USA")
+_ADDRESSES = ["51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+              "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+              "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+              "59 Temple Place - Suite 330, Boston, MA 02111-1307, USA",
+              "675 Mass Ave, Cambridge, MA 02139, USA"]
+_END = "END OF TERMS AND CONDITIONS"
+
+
+def _editions(text: str) -> list[str]:
+    """A licence with each address, whole and without the advice that follows its terms."""
+    whole = [_ADDRESS.sub(a, text) for a in _ADDRESSES] if _ADDRESS.search(text) else [text]
+    terms, end, _ = text.partition(_END)
+    return whole + ([terms, terms + end] if end else [])
+
+
+LICENSES += [(file.name.removesuffix(".txt"), "text", edition)
+             for file in sorted(files(__package__).joinpath("licenses").iterdir(), key=str)
+             for edition in _editions(file.read_text("utf-8"))]
+
 _NAMES = [
     ("MIT", "MIT License"),
     ("ISC", "ISC License"),
