@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -159,6 +160,24 @@ def test_long_licenses_are_known_whole(spark):
     assert license_lookup.find_licenses(table(spark, older[:1])).first().license == "GPL-2.0"
 
 
+def test_licenses_without_title_or_with_other_lines(spark):
+    known = {key: t for key, kind, t in reversed(LICENSES) if kind == "text"}
+    texts, expected = [], []
+    for key in ("MIT", "ISC", "0BSD", "BSD-2-Clause", "BSD-3-Clause", "Zlib"):
+        title, body = known[key].split("\n", 1)
+        owned = f"{title}\n\nCopyright (c) 2001, 2003 Made-up Owner. All rights reserved.\n\n{body}"
+        texts += [body, f"Copyright Made-up Owner\n{body}", f"The {title} ({key})\n{body}"]
+        texts += [textwrap.fill(t, width) for t in (owned, body) for width in range(30, 100, 7)]
+        expected += [key] * (len(texts) - len(expected))
+    for key in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "CC0-1.0"):
+        texts += [textwrap.fill(known[key], width) for width in (50, 77)]
+        expected += [key] * 2
+    texts.append("Copyright 2001 Made-up Owner. You may not sell it.\n" + known["MIT"].split("\n", 1)[1]
+                 + "\nYou may not sell it.")
+    got = license_lookup.find_licenses(table(spark, texts)).collect()
+    assert [r.license for r in sorted(got, key=lambda r: r.doc_id)] == [*expected, None]
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("just words", "just words"),
     ("<nav><a href=x>Home</a></nav><article><h1>Top</h1><p>One &amp;\n two.<p>Three.</article>"

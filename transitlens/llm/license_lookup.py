@@ -1,9 +1,9 @@
 """Licence scan by canonical digests.
 
-Texts that differ only in case, punctuation, white space, copyright lines or
-British and American spelling get the same canonical form.  The digests of
-whole texts and of their single lines are joined to the digests of known
-licences and notices.  Only built-in functions run on the texts.
+Texts that differ only in case, punctuation, white space, title, copyright
+statements or British and American spelling get the same canonical form.  The
+digests of whole texts and of their single lines are joined to the digests of
+known licences and notices.  Only built-in functions run on the texts.
 """
 
 from __future__ import annotations
@@ -20,19 +20,50 @@ SPELLINGS = {"licence": "license", "organisation": "organization", "favour": "fa
              "noncommercially": "noncommercial", "cancelled": "canceled"}
 
 
-def canonical(line: Column) -> Column:
-    """Letters and digits of a line in lower case and one spelling; empty for a copyright line."""
-    plain = F.regexp_replace(F.lower(line), "[^\\p{L}\\p{N}]+", "")
-    owned = line.rlike("(?i)^[^\\p{L}\\p{N}]*(copyright|©|\\(c\\)\\s|all rights reserved)")
+# A line that states a copyright: the word or sign, then a year, a sign or an owner.  Lines of a
+# licence that speak of copyright ("copyright notice", "COPYRIGHT HOLDERS") are none.
+STATEMENT = (
+    r"^[^\p{L}\p{N}]*(?:(?i:copyright)[\s:]*(?:(?i:\(c\))|[©\[{<]|[0-9]{4}|(?i:by\s)|(?!(?i:also|and|are|"
+    r"disclaimer|doctrines|holder|if|interest|law|license|licence|line|notice|on|or|owner|permission|"
+    r"statement|the\s+software|the\s+library|treaty))\p{Lu})|©|(?i:\(c\))\s*(?:[0-9]{4}|(?i:copyright)|"
+    r"(?!You\b|YOU\b)\p{Lu})|(?i:all rights reserved)[^\p{L}\p{N}]*$)")
+# In canonical form: titles that may stand before a licence, and a copyright statement that ends
+# where the licence itself begins, for texts whose lines were broken anew.
+TITLE = (
+    "^(?:(?:the)?(?:mit|expat|isc|zlib|zliblibpng|(?:bsd)?(?:new|modified|revised|simplified|freebsd|"
+    "original|neworrevised|zeroclause|[023]clause)*(?:bsd)?(?:neworrevised|new|revised|simplified|"
+    "zeroclause|[023]clause)*)license(?:mit|expat|isc|0bsd|zlib|bsd[23]clause)?|"
+    "apachelicense(?:version)?20(?:january2004)?(?:httpwwwapacheorglicenses)?|"
+    "gnu(?:lesser|library)?generalpubliclicense(?:version[0-9]+(?:[0-9]{0,2}(?:june|february)[0-9]{4}))?|"
+    "mozillapubliclicense(?:version)?(?:11|20)|"
+    "(?:creativecommonslegalcode)?cc010universal|"
+    "(?:creativecommons)?attributionsharealike40international(?!public))")
+HEAD = (
+    "^(?:copyright|c[0-9]{4})(?:(?!maynot|mustnot|shallnot|condition|commercial|licens).){0,400}?"
+    "(?=permissionisherebygranted|permissiontousecopy|redistributionanduseinsource|"
+    "thissoftwareisprovidedasis|everyoneispermittedtocopyanddistributeverbatim)")
+
+
+def _plain(text: Column) -> Column:
+    """Letters and digits in lower case and one spelling."""
+    plain = F.regexp_replace(F.lower(text), "[^\\p{L}\\p{N}]+", "")
     for one, other in SPELLINGS.items():
         plain = F.replace(plain, F.lit(one), F.lit(other))
-    return F.when(owned, "").otherwise(plain)
+    return plain
+
+
+def canonical(line: Column) -> Column:
+    """Letters and digits of a line in lower case and one spelling; empty for a copyright line."""
+    return F.when(line.rlike(STATEMENT), "").otherwise(_plain(line))
 
 
 def _units(text: Column) -> Column:
-    """Canonical forms of the whole text and of its lines."""
+    """Canonical forms: the whole text without copyright lines, the whole text without the
+    copyright statement before it, and the single lines."""
     lines = F.transform(F.split(text, "[\r\n]+"), canonical)
-    return F.concat(F.array(F.array_join(lines, "")), lines)
+    by_line = F.regexp_replace(F.array_join(lines, ""), TITLE, "")
+    unbroken = F.regexp_replace(F.regexp_replace(_plain(text), TITLE, ""), HEAD, "")
+    return F.concat(F.array(by_line, unbroken), lines)
 
 
 def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -46,11 +77,11 @@ def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     spark = docs.sparkSession
     table = spark.createDataFrame(known or LICENSES, "id string, kind string, text string")
-    table = (table.select("id", "kind", F.sha2(_units(F.col("text"))[0], 256).alias("digest"))
-             .dropDuplicates(["digest"]))
+    table = (table.select("id", F.explode(F.slice(_units(F.col("text")), 1, 2)).alias("form"))
+             .select("id", F.sha2("form", 256).alias("digest")).dropDuplicates(["digest"]))
     units = (docs.select(F.col(key).alias("_key"), F.posexplode(_units(F.col(text))))
              .filter(F.col("col") != "")
-             .select("_key", (F.col("pos") == 0).alias("whole"),
+             .select("_key", (F.col("pos") < 2).alias("whole"),
                      F.sha2("col", 256).alias("digest")))
     found = (units.join(F.broadcast(table), "digest")      # a fixed list, some 200 rows
              .groupBy("_key").agg(
