@@ -189,6 +189,27 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+MENUS = "<nav><a href=x>Home</a></nav><div class=sidebar><ul><li><a href=x>Other</a></ul></div>"
+TEXT = "<p>Long enough text, with marks.</p><p>And more of it, to the end.</p>"
+PLAIN = "Long enough text, with marks.\nAnd more of it, to the end."
+
+
+@pytest.mark.parametrize("wrapper", ["<form id=whole>{}</form>", "<div class='layout has-sidebar'>{}</div>"])
+@pytest.mark.parametrize("inner", ["<article>{}</article>", "<main>{}</main>", "<div>{}</div>"])
+def test_wrappers_keep_the_article(wrapper, inner):
+    for title, shown in (("<h1>Top</h1>", "Top\n"), ("", "")):
+        page = wrapper.format(MENUS + inner.format(title + TEXT)) + "<footer>Us</footer>"
+        assert main_text(page) == shown + PLAIN
+
+
+def test_surroundings_stay_out():
+    talk = f"<div class=comments><article class=comment>{TEXT * 5}</article></div>"
+    hidden = f"<div class=modal style='display: none'><h1>Offer</h1>{TEXT * 5}</div>"
+    site = "<header><h1><a href=/>Site</a></h1></header>"
+    assert main_text(f"{site}{hidden}<div>{TEXT}</div>{talk}") == PLAIN
+    assert main_text(f"<ul><li><a href=x>Home</a><li><a href=y>News</a></ul>{TEXT}") == PLAIN
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "<p>a</p>", "t"), (1, None, "t")],
                                   "page_id long, html string, text string")

@@ -8,7 +8,8 @@ smooths both ratios over neighbouring blocks, fuses them into one score and
 keeps the paths that reach a share of the best score.  They point at the
 element that holds the article; its blocks, short ones included, are the main
 text, but for those that markup declares to be something else (menus, adverts,
-forms, comments and so on) and lists of links.
+forms, comments and so on) and lists of links.  Such a mark does not count on an element that wraps
+the article itself, as a form around the whole page does.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ from transitlens.llm.tables import text_slices
 SMOOTH = np.array([0.25, 0.5, 0.25])   # weights of the previous, own and next block
 KEEP = 0.15                            # share of the best path score that a path must reach
 HOLDS = 0.75                           # share of their text that the article's element holds
-LINKS = 0.6                            # share of link text from which a path is a list of links
+LINKS = 0.6                            # share of link text from which a block is a link
+WRAPS = 0.5                            # share of the page's text from which an element wraps it
 
 # Elements that are never part of an article, and those whose content is no markup.
 APART = frozenset("nav footer aside form button select dialog menu iframe object".split())
@@ -48,6 +50,8 @@ SURROUNDINGS = frozenset(
     "notification pager pagination popup promo promotion recommended related replies reply search "
     "share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar "
     "widget".split())
+# Those of them that often hold more text than the article.
+THREADS = frozenset("comment comments discussion disqus replies reply".split())
 
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?:{RAW})\b(?P<raw>)[^>]*>|<[!?][^>]*>"
@@ -61,24 +65,62 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 
 
 class _Element:
-    __slots__ = ("tag", "path", "apart", "up", "link")
+    __slots__ = ("tag", "path", "mark", "up", "link")
 
-    def __init__(self, tag: str, up: _Element | None, apart: bool = False):
-        self.tag, self.up = tag, up
+    def __init__(self, tag: str, up: _Element | None, mark: str = ""):
+        self.tag, self.up, self.mark = tag, up, mark
         self.path = (f"{up.path}/{tag}" if up else tag) if tag not in INLINE else up.path
-        self.apart = apart or bool(up and up.apart)
         self.link = tag == "a" or bool(up and up.link)
 
 
-def _is_apart(tag: str, more: str, inside_article: bool) -> bool:
-    if tag in APART or tag == "header" and not inside_article:
-        return True
-    if not more or tag in ("html", "body", "main", "article"):
-        return False
-    if _HIDDEN.search(more):
-        return True
-    names = " ".join(x for found in _NAMES.findall(more) for x in found)
-    return any(w.lower() in SURROUNDINGS for w in _WORD.findall(names))
+def _mark(tag: str, more: str, inside_article: bool) -> str:
+    """What markup declares an element to be: "hidden", a "thread" of comments, other
+    "surroundings" of an article, or nothing of these."""
+    found = "surroundings" if tag in APART or tag == "header" and not inside_article else ""
+    if not more or tag in ("html", "body", "main"):
+        return found
+    if tag != "article" and _HIDDEN.search(more):
+        return "hidden"
+    names = {w.lower() for x in _NAMES.findall(more) for w in _WORD.findall(" ".join(x))}
+    if names & THREADS:
+        return "thread"
+    return "surroundings" if tag != "article" and names & SURROUNDINGS else found
+
+
+def _above(node: _Element | None) -> Iterator[_Element]:
+    while node:
+        yield node
+        node = node.up
+
+
+def _without_surroundings(found: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
+    """Blocks outside the elements that markup sets apart from the article.
+
+    An element that holds the page's article, main part or only top heading, or most
+    of its text, is not set apart, unless it is hidden.  A heading that is a link does
+    not count here: in a page's header it is the name of the site.
+    """
+    marked = {n for node, _, _ in found for n in _above(node) if n.mark and n.tag != "article"}
+    if not marked:
+        return found
+    landmarks = {n for node, _, _ in found for n in _above(node)
+                 if n.tag == "main" or n.tag == "article" and not n.mark}
+    free = {n for n in landmarks if not any(up in marked for up in _above(n))}
+    tops = {n for node, text, linked in found if linked <= LINKS * len(text)
+            for n in _above(node) if n.tag == "h1"}
+    wraps = {up for n in (tops if len(tops) == 1 else ()) for up in _above(n)}
+    if not free:
+        wraps |= {up for n in landmarks for up in _above(n)}
+        held: dict[_Element, int] = defaultdict(int)
+        total = 0
+        for node, text, linked in found:
+            own = max(len(text) - linked, 0)
+            total += own
+            for n in _above(node):
+                held[n] += own
+        wraps |= {n for n in marked if n.mark != "thread" and held[n] > WRAPS * total}
+    apart = {n for n in marked if n.mark == "hidden" or n not in wraps}
+    return [b for b in found if not any(n in apart for n in _above(b[0]))]
 
 
 def blocks(html: str) -> list[tuple[_Element, str, int]]:
@@ -138,7 +180,7 @@ def blocks(html: str) -> list[tuple[_Element, str, int]]:
             leave(same.split(), containers)
         if not found["more"].endswith("/"):
             within = "/article" in here.path or "/main" in here.path
-            here = _Element(tag, here, _is_apart(tag, found["more"], within))
+            here = _Element(tag, here, _mark(tag, found["more"], within))
     if at < len(html):
         add(html[at:])
     close_block()
@@ -147,7 +189,7 @@ def blocks(html: str) -> list[tuple[_Element, str, int]]:
 
 def main_text(html: str | None) -> str:
     """The article's blocks joined by line ends; empty if the page has none."""
-    found = [b for b in blocks(html or "") if not b[0].apart]
+    found = _without_surroundings(blocks(html or ""))
     if not found:
         return ""
     sums: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(4))
