@@ -210,6 +210,13 @@ def test_surroundings_stay_out():
     assert main_text(f"<ul><li><a href=x>Home</a><li><a href=y>News</a></ul>{TEXT}") == PLAIN
 
 
+def test_links_inside_the_article_stay():
+    page = (f"{MENUS}<article><h1><a href=#>Top</a></h1><h2><a href=#a>Part</a></h2>{TEXT}"
+            "<ul><li><a href=x>First source</a><li><a href=y>Second source</a></ul>"
+            "<div class=ad><a href=z>Buy</a></div></article>")
+    assert main_text(page) == f"Top\nPart\n{PLAIN}\nFirst source\nSecond source"
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "<p>a</p>", "t"), (1, None, "t")],
                                   "page_id long, html string, text string")

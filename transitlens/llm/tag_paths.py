@@ -8,7 +8,7 @@ smooths both ratios over neighbouring blocks, fuses them into one score and
 keeps the paths that reach a share of the best score.  They point at the
 element that holds the article; its blocks, short ones included, are the main
 text, but for those that markup declares to be something else (menus, adverts,
-forms, comments and so on) and lists of links.  Such a mark does not count on an element that wraps
+forms, comments and so on).  Such a mark does not count on an element that wraps
 the article itself, as a form around the whole page does.
 """
 
@@ -18,6 +18,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
+from itertools import dropwhile
 
 import numpy as np
 import pyarrow as pa
@@ -230,8 +231,10 @@ def main_text(html: str | None) -> str:
 
     titles = [node for node, _, _ in found if node.path.endswith("/h1")]
     title = titles[0] if len(titles) == 1 else None      # may stand outside that element
-    return "\n".join(text for node, text, _ in found
-                     if (within(node) or node is title) and sums[node.path][3] <= LINKS * sums[node.path][1])
+    kept = [b for b in found if within(b[0]) or b[0] is title]
+    if best.tag in ("", "html", "body"):        # the page itself: links listed first are its menu
+        kept = list(dropwhile(lambda b: "/li" in b[0].path and b[2] > LINKS * len(b[1]), kept))
+    return "\n".join(text for _, text, _ in kept)
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", html: str = "html") -> DataFrame:
