@@ -262,3 +262,13 @@ def test_benchmark_leaks(spark):
     assert {(r.doc_id, r.item_id) for r in got} == {(20, 1), (21, 2), (24, 4)}
     assert latent_search.find_leaks(table(spark, []), benchmark).count() == 0
     assert latent_search.find_leaks(table(spark, texts), benchmark.limit(0)).count() == 0
+
+
+def test_leaks_with_a_changed_last_word(spark):
+    rng = random.Random(12)
+    items = [made_up_words(rng, 30) + ". Zzyzx." for _ in range(3)]
+    texts = [f"{made_up_words(rng, 90)} {items[0].replace('Zzyzx', 'other')}",
+             f"{' '.join(w for i, w in enumerate(items[1].split()[:-1]) if i % 8 != 3)}. Other."]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    got = latent_search.find_leaks(table(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(0, 0), (1, 1)}

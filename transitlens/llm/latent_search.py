@@ -9,8 +9,8 @@ Items and passages of the documents are compared in a latent space:
 3. every passage of every document is projected, and its cosine with each item
    tells whether it can hold most of that item;
 4. such a pair counts if the item's words appear in order in a stretch of text
-   of about its length (longest common subsequence), and the words of its
-   answer, the last sentence, do so too.
+   of about its length (longest common subsequence), and either nearly all of
+   them do or those of its answer, the closing words, do so too.
 """
 
 from __future__ import annotations
@@ -31,7 +31,9 @@ SAMPLE_DOCS = 1000          # documents whose passages help to shape the space,
 RANK, POWER_STEPS = 96, 2
 SHARE = 0.5                 # of an item's weight that a candidate passage must hold
 IN_ORDER = 0.7              # of an item's words that must appear in order
+WHOLE = 0.9                 # from this share in order, the answer's words need not be checked
 ANSWER = 0.6                # of the answer's words that must appear in order
+ANSWER_WORDS = 5            # an answer has at least so many, so that one word cannot decide
 STRETCH = 1.3               # length of the text searched, in item lengths
 MIN_WORDS = 5               # shorter items are too common to prove anything
 STEP_CHARS = 1_500_000
@@ -97,8 +99,8 @@ def prepare(rows: list[tuple]) -> Items:
         if len(keys) >= MIN_WORDS:
             ids.append(item)
             words.append(keys)
-            sentences = [s for s in map(word_keys, re.split(r"[.!?\n]+", text)) if len(s)]
-            answers.append(sentences[-1])
+            sentences = [s for s in map(word_keys, re.split(r"[.!?。！？\n]+", text)) if len(s)]
+            answers.append(keys[-max(len(sentences[-1]), ANSWER_WORDS):])
     table = np.zeros(1 << _TABLE_BITS, np.int32)
     slots = np.unique(np.concatenate([*words, np.zeros(0, np.uint64)])
                       >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
@@ -222,8 +224,8 @@ def _search(items: Items, space: np.ndarray, block: int):
             share, at = max((common_in_order(text[i:i + long], item) / len(item), -i)
                             for i in range(0, max(1, len(text) - len(item) + 1), step))
             stretch = text[-at:-at + long + step]
-            if share >= IN_ORDER and (common_in_order(stretch, answers[k])
-                                      >= ANSWER * len(answers[k])):
+            if share >= WHOLE or share >= IN_ORDER and (
+                    common_in_order(stretch, answers[k]) >= ANSWER * len(answers[k])):
                 yield k, share, p * block - at
 
     return search
