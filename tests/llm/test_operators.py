@@ -272,3 +272,16 @@ def test_leaks_with_a_changed_last_word(spark):
     benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
     got = latent_search.find_leaks(table(spark, texts), benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in got} == {(0, 0), (1, 1)}
+
+
+def test_leaks_of_short_items_and_scripts_without_spaces(spark):
+    # Made-up sentences.
+    items = ["小明每天早上骑车去学校，路上要花二十分钟。他几点到？八点。", "นักเรียนเดินไปโรงเรียนทุกวันตอนเช้า",
+             "Zyx qua?", "水は何度"]
+    texts = [f"前面的话。{items[0]}后面的话", f"ก่อน{items[1]}หลัง", "so (zyx QUA) it is", "zyx, but qua", "冷水は何度か",
+             "今天天气很好，我们一起去公园散步，然后回家吃饭看书。", "วันนี้อากาศดีมากเราจะไปเที่ยวทะเลกัน", None]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    got = latent_search.find_leaks(table(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(0, 0), (1, 1), (2, 2), (4, 3)}
+    only_short = latent_search.find_leaks(table(spark, texts), benchmark.filter("item_id = 2"))
+    assert [(r.doc_id, r.item_id) for r in only_short.collect()] == [(2, 2)]

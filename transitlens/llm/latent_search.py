@@ -11,11 +11,15 @@ Items and passages of the documents are compared in a latent space:
 4. such a pair counts if the item's words appear in order in a stretch of text
    of about its length (longest common subsequence), and either nearly all of
    them do or those of its answer, the closing words, do so too.
+
+Scripts without spaces count in pairs of neighbouring characters, each a word.
+Items of very few words are looked for as they are, word for word.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,18 +39,34 @@ WHOLE = 0.9                 # from this share in order, the answer's words need
 ANSWER = 0.6                # of the answer's words that must appear in order
 ANSWER_WORDS = 5            # an answer has at least so many, so that one word cannot decide
 STRETCH = 1.3               # length of the text searched, in item lengths
-MIN_WORDS = 5               # shorter items are too common to prove anything
+MIN_WORDS = 5               # shorter items must appear whole, word for word
 STEP_CHARS = 1_500_000
 OVERLAP = 8_000             # characters by which the parts of a very long text overlap
 
 _TABLE_BITS = 20
 _WORD_BYTE = np.zeros(256, bool)
 _WORD_BYTE[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
+# Punctuation, symbols and spaces beyond ASCII.
+_MARKS = re.compile("[%s\u200b\U0001f000-\U0001faff]+" % "".join(
+    c for c in map(chr, [*range(128, 0xd800), *range(0xf900, 0x10000)])
+    if unicodedata.category(c)[0] in "PSZ"))
+# Thai, Lao, Tibetan, Burmese, Khmer, Tai scripts, kana and Han: each pair of neighbours, and
+# the last character of a run, which is part of a pair already.
+_DENSE = ("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\u3005-\u3007\u3040-\u30ff"
+          "\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
+_ONE_DENSE = re.compile(_DENSE)
+_PAIRS = re.compile(f"({_DENSE})(?=({_DENSE}))|(?<={_DENSE}){_DENSE}")
+_RUN_EDGE = re.compile(f"(?<!{_DENSE})(?={_DENSE})|(?<={_DENSE})(?!{_DENSE})")
 
 
 def word_keys(text: str) -> np.ndarray:
     """A hash for each word of a text, whatever its case and the marks around it."""
-    data = np.frombuffer(text.lower().encode() + b" " * 9, np.uint8)
+    text = text.lower()
+    if not text.isascii():
+        text = _MARKS.sub(" ", text)
+        if _ONE_DENSE.search(text):
+            text = _PAIRS.sub(r" \1\2 ", _RUN_EDGE.sub(" ", text))
+    data = np.frombuffer(text.encode() + b" " * 9, np.uint8)
     inside = _WORD_BYTE[data]
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     edges = np.r_[0, edges] if inside[0] else edges
@@ -85,6 +105,7 @@ class Items:
     answers: list[np.ndarray]
     vocabulary: np.ndarray          # table from the top bits of a word's hash to its place
     size: int
+    short: dict[int, list[tuple[list[int], int]]]     # by first word: all words, place in ids
     weights: np.ndarray | None = None     # inverse document frequency; place 0: other words
 
     def places(self, keys: np.ndarray) -> np.ndarray:
@@ -92,8 +113,8 @@ class Items:
 
 
 def prepare(rows: list[tuple]) -> Items:
-    """Items from (id, text) pairs; those with fewer than ``MIN_WORDS`` words are left out."""
-    ids, words, answers = [], [], []
+    """Items from (id, text) pairs, those with fewer than ``MIN_WORDS`` words last."""
+    ids, words, answers, few = [], [], [], []
     for item, text in rows:
         keys = word_keys(text or "")
         if len(keys) >= MIN_WORDS:
@@ -101,11 +122,17 @@ def prepare(rows: list[tuple]) -> Items:
             words.append(keys)
             sentences = [s for s in map(word_keys, re.split(r"[.!?。！？\n]+", text)) if len(s)]
             answers.append(keys[-max(len(sentences[-1]), ANSWER_WORDS):])
+        elif len(keys):
+            few.append((item, keys.tolist()))
+    short: dict[int, list[tuple[list[int], int]]] = {}
+    for item, keys in few:
+        short.setdefault(keys[0], []).append((keys, len(ids)))
+        ids.append(item)
     table = np.zeros(1 << _TABLE_BITS, np.int32)
     slots = np.unique(np.concatenate([*words, np.zeros(0, np.uint64)])
                       >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
     table[slots] = np.arange(1, len(slots) + 1)
-    return Items(ids, words, answers, table, len(slots) + 1)
+    return Items(ids, words, answers, table, len(slots) + 1, short)
 
 
 def _parts(texts: list[str | None]) -> Iterator[tuple[int, str]]:
@@ -186,11 +213,22 @@ def latent_space(docs: DataFrame, items: Items, width: int) -> np.ndarray:
     return np.linalg.qr(basis)[0].astype(np.float32)
 
 
+def _search_short(items: Items, keys: np.ndarray) -> Iterator[tuple[int, float, int]]:
+    """The items of few words that a text holds, as ``_search`` gives them."""
+    if items.short:
+        first = np.fromiter(items.short, np.uint64, len(items.short))
+        for at in np.flatnonzero(np.isin(keys, first)).tolist():
+            for words, k in items.short[int(keys[at])]:
+                if keys[at:at + len(words)].tolist() == words:
+                    yield k, 1.0, at
+
+
 def _search(items: Items, space: np.ndarray, block: int):
     """A function that finds the items in a text: (item, share in order, first word)."""
     vectors = space * items.weights[:, None].astype(np.float32)
     vectors[0] = 0
-    targets = np.array([vectors[items.places(w)].sum(0) for w in items.words], np.float32)
+    targets = np.array([vectors[items.places(w)].sum(0) for w in items.words],
+                       np.float32).reshape(-1, space.shape[1])
     norms = np.linalg.norm(targets, axis=1)
     targets /= np.maximum(norms, 1e-9)[:, None]
     squares = (items.weights ** 2).astype(np.float32)
@@ -198,7 +236,8 @@ def _search(items: Items, space: np.ndarray, block: int):
     answers = [w.tolist() for w in items.answers]
 
     def search(keys: np.ndarray) -> Iterator[tuple[int, float, int]]:
-        if len(keys) < MIN_WORDS:
+        yield from _search_short(items, keys)
+        if len(keys) < MIN_WORDS or not items.words:
             return
         places = items.places(keys)
         starts = np.arange(0, len(keys), block)
@@ -236,8 +275,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, item: str = "item_id") ->
 
     ``share`` is the part of the item's words that appear in order.  A pair
     appears once.  Documents without a match, and null or empty texts, give no
-    row; items with fewer than ``MIN_WORDS`` words are not looked for.  Items
-    are a stated list; they are searched ``ITEMS_AT_ONCE`` at a time.
+    row.  An item with fewer than ``MIN_WORDS`` words is found where they follow
+    each other; one without any letter or digit is in no document.  Items are a
+    stated list; they are searched ``ITEMS_AT_ONCE`` at a time.
     """
     spark = docs.sparkSession
     kind = benchmark.schema[item].dataType.simpleString()
@@ -250,9 +290,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, item: str = "item_id") ->
         items = prepare(sorted(map(tuple, part.collect()), key=str))
         if not items.ids:
             continue
-        items.weights = _weigh(docs, items)
-        block = max(8, -(-max(map(len, items.words)) // 2))
-        space = latent_space(docs, items, 3 * block)
+        block = max(8, -(-max(map(len, items.words), default=0) // 2))
+        if items.words:
+            items.weights = _weigh(docs, items)
+            space = latent_space(docs, items, 3 * block)
+        else:
+            items.weights, space = np.ones(1), np.ones((1, 1), np.float32)
         shared = spark.sparkContext.broadcast((items, space, block))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
