@@ -285,3 +285,24 @@ def test_leaks_of_short_items_and_scripts_without_spaces(spark):
     assert {(r.doc_id, r.item_id) for r in got} == {(0, 0), (1, 1), (2, 2), (4, 3)}
     only_short = latent_search.find_leaks(table(spark, texts), benchmark.filter("item_id = 2"))
     assert [(r.doc_id, r.item_id) for r in only_short.collect()] == [(2, 2)]
+
+
+def test_latent_space_rests_on_all_passages(spark):
+    rng = random.Random(14)
+    source = [made_up_words(rng, 40) for _ in range(9)]
+    items = latent_search.prepare([*enumerate(source)])
+    items.weights = np.linspace(1, 2, items.size)
+    texts = [" ".join(rng.choices(f"{made_up_words(rng, 20)} {rng.choice(source)}".split(), k=50)) for _ in range(1500)]
+    q = np.random.default_rng(3).normal(size=(items.size, 7)).astype(np.float32)
+    whole, rows = np.zeros_like(q), []
+    for keys, passage, n in latent_search._numbered(map(latent_search.word_keys, texts), 20):
+        whole += latent_search._multiply(keys, passage, items, q)
+        rows.append(n)
+    assert sum(rows) == 1500 * 3
+    dense = []
+    for keys in map(latent_search.word_keys, texts):
+        for at in range(0, 50, 20):
+            counts = np.bincount(items.places(keys[at:at + 20]), minlength=items.size) * items.weights
+            dense.append(np.r_[0, counts[1:]] / np.linalg.norm(counts))
+    assert abs(whole).max() > 1
+    assert np.allclose(whole, np.array(dense).T @ (np.array(dense) @ q), atol=1e-3)

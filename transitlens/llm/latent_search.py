@@ -4,8 +4,8 @@ Items and passages of the documents are compared in a latent space:
 
 1. document frequencies of the items' words are counted over all documents;
 2. a randomised singular value decomposition of TF-IDF passages gives the
-   space.  The passages are the items and a bounded sample of the corpus; tasks
-   multiply their own passages, and only sums come to the driver;
+   space.  The passages are the items and those of all documents; tasks multiply
+   their own passages, and only sums come to the driver;
 3. every passage of every document is projected, and its cosine with each item
    tells whether it can hold most of that item;
 4. such a pair counts if the item's words appear in order in a stretch of text
@@ -28,10 +28,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlens.llm.tables import stored, text_slices
+from transitlens.llm.tables import text_slices
 
 ITEMS_AT_ONCE = 2000        # items that are sent to the tasks together
-SAMPLE_DOCS = 1000          # documents whose passages help to shape the space, about
+WORDS_AT_ONCE = 20_000      # words of passages that are multiplied together, about
 RANK, POWER_STEPS = 96, 2
 SHARE = 0.5                 # of an item's weight that a candidate passage must hold
 IN_ORDER = 0.7              # of an item's words that must appear in order
@@ -47,7 +47,7 @@ _TABLE_BITS = 20
 _WORD_BYTE = np.zeros(256, bool)
 _WORD_BYTE[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 # Punctuation, symbols and spaces beyond ASCII.
-_MARKS = re.compile("[%s\u200b\U0001f000-\U0001faff]+" % "".join(
+_MARKS = re.compile("[%s\u200b\U0001f000-\U0001faff]" % "".join(
     c for c in map(chr, [*range(128, 0xd800), *range(0xf900, 0x10000)])
     if unicodedata.category(c)[0] in "PSZ"))
 # Thai, Lao, Tibetan, Burmese, Khmer, Tai scripts, kana and Han: each pair of neighbours, and
@@ -71,9 +71,7 @@ def word_keys(text: str) -> np.ndarray:
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     edges = np.r_[0, edges] if inside[0] else edges
     start, end = edges[::2], edges[1::2]
-    eight = data.astype(np.uint64)
-    for size in (1, 2, 4):
-        eight = eight[:-size] | (eight[size:] << np.uint64(8 * size))
+    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))      # the eight bytes from each place
     size = end - start
     head = eight[start] & (np.uint64(2**64 - 1) >> (8 * np.maximum(8 - size, 0)).astype(np.uint64))
     tail = np.where(size > 8, eight[np.maximum(end - 8, 0)], 0).astype(np.uint64)
@@ -167,47 +165,82 @@ def _weigh(docs: DataFrame, items: Items) -> np.ndarray:
     return weights
 
 
-def _rows(passages: list[np.ndarray], items: Items) -> np.ndarray:
-    """Passages as rows of TF-IDF weights of length one, without words of no item."""
-    out = np.zeros((len(passages), items.size), np.float32)
-    for row, keys in zip(out, passages):
-        counts = np.bincount(items.places(keys), minlength=items.size) * items.weights
-        row[:] = counts / max(np.sqrt(counts @ counts), 1e-9)
-    out[:, 0] = 0
+def _multiply(keys: np.ndarray, passage: np.ndarray, items: Items, q: np.ndarray) -> np.ndarray:
+    """``A.T @ (A @ q)`` for the TF-IDF rows A of passages, each of length one.
+
+    ``passage`` numbers the passage of every word.  Words of no item count for a
+    passage's length only.  A is sparse and never written out.
+    """
+    cells, counts = np.unique(passage * items.size + items.places(keys), return_counts=True)
+    row, place = np.divmod(cells, items.size)
+    value = counts * items.weights[place]
+    value /= np.sqrt(np.bincount(row, value ** 2))[row]
+    row, place, value = (x[place > 0] for x in (row, place, value.astype(np.float32)))
+    out = np.zeros_like(q)
+    if len(row):
+        _, first, row = np.unique(row, return_index=True, return_inverse=True)
+        along = np.add.reduceat(value[:, None] * q[place], first)
+        order = np.argsort(place, kind="stable")
+        used, first = np.unique(place[order], return_index=True)
+        out[used] = np.add.reduceat(value[order, None] * along[row[order]], first)
     return out
 
 
+def _numbered(texts: Iterator[np.ndarray], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Words of texts, the number of each word's passage and the count of passages, about
+    ``WORDS_AT_ONCE`` words at a time."""
+    step = max(1, WORDS_AT_ONCE // width) * width
+    words, numbers, held, n = [], [], 0, 0
+    for keys in texts:
+        for at in range(0, len(keys), step):
+            part = keys[at:at + step]
+            words.append(part)
+            numbers.append(n + np.arange(len(part)) // width)
+            n += -(-len(part) // width)
+            held += len(part)
+            if held >= step:
+                yield np.concatenate(words), np.concatenate(numbers), n
+                words, numbers, held, n = [], [], 0, 0
+    if words:
+        yield np.concatenate(words), np.concatenate(numbers), n
+
+
 def latent_space(docs: DataFrame, items: Items, width: int) -> np.ndarray:
-    """Orthonormal directions (vocabulary by rank) of a randomised SVD of passages."""
-    spark = docs.sparkSession
-    n = docs.count()
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 30)) / float(1 << 30)
-    sample = stored(docs.filter(draw < SAMPLE_DOCS / max(n, 1)).select(F.lit(0).alias("k"), "text")
-                    .coalesce(8), "sampled-passages")
-    own = _rows(items.words, items)
+    """Orthonormal directions (vocabulary by rank) of a randomised SVD of all passages."""
+    context = docs.sparkSession.sparkContext
     rank = min(RANK, items.size)
+    own = np.concatenate(items.words), np.repeat(np.arange(len(items.words)), [*map(len, items.words)])
     basis = np.random.default_rng(3).normal(size=(items.size, rank)).astype(np.float32)
     for _ in range(POWER_STEPS):
-        shared = spark.sparkContext.broadcast((items, np.linalg.qr(basis)[0]))
+        q = np.linalg.qr(basis)[0]
+        shared = context.broadcast((items, q, width))
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held, q = shared.value
+            held, q, width = shared.value
             total, n = np.zeros_like(q), 0
-            for _, texts in text_slices(batches, STEP_CHARS):
-                for _, part in _parts(texts):
-                    keys = word_keys(part)
-                    for at in range(0, len(keys), 256 * width):
-                        a = _rows(np.split(keys[at:at + 256 * width], range(
-                            width, min(len(keys) - at, 256 * width), width)), held)
-                        total += a.T @ (a @ q)
-                        n += len(a)
-            yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([total.tobytes()])],
-                                             ["n", "total"])
-
-        sums = sample.mapInArrow(multiply, "n long, total binary").collect()
-        q = shared.value[1]
-        weight = max(1.0, sum(r["n"] for r in sums) / max(len(own), 1))
-        basis = weight * (own.T @ (own @ q))
+            texts = (word_keys(part) for _, some in text_slices(batches, STEP_CHARS)
+                     for _, part in _parts(some))
+            for keys, passage, count in _numbered(texts, width):
+                total += _multiply(keys, passage, held, q)
+                n += count
+            if n:
+                yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([total.tobytes()])],
+                                                 ["n", "total"])
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total, n = np.zeros(shared.value[1].size), 0
+            for batch in batches:
+                for count, part in zip(batch["n"].to_pylist(), batch["total"]):
+                    total += np.frombuffer(part.as_buffer(), np.float32)
+                    n += count
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([n]), pa.array([total.astype(np.float32).tobytes()])], ["n", "total"])
+
+        kind = "n long, total binary"
+        sums = (docs.select(F.lit(0).alias("k"), "text").mapInArrow(multiply, kind)
+                .repartition(8).mapInArrow(add, kind).collect())
+        weight = max(1.0, sum(r["n"] for r in sums) / len(items.words))
+        basis = np.float32(weight) * _multiply(*own, items, q)
         for r in sums:
             basis += np.frombuffer(r["total"], np.float32).reshape(q.shape)
     return np.linalg.qr(basis)[0].astype(np.float32)
