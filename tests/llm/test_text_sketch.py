@@ -30,7 +30,7 @@ def test_fingerprints_merge_and_keep_a_fixed_share():
 def test_odd_texts(spark):
     texts = [None, "", " \n", "One", "one", "é", "a b " * 50_000]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
-    got = {r[0]: r[1] for r in df.select("doc_id", ts.fingerprint_of("text")).collect()}
+    got = {r.doc_id: r.text for r in ts.replace_by_fingerprints(df, {"text": "text"}).collect()}
     assert got[0] == got[1] == got[2] == "" and got[3] == got[4]
     assert [got[i] for i in range(7)] == [ts.fingerprint(t) for t in texts]
     assert ts.likeness("", "") == 1 and ts.likeness("", got[6]) == 0

@@ -9,12 +9,15 @@ share.  The union of two fingerprints is the fingerprint of both texts together.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 SHINGLE = 5
 FRACTION = 0.25
@@ -75,10 +78,20 @@ def likeness(a: str | None, b: str | None) -> float:
     return len(np.intersect1d(left, right, assume_unique=True)) / min(len(left), len(right))
 
 
-@F.pandas_udf(StringType())
-def fingerprint_of(texts: pd.Series) -> pd.Series:
-    """:func:`fingerprint` of a column."""
-    return texts.map(fingerprint)
+def replace_by_fingerprints(table: DataFrame, texts: dict[str, str]) -> DataFrame:
+    """``table`` with the fingerprints of its text columns instead of these; ``texts`` names both.
+
+    Texts are decoded one at a time, so that long ones don't add up in memory.
+    """
+    rest = [c for c in table.columns if c not in texts]
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prints = [pa.array([fingerprint(text.as_py()) for text in batch[c]], pa.string()) for c in texts]
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in rest), *prints], [*rest, *texts.values()])
+
+    return table.select(*rest, *texts).mapInArrow(sketch, StructType(
+        [table.schema[c] for c in rest] + [StructField(c, StringType()) for c in texts.values()]))
 
 
 @F.pandas_udf(DoubleType())
