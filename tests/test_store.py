@@ -51,7 +51,8 @@ def test_interrupted_expiry_keeps_live_pings(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise RuntimeError("stopped")
 
-    for step in ("_replace_batches", "_clear"):
+    # Before the new folders are written, between them and the commit, and before the old ones go.
+    for step in ("_add", "commit", "clear_folders"):
         with monkeypatch.context() as patch, pytest.raises(RuntimeError):
             patch.setattr(ping_store, step, stop)
             expire_pings(spark, store, AS_OF)

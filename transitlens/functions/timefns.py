@@ -7,7 +7,8 @@ passes through an offset by accident.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timedelta, timezone
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -127,19 +128,47 @@ def wall_micros(date: Column | str, seconds: Column | str) -> Column:
     return F.unix_date(d).cast("long") * 86_400_000_000 + s * _MICROS_PER_SECOND
 
 
-def steady_offsets(spark, first, last, tz: str = NETWORK_TZ):
-    """``service_date`` and ``_offset_us`` for the dates from ``first`` to ``last``.
+def zone_offsets(first: date, last: date, tz: str = NETWORK_TZ) -> list[tuple[int, int]]:
+    """Stretches of steady offset in the local days from ``first`` to ``last``.
 
-    The offset in microseconds turns a local wall time of that service day, up
-    to 48:00, into its instant.  Dates on which the zone's offset changes
-    within those hours are left out.
+    Each is its first local wall time and the offset from wall time to instant,
+    both in microseconds, by the rules of :func:`scheduled_instant`.
     """
-    days = spark.range((last - first).days + 1).select(
-        F.date_add(F.lit(first), F.col("id").cast("int")).alias("service_date"))
-
-    def offset(hours):
-        instant = scheduled_instant("service_date", F.make_dt_interval(hours=F.lit(hours)), tz)
-        return F.unix_micros(instant) - wall_micros("service_date", F.lit(hours * 3600).cast("long"))
-
-    return days.select("service_date", offset(0).alias("_offset_us"), offset(48).alias("_then")
-                       ).filter("_offset_us = _then").drop("_then")
+    zone = ZoneInfo(tz)
+
+    def offset(wall: datetime) -> int:
+        # The later instant: of a repeated wall time the second, of a skipped one the standard one.
+        return round(max(-wall.replace(tzinfo=zone, fold=f).utcoffset().total_seconds() for f in (0, 1))
+                     ) * _MICROS_PER_SECOND
+
+    start = wall = datetime(first.year, first.month, first.day)
+    found = [(start, offset(start))]
+    while wall.date() <= last:
+        after = wall + timedelta(days=1)
+        if offset(after) != found[-1][1]:       # the zone changes on this day: find the second
+            low, high = 0, 86_400
+            while high - low > 1:
+                middle = (low + high) // 2
+                low, high = ((middle, high) if offset(wall + timedelta(seconds=middle)) == found[-1][1]
+                             else (low, middle))
+            found.append((wall + timedelta(seconds=high), offset(after)))
+        wall = after
+    return [((w - datetime(1970, 1, 1)) // timedelta(microseconds=1), o) for w, o in found]
+
+
+def instant_between(date_column: Column | str, seconds: Column | str, first: date, last: date,
+                    tz: str = NETWORK_TZ) -> Column:
+    """UTC instant of a service date plus seconds after its midnight, for dates in a known span.
+
+    The same as :func:`scheduled_instant`, but the zone's offsets of the span are part of the
+    expression, so no row is converted by the zone's rules.  Only times past the span are.
+    """
+    wall = wall_micros(date_column, seconds)
+    (start, offset), *changes = zone_offsets(first, last + timedelta(days=2), tz)
+    known = F.lit(offset)
+    for at, then in changes:
+        known = F.when(wall < at, known).otherwise(then)
+    end = (last + timedelta(days=3) - date(1970, 1, 1)) // timedelta(microseconds=1)
+    s = F.col(seconds) if isinstance(seconds, str) else seconds
+    return F.when((wall >= start) & (wall < end), F.timestamp_micros(wall + known)).otherwise(
+        scheduled_instant(date_column, F.make_dt_interval(secs=s), tz))

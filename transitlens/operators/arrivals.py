@@ -20,7 +20,7 @@ from transitlens.functions import (
     gtfs_time, micros_between, minutes_between, percent_2dp, scheduled_instant,
     service_date, ts_literal, utc_instant,
 )
-from transitlens.functions.timefns import gtfs_seconds, steady_offsets, wall_micros
+from transitlens.functions.timefns import gtfs_seconds, instant_between
 from transitlens.operators.staging import in_service_pings, keyed_schedule, retention_cutoff
 from transitlens.settings import IQR_K, NETWORK_TZ, PLAUSIBLE_MINUTES, RETENTION
 
@@ -72,24 +72,15 @@ def match_schedule(arrivals: DataFrame, stop_times: DataFrame,
     The scheduled instant is the service date plus the timetable time on the
     local wall clock.  ``delay_us`` is the exact delay in microseconds.
 
-    With ``dates`` (first and last), the zone's offset is looked up once per
-    date instead of converted per row.  Dates on which it changes, other
-    dates and times past 48:00 are converted per row, so the result is the
-    same either way.
+    With ``dates`` (first and last), the zone's offsets on these dates are
+    looked up once for all rows.  The result is the same either way.
     """
     schedule = keyed_schedule(stop_times).select(
         "trip_id", "stop_sequence", "stop_id",
-        gtfs_time("arrival_time").alias("scheduled_arrival_time"),
-        gtfs_seconds("arrival_time").alias("_sched_secs"))
+        (gtfs_seconds("arrival_time") if dates else gtfs_time("arrival_time")).alias("_due"))
     joined = arrivals.join(schedule, ["trip_id", "stop_sequence"], "inner")
-    exact = scheduled_instant("service_date", "scheduled_arrival_time", tz)
-    scheduled = exact
-    if dates:
-        offsets = steady_offsets(arrivals.sparkSession, *dates, tz)      # one row per date
-        joined = joined.join(F.broadcast(offsets), "service_date", "left")
-        steady = F.timestamp_micros(wall_micros("service_date", "_sched_secs")
-                                    + F.col("_offset_us"))
-        scheduled = F.coalesce(F.when(F.col("_sched_secs") < 48 * 3600, steady), exact)
+    scheduled = (instant_between("service_date", "_due", *dates, tz) if dates
+                 else scheduled_instant("service_date", "_due", tz))
     return (joined
             .withColumn("scheduled_arrival_timestamp", scheduled)
             .withColumn("delay_us", micros_between("actual_arrival_timestamp",

@@ -79,15 +79,21 @@ def flag_bottlenecks(speed, z, crawl_mps: float = CRAWL_MPS, z_cut: float = Z_CU
 
 def congestion_analysis(pings: DataFrame, trips: DataFrame, routes: DataFrame,
                         as_of: datetime | str, retention: timedelta = RETENTION,
-                        crawl_mps: float = CRAWL_MPS, z_cut: float = Z_CUT) -> DataFrame:
-    """Every in-service ping placed on its segment, scored and flagged."""
+                        crawl_mps: float = CRAWL_MPS, z_cut: float = Z_CUT,
+                        measured: bool = True) -> DataFrame:
+    """Every in-service ping placed on its segment, scored and flagged.
+
+    With ``measured``, the segments' statistics are computed and counted right
+    away.  Without, nothing runs before the result is used, and Spark chooses
+    the join by the statistics' size at that time.
+    """
     placed = attach_routes(attach_trips(in_service_pings(pings, as_of, retention), trips),
                            routes)
     stats = segment_speed_aggregate(placed).select(
         *[F.col(c).alias(f"_s_{c}") for c in SEGMENT],
         "segment_avg_speed_mps", "segment_stddev_speed")
     on = [placed[c].eqNullSafe(stats[f"_s_{c}"]) for c in SEGMENT]
-    scored = join_checked(placed, stats, on, "left")
+    scored = join_checked(placed, stats, on, "left") if measured else placed.join(stats, on, "left")
     speed = F.col("vehicle_speed_mps")
     z = speed_z_score(speed, F.col("segment_avg_speed_mps"), F.col("segment_stddev_speed"))
     return (scored

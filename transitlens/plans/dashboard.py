@@ -100,15 +100,18 @@ def route_daily_otp(performance: DataFrame) -> DataFrame:
                       percent_2dp("on_time_arrivals", "total_arrivals").alias("otp_percentage"))
 
 
-def network_totals(spark: SparkSession, congestion: DataFrame, otp: DataFrame,
+def network_totals(spark: SparkSession, congestion: DataFrame, hourly: DataFrame,
                    health: DataFrame, pings: DataFrame, as_of: datetime | str,
                    retention: timedelta = RETENTION) -> DataFrame:
-    """Headline figures as one row of scalar subqueries over the models."""
+    """Headline figures as one row of scalar subqueries over the models.
+
+    ``hourly`` has the arrivals per hour, which need no congestion model.
+    """
     window_pings = recent_pings(drop_invalid_coordinates(pings), as_of, retention)
     return spark.range(1).select(
         congestion.agg(F.count_if("is_congestion_bottleneck")).scalar()
         .alias("bottleneck_pings"),
-        otp.agg(F.coalesce(F.sum("anomalous_delay_count"), F.lit(0)).cast("long")).scalar()
+        hourly.agg(F.coalesce(F.sum("anomalous_delay_count"), F.lit(0)).cast("long")).scalar()
         .alias("severe_delays"),
         window_pings.agg(F.count(F.lit(1))).scalar().alias("pings_in_window"),
         health.agg(F.avg("records_ingested")).scalar().alias("mean_pings_per_minute"))

@@ -38,9 +38,17 @@ def whole_days(as_of: datetime | str, retention: timedelta = RETENTION,
 
 
 def read_otp_history(spark: SparkSession, root: str) -> DataFrame | None:
-    """All committed rows of the history, or None before the first run."""
+    """All committed rows of the history, or None before the first run.
+
+    A day that two overlapping runs have added counts from the first one.
+    """
     versions = committed_versions(spark, root, HISTORY)
-    return spark.read.parquet(*[f"{root}/{HISTORY}/v={v}" for v in versions]) if versions else None
+    if not versions:
+        return None
+    rows = spark.read.option("basePath", f"{root}/{HISTORY}").parquet(
+        *[f"{root}/{HISTORY}/v={v}" for v in versions])
+    firsts = rows.groupBy("service_date").agg(F.min("v").alias("v"))
+    return rows.join(firsts, ["service_date", "v"], "left_semi").drop("v")
 
 
 def export_otp_history(spark: SparkSession, pings: DataFrame, stop_times: DataFrame,
@@ -61,5 +69,5 @@ def export_otp_history(spark: SparkSession, pings: DataFrame, stop_times: DataFr
                                                daily_baseline=True),
             congestion.congestion_analysis(seen, trips, routes, as_of, retention), routes)
         publish(spark, root, {HISTORY: otp.filter(F.col("service_date").isin(missing))
-                              .withColumn("exported_at", ts_literal(as_of))})
+                              .withColumn("exported_at", ts_literal(as_of))}, lasting=True)
     return read_otp_history(spark, root)

@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from transitlens.operators import arrivals, congestion, quality, staging
+from transitlens.operators.network import build_shape_lines
 from transitlens.plans import marts
 from transitlens.settings import RETENTION
 from transitlens.sources import archives as gtfs
 from transitlens.sources import frames as feed
-from transitlens.sources.publish import latest_version, publish, read_version
+from transitlens.sources.publish import (
+    latest_version, publish, read_version, remove_replaced, stored_versions,
+)
 from transitlens.sources.store import PING_COLUMNS, append_pings, expire_pings, read_store
 from transitlens.streaming.ingest import stream_vehicle_frames
 
@@ -99,19 +102,20 @@ def publish_and_check(spark: SparkSession, pings: DataFrame, stop_times: DataFra
                       ) -> tuple[str, list[Row]]:
     """Rebuild and publish the three marts together, then run the data checks.
 
-    The marts commit as one version, so readers see all old or all new.
-    Failing checks are logged as warnings and never undo the publish.
+    The marts commit as one version, so readers see all old or all new.  The
+    version before stays for its readers, older ones leave storage.  Failing checks are logged as warnings and never undo the publish.
     Returns the version and the checks' results.
     """
     built = build_marts(pings, stop_times, trips, routes, lines, as_of, retention)
     try:
-        version = publish(spark, out_root, {m: built[m] for m in MARTS})
+        version = publish(spark, out_root, {m: built[m] for m in MARTS}, as_of)
         written = [read_version(spark, out_root, m, version) for m in MARTS]
         report = quality.quality_report(built["_congestion"], *written).collect()
     finally:
         built["_congestion"].unpersist()
         built["_performance"].unpersist()
     quality.warn_failures(report)
+    remove_replaced(spark, out_root, keep=1)
     return version, report
 
 
@@ -128,34 +132,38 @@ def rebuild_marts(spark: SparkSession, pings: DataFrame, stop_times: DataFrame,
 NETWORK_TABLES = ("stops", "routes", "trips", "stop_times", "shapes")
 
 
-def replace_network(spark: SparkSession, tables: dict[str, DataFrame], out_root: str) -> str:
+def replace_network(spark: SparkSession, tables: dict[str, DataFrame], out_root: str,
+                    at: datetime | str | None = None) -> str:
     """Publish the five timetable tables as one new snapshot; readers move to
     it only once all five are written.  Returns the snapshot version."""
     missing = [t for t in NETWORK_TABLES if t not in tables]
     if missing:
         raise ValueError(f"network snapshot lacks {missing}")
-    return publish(spark, out_root, {t: tables[t] for t in NETWORK_TABLES})
+    return publish(spark, out_root, {t: tables[t] for t in NETWORK_TABLES}, at)
 
 
-def load_timetable_archive(spark: SparkSession, landed: DataFrame, out_root: str) -> DataFrame:
+def load_timetable_archive(spark: SparkSession, landed: DataFrame, out_root: str,
+                           at: datetime | str | None = None) -> DataFrame:
     """Publish the latest complete archive of each folder as a new snapshot.
 
     The five tables (stops, routes, trips, stop_times and shapes as WKT
     lines) commit together.  Their rows keep ``path`` and ``folder``, within
-    which ids are unique.  Returns every archive's status.
+    which ids are unique.  The snapshot before stays for its readers, older
+    ones leave storage.  Returns every archive's status.
     """
     status = gtfs.classify_archives(landed).persist(StorageLevel.MEMORY_AND_DISK)
     chosen = landed.join(status.filter(F.col("status") == "loaded").select("path"),
                          "path", "left_semi")
-    members = {
-        "stops": gtfs.extract_gtfs_member(chosen, "stops.txt"),
-        "routes": gtfs.extract_gtfs_member(chosen, "routes.txt"),
-        "trips": gtfs.extract_gtfs_member(chosen, "trips.txt"),
-        "stop_times": gtfs.extract_gtfs_member(chosen, "stop_times.txt"),
-        "shapes": gtfs.extract_archive_shape_lines(chosen),
-    }
+    network = gtfs.extract_network(chosen).persist(StorageLevel.MEMORY_AND_DISK)
+    members = {name: gtfs.member_of(network, f"{name}.txt") for name in NETWORK_TABLES}
+    members["shapes"] = build_shape_lines(members["shapes"], keys=("path", "shape_id"))
     folder = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
-    replace_network(spark, {k: v.withColumn("folder", folder) for k, v in members.items()}, out_root)
+    try:
+        replace_network(spark, {k: v.withColumn("folder", folder) for k, v in members.items()},
+                        out_root, at)
+    finally:
+        network.unpersist()
+    remove_replaced(spark, out_root, keep=1)
     rejected = status.filter(F.col("status") == "rejected").count()
     if rejected:
         log.warning("%d timetable archives rejected", rejected)
@@ -176,3 +184,17 @@ def full_refresh(spark: SparkSession, landed: DataFrame, pings: DataFrame,
            for n in ("stop_times", "trips", "routes", "shapes")}
     return rebuild_marts(spark, pings, net["stop_times"], net["trips"], net["routes"],
                          net["shapes"], marts_root, as_of, retention)
+
+
+def rebuild_and_tidy(spark: SparkSession, landed: DataFrame, pings: DataFrame, stop_times: DataFrame,
+                     trips: DataFrame, routes: DataFrame, lines: DataFrame, out_root: str,
+                     as_of: datetime | str) -> DataFrame:
+    """Reload the timetable and rebuild the marts, then take all that they replace out of storage.
+
+    What an interrupted run or removal has left goes too.  Returns every
+    version that storage still holds: one of each table, dated ``as_of``.
+    """
+    load_timetable_archive(spark, landed, out_root, as_of)
+    publish_and_check(spark, pings, stop_times, trips, routes, lines, out_root, as_of)
+    remove_replaced(spark, out_root)
+    return stored_versions(spark, out_root)

@@ -43,6 +43,19 @@ def hourly_congestion(congestion: DataFrame) -> DataFrame:
                  F.count_if("is_congestion_bottleneck").alias("bottleneck_pings")))
 
 
+def hourly_arrivals(performance: DataFrame, routes: DataFrame, iqr_k: float = IQR_K) -> DataFrame:
+    """Arrivals per UTC hour, service date and route: all, on time and anomalous, and the median
+    delay in microseconds."""
+    named = flag_anomalous_delays(performance, iqr_k).join(
+        routes.select("route_id", "route_short_name"), "route_id", "left")
+    return (named.groupBy(hour_start("actual_arrival_timestamp").alias("performance_hour"),
+                          "service_date", "route_id", "route_short_name")
+            .agg(F.count(F.lit(1)).alias("total_arrivals"),
+                 F.count_if(on_time()).alias("on_time_arrivals"),
+                 F.count_if("is_anomalous").alias("anomalous_delay_count"),
+                 F.percentile("delay_us", 0.5).alias("_median_us")))
+
+
 def otp_hourly(performance: DataFrame, congestion: DataFrame, routes: DataFrame,
                iqr_k: float = IQR_K) -> DataFrame:
     """On-time mart per (UTC hour, service date, route, route short name).
@@ -52,15 +65,7 @@ def otp_hourly(performance: DataFrame, congestion: DataFrame, routes: DataFrame,
     The congestion rate joins on route and hour; hours with pings but no
     arrival have no row, and hours with arrivals but no ping get null.
     """
-    flagged = flag_anomalous_delays(performance, iqr_k)
-    named = flagged.join(routes.select("route_id", "route_short_name"), "route_id", "left")
-    hourly = (named
-              .groupBy(hour_start("actual_arrival_timestamp").alias("performance_hour"),
-                       "service_date", "route_id", "route_short_name")
-              .agg(F.count(F.lit(1)).alias("total_arrivals"),
-                   F.count_if(on_time()).alias("on_time_arrivals"),
-                   F.count_if("is_anomalous").alias("anomalous_delay_count"),
-                   F.percentile("delay_us", 0.5).alias("_median_us")))
+    hourly = hourly_arrivals(performance, routes, iqr_k)
     cong = hourly_congestion(congestion).select(
         F.col("congestion_hour").alias("_c_hour"), F.col("route_id").alias("_c_route"),
         "total_pings", "bottleneck_pings")

@@ -20,7 +20,7 @@ from transitlens.operators import (
 from transitlens.plans import dashboard, history, jobs, marts, timetables
 from transitlens.settings import ensure_utc, mart_root, shared_work_dir
 from transitlens.sources import archives, frames
-from transitlens.sources.publish import latest_version, publish, read_version
+from transitlens.sources.publish import latest_version, publish, read_version, remove_replaced
 from transitlens.sources.tables import latest_ping_time, load_table
 
 
@@ -201,6 +201,7 @@ def _published(spark: SparkSession, name: str, df: DataFrame, out_root: str | No
     """Publish a mart as a full replacement and return its committed content."""
     target = out_root or mart_root(spark)
     version = publish(spark, target, {name: df})
+    remove_replaced(spark, target, keep=1)
     return read_version(spark, target, name, version)
 
 
@@ -252,11 +253,10 @@ def network_totals(spark: SparkSession, root: str, as_of=None) -> DataFrame:
         spark, root, "pings", "stop_times", "trips", "routes")
     at = resolve_as_of(pings, as_of)
     cong = congestion.congestion_analysis(pings, trips, routes, at)
-    otp = marts.otp_hourly(
-        arrivals.arrival_performance_frame(pings, stop_times, at, daily_baseline=True),
-        cong, routes)
+    hourly = marts.hourly_arrivals(
+        arrivals.arrival_performance_frame(pings, stop_times, at, daily_baseline=True), routes)
     health = marts.feed_health(staging.in_service_pings(pings, at))
-    return dashboard.network_totals(spark, cong, otp, health, pings, at)
+    return dashboard.network_totals(spark, cong, hourly, health, pings, at)
 
 
 def vehicle_latest_positions(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -414,6 +414,19 @@ def export_otp_history(spark: SparkSession, root: str, run_times=(
     return kept
 
 
+def remove_replaced_tables(spark: SparkSession, root: str, run_times=(
+        "2026-03-07T09:00:00Z", "2026-03-08T09:00:00Z", "2026-03-09T09:00:00Z"),
+        out_root: str | None = None) -> DataFrame:
+    """What storage holds after the timetable and the marts were rebuilt at each of ``run_times``."""
+    landed, pings, stop_times, trips, routes, points = _inputs(
+        spark, root, "gtfs_archives", "pings", "stop_times", "trips", "routes", "shape_points")
+    out = out_root or shared_work_dir(spark, "tidy")
+    for as_of in run_times:
+        held = jobs.rebuild_and_tidy(spark, landed, pings, stop_times, trips, routes,
+                                     network.build_shape_lines(points), out, as_of)
+    return held
+
+
 def full_refresh(spark: SparkSession, root: str, as_of=None, out_root: str | None = None
                  ) -> DataFrame:
     """Reload the timetable from the archives, then rebuild the marts."""

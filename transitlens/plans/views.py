@@ -15,9 +15,10 @@ def register_views(spark: SparkSession, pings: DataFrame, stop_times: DataFrame,
                    trips: DataFrame, routes: DataFrame, shape_points: DataFrame,
                    as_of: datetime | str, retention: timedelta = RETENTION) -> list[str]:
     """Register every model at one ``as_of`` as a temporary view; returns the
-    view names.  Views are lazy: each SQL query plans over the inputs."""
+    view names.  Views are lazy: registering runs no job, and each SQL query
+    computes what it needs from the inputs."""
     perf = arrivals.arrival_performance_frame(pings, stop_times, as_of, retention)
-    cong = congestion.congestion_analysis(pings, trips, routes, as_of, retention)
+    cong = congestion.congestion_analysis(pings, trips, routes, as_of, retention, measured=False)
     live = staging.in_service_pings(pings, as_of, retention)
     views = {
         "stage_pings": staging.stage_pings(pings, as_of, retention),

@@ -4,8 +4,10 @@ A ZIP cannot be split, so each archive is read whole by one task; archives
 spread across tasks.  Members are parsed with the ``csv`` module inside
 ``mapInPandas`` and yielded in chunks, so a large ``stop_times.txt`` never
 has to sit in memory as one frame.  An archive is read through once before its
-first row leaves, so a damaged one gives no rows at all.  Columns are matched by header name; ids
-and names are kept verbatim and an empty field is null.
+first row leaves, so a damaged one gives no rows at all.  Reading the rows of all
+members together (:func:`extract_network`) unpacks a checked archive once more.
+Columns are matched by header name; ids and names are kept verbatim and an
+empty field is null.
 """
 
 from __future__ import annotations
@@ -16,8 +18,10 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -94,9 +98,11 @@ def _readable_members(content: bytes) -> set[str] | None:
     """Names of the members of an archive that can be read from end to end, else None."""
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as zf:
-            if zf.testzip() is not None:
-                return None
             names = set(zf.namelist())
+            for other in names.difference(GTFS_MEMBERS):
+                with zf.open(other) as raw:         # its checksum is compared at the end
+                    while raw.read(1 << 20):
+                        pass
         for member in names.intersection(GTFS_MEMBERS):
             for _ in _member_rows(content, member):
                 pass
@@ -141,6 +147,41 @@ def extract_gtfs_member(archives: DataFrame, member: str) -> DataFrame:
                                                           member_schema(member))
 
 
+NETWORK_ROWS = StructType([StructField("path", StringType()), StructField("member", StringType())] + [
+    StructField(n, t) for n, t in dict(c for m in GTFS_MEMBERS for c in MEMBER_COLUMNS[m]).items()])
+
+
+def _all_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kinds = {StringType(): pa.string(), DoubleType(): pa.float64(), IntegerType(): pa.int32()}
+    for batch in batches:
+        for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
+            for member in GTFS_MEMBERS:
+                names = [n for n, _ in MEMBER_COLUMNS[member]]
+                rows = _member_rows(content, member)
+                while chunk := list(islice(rows, _CHUNK_ROWS)):
+                    known = dict(zip(names, zip(*chunk)))
+                    known |= {"path": [path] * len(chunk), "member": [member] * len(chunk)}
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(known[f.name], kinds[f.dataType]) if f.name in known
+                         else pa.nulls(len(chunk), kinds[f.dataType]) for f in NETWORK_ROWS],
+                        NETWORK_ROWS.names)
+
+
+def extract_network(archives: DataFrame) -> DataFrame:
+    """Rows of all five members of archives that :func:`classify_archives` found complete.
+
+    ``member`` tells them apart; columns that a member lacks are null.
+    """
+    ship_package(archives.sparkSession)
+    return archives.select("path", "content").mapInArrow(_all_rows, NETWORK_ROWS)
+
+
+def member_of(network: DataFrame, member: str) -> DataFrame:
+    """One member's rows and columns of :func:`extract_network`."""
+    return network.filter(F.col("member") == member).select(
+        "path", *[n for n, _ in MEMBER_COLUMNS[member]])
+
+
 def extract_archive_stop_times(archives: DataFrame) -> DataFrame:
     return extract_gtfs_member(archives, "stop_times.txt")
 

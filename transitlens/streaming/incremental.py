@@ -1,10 +1,9 @@
 """Incremental per-minute ingest counts, feed outages and stop arrivals.
 
-Each micro-batch is reduced to a partial result and stored under its batch
-number; a reader merges the partial results.  The work of a batch thus depends
-on its own rows alone.  Minimum, maximum, count and the set of (minute,
-vehicle) pairs merge exactly, so late rows count in full, and a retried batch
-replaces its earlier attempt.
+Each micro-batch is reduced to a partial result, and a reader merges the partial
+results, of which few remain because neighbours are merged for good.  The work
+of a batch thus depends on its own rows alone.  Minimum, maximum, sum and the
+set of (minute, vehicle) pairs merge exactly, so late rows count in full.
 """
 
 from __future__ import annotations
@@ -20,8 +19,8 @@ from transitlens.operators.staging import drop_invalid_coordinates
 from transitlens.plans import marts
 from transitlens.schemas import PINGS
 from transitlens.settings import NETWORK_TZ
-from transitlens.sources.publish import read_if_present
 from transitlens.streaming.ownership import claim
+from transitlens.streaming.partials import add_partial, read_partials
 
 SIGHTING = ["trip_id", "route_id", "stop_sequence", "service_date"]
 
@@ -44,11 +43,15 @@ def vehicle_minutes(pings: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("pings"), F.max("timestamp").alias("latest")))
 
 
+def merge_vehicle_minutes(partial: DataFrame) -> DataFrame:
+    """Several partial counts as one."""
+    return partial.groupBy("ingestion_minute", "vehicle_id").agg(
+        F.sum("pings").alias("pings"), F.max("latest").alias("latest"))
+
+
 def merge_minutes(partial: DataFrame) -> DataFrame:
     """Per minute, rows, distinct vehicles and latest ping over all partial counts."""
-    return (partial.groupBy("ingestion_minute", "vehicle_id")
-            .agg(F.sum("pings").alias("pings"), F.max("latest").alias("latest"))
-            .groupBy("ingestion_minute")
+    return (merge_vehicle_minutes(partial).groupBy("ingestion_minute")
             .agg(F.sum("pings").alias("records_ingested"),
                  F.count(F.lit(1)).alias("active_reporting_vehicles"),
                  F.max("latest").alias("latest_ping_in_minute")))
@@ -68,25 +71,24 @@ def merge_sightings(partial: DataFrame) -> DataFrame:
         F.min("actual_arrival_timestamp").alias("actual_arrival_timestamp"))
 
 
-def _run(spark: SparkSession, folder: str, reduce: Callable[[DataFrame], DataFrame], out: str,
-         checkpoint: str) -> DataFrame:
+def _run(spark: SparkSession, folder: str, reduce: Callable[[DataFrame], DataFrame],
+         merge: Callable[[DataFrame], DataFrame], out: str, checkpoint: str) -> DataFrame:
     """Store the partial result of every new file in ``folder``; returns all stored ones."""
     def write(batch: DataFrame, batch_id: int) -> None:
         claim(spark, out, batch)
-        reduce(batch).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        add_partial(reduce(batch), out, batch_id, merge)
 
     (read_ping_stream(spark, folder).writeStream.foreachBatch(write)
      .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
      .awaitTermination())
-    none = reduce(spark.createDataFrame([], PINGS))
-    stored = read_if_present(spark, out, none.schema)
-    return none if stored is None else stored.select(none.columns)
+    return read_partials(spark, out, reduce(spark.createDataFrame([], PINGS)))
 
 
 def stream_ingest_per_minute(spark: SparkSession, folder: str, out: str, checkpoint: str
                              ) -> DataFrame:
     """Count the pings of every file in ``folder`` per minute, new files only once."""
-    return merge_minutes(_run(spark, folder, vehicle_minutes, out, checkpoint))
+    return merge_minutes(_run(spark, folder, vehicle_minutes, merge_vehicle_minutes, out,
+                              checkpoint))
 
 
 def stream_feed_outages(spark: SparkSession, folder: str, out: str, checkpoint: str,
@@ -100,5 +102,6 @@ def stream_arrivals(spark: SparkSession, folder: str, stop_times: DataFrame, out
                     checkpoint: str, tz: str = NETWORK_TZ) -> DataFrame:
     """First sightings matched to the timetable when read; a late, earlier ping
     replaces the sighting it precedes."""
-    partial = _run(spark, folder, lambda batch: sightings(batch, tz), out, checkpoint)
+    partial = _run(spark, folder, lambda batch: sightings(batch, tz), merge_sightings, out,
+                   checkpoint)
     return match_schedule(merge_sightings(partial), stop_times, tz).select(*ARRIVAL_DELAY_COLUMNS)

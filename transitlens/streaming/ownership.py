@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitlens.sources.publish import read_if_present
+from transitlens.sources.commits import read_if_present
 
 OWNER = "_stream"
 
