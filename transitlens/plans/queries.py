@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transitlens.functions import service_date
 from transitlens.operators import (
-    arrival_board, arrivals, congestion, delay_model, detours, network, quality, service, staging,
+    access, arrival_board, arrivals, congestion, delay_model, detours, line_stretches, network,
+    quality, service, staging, trip_matching,
 )
-from transitlens.plans import dashboard, history, jobs, marts, timetables
+from transitlens.plans import dashboard, history, jobs, marts, speed_history, timetables
 from transitlens.settings import ensure_utc, mart_root, shared_work_dir
 from transitlens.sources import archives, frames
 from transitlens.sources.publish import latest_version, publish, read_version, remove_replaced
@@ -483,3 +484,46 @@ def route_detours(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """How far vehicles were from the line of their trip, per line and hour."""
     pings, trips, points = _inputs(spark, root, "pings", "trips", "shape_points")
     return detours.route_detours(pings, trips, points, resolve_as_of(pings, as_of))
+
+
+def match_unscheduled_trips(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The timetable trip behind each run whose trip id the timetable lacks."""
+    pings, stop_times, trips, stops = _inputs(spark, root, "pings", "stop_times", "trips", "stops")
+    return trip_matching.match_unscheduled_trips(pings, stop_times, trips, stops,
+                                                 resolve_as_of(pings, as_of))
+
+
+def bottleneck_line_stretches(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Bottlenecks on each stretch of every route line."""
+    (points,) = _inputs(spark, root, "shape_points")
+    return line_stretches.bottleneck_line_stretches(_congestion(spark, root, as_of), points)
+
+
+def corridor_speed_history(spark: SparkSession, root: str, run_times=(
+        "2026-03-07T09:00:00Z", "2026-03-08T09:00:00Z", "2026-03-09T09:00:00Z"),
+        from_hour="2026-03-06T18:00:00Z", to_hour="2026-03-09T06:00:00Z",
+        out_root: str | None = None) -> DataFrame:
+    """Corridor speeds over a span of hours, from a history filled at each of ``run_times``."""
+    pings, trips = _inputs(spark, root, "pings", "trips")
+    out = out_root or shared_work_dir(spark, "speed-history")
+    for as_of in run_times:
+        speed_history.add_hours(spark, pings, trips, out, as_of)
+    return speed_history.corridor_speeds(speed_history.read_history(spark, out), from_hour, to_hour)
+
+
+def retimed_timetable(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The timetable corrected by the running times that vehicles really needed."""
+    pings, stop_times, trips = _inputs(spark, root, "pings", "stop_times", "trips")
+    return service.retimed_timetable(pings, stop_times, trips, resolve_as_of(pings, as_of))
+
+
+def missed_connections(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Transfers between routes, and how many late vehicles made riders miss."""
+    pings, stop_times, trips, stops = _inputs(spark, root, "pings", "stop_times", "trips", "stops")
+    return access.missed_connections(pings, stop_times, trips, stops, resolve_as_of(pings, as_of))
+
+
+def reachable_stops(spark: SparkSession, root: str) -> DataFrame:
+    """How many stops a rider reaches from each stop within half an hour from 8:00."""
+    stop_times, stops = _inputs(spark, root, "stop_times", "stops")
+    return access.reachable_stops(stop_times, stops)
