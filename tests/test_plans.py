@@ -2,8 +2,14 @@
 
 import contextlib
 import io
+import math
 
+import pytest
+from builders import GOLDEN_AS_OF, frames, golden
+
+from transitlens.operators import detours, line_grid
 from transitlens.plans import queries
+from transitlens.plans.views import register_views
 
 
 def _physical(df) -> str:
@@ -21,3 +27,29 @@ def test_window_filter_and_pruning_reach_the_scan(spark, data_dir):
     health = queries._health(spark, f"{data_dir}/sf0.001", None)
     scan = [line for line in _physical(health).splitlines() if line.startswith("ReadSchema")]
     assert scan and all("bearing" not in line and "speed" not in line for line in scan)
+
+
+def test_network_totals_hold_one_congestion_model(spark, data_dir):
+    plan = _physical(queries.network_totals(spark, f"{data_dir}/sf0.001"))
+    # The model places each ping by its trip's direction, so it reads the trips once.
+    assert sum(line.startswith("ReadSchema") and "direction_id" in line for line in plan.splitlines()) == 1
+
+
+def test_registering_views_runs_no_job(spark):
+    t = golden(spark)
+    spark.sparkContext.setJobGroup("views", "")
+    register_views(spark, t["pings"], t["stop_times"], t["trips"], t["routes"], t["shape_points"], GOLDEN_AS_OF)
+    assert list(spark.sparkContext.statusTracker().getJobIdsForGroup("views")) == []
+
+
+def test_distances_join_few_segments_of_a_long_line(spark):
+    # A made-up line of 3,000 segments, 11 m each, and vehicles 5 m, 1 km and 20 km beside it.
+    points = [("l", 37 + i * 1e-4, -122.0, i) for i in range(3001)]
+    t = frames(spark, shape_points=points)
+    degree = 111_320 * math.cos(math.radians(37.15))
+    seen = spark.createDataFrame([("l", 37.15, -122 + m / degree) for m in (5, 1000, 20_000)],
+                                 "shape_id string, vehicle_lat double, vehicle_lon double")
+    got = sorted(r.metres for r in detours.distances_to_lines(seen, t["shape_points"]).collect())
+    assert got == pytest.approx([5, 1000, 20_000])
+    grid = line_grid.in_grid(line_grid.planar_segments(t["shape_points"]), 250.0)
+    assert grid.groupBy("cell").count().agg({"count": "max"}).first()[0] < 130

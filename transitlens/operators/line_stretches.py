@@ -1,56 +1,20 @@
 """Where on its route line a vehicle crawls.
 
-Each line is laid on a plane in metres and its segments are entered in a grid,
-so a position is held against the few segments near its own cell, however long
-the line is.
+A position is held against the few segments near its own cell of a grid,
+however long the line is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitlens.operators.detours import METRES_PER_DEGREE, OFF_ROUTE_M
+from transitlens.operators.detours import OFF_ROUTE_M
+from transitlens.operators.line_grid import METRES_PER_DEGREE, cell_of, in_grid, planar_segments
 
 STRETCH_M = 500.0
 
 
-def planar_segments(points: DataFrame) -> DataFrame:
-    """Segments of each line of two points or more: start ``x``, ``y`` and extent ``dx``, ``dy`` in
-    metres, ``at`` (metres along the line) and ``length``; ``per_lon`` scales the line's longitudes."""
-    along = Window.partitionBy("shape_id").orderBy("shape_pt_sequence", "shape_pt_lat", "shape_pt_lon")
-    before = along.rowsBetween(Window.unboundedPreceding, -1)
-    per_lon = METRES_PER_DEGREE * F.cos(F.radians(F.first("shape_pt_lat").over(along)))
-    return (points.filter("shape_id is not null").withColumn("per_lon", per_lon)
-            .withColumn("x", F.col("shape_pt_lon") * F.col("per_lon"))
-            .withColumn("y", F.col("shape_pt_lat") * METRES_PER_DEGREE)
-            .withColumn("dx", F.lead("x").over(along) - F.col("x"))
-            .withColumn("dy", F.lead("y").over(along) - F.col("y"))
-            .withColumn("length", F.hypot("dx", "dy"))
-            .withColumn("at", F.coalesce(F.sum("length").over(before), F.lit(0.0)))
-            .filter("length is not null")
-            .select("shape_id", "per_lon", "x", "y", "dx", "dy", "length", "at"))
-
-
-def cell_of(x: Column, y: Column, size: float) -> Column:
-    return F.struct(F.floor(x / size).alias("i"), F.floor(y / size).alias("j"))
-
-
-def in_grid(segments: DataFrame, size: float) -> DataFrame:
-    """Segments with every grid ``cell`` (``size`` metres wide) that has a point within ``size`` of them.
-
-    A segment is followed in steps of a cell's width; all cells around a step count.
-    """
-    steps = F.sequence(F.lit(0), F.ceil(F.col("length") / size).cast("int"))
-    part = F.least(F.lit(1.0), F.col("step") * size / F.greatest("length", F.lit(1e-9)))
-    near = [F.lit(d) for d in (-2, -1, 0, 1, 2)]
-    cells = F.flatten(F.transform(F.array(*near), lambda i: F.transform(F.array(*near), lambda j: F.struct(
-        (F.col("own.i") + i).alias("i"), (F.col("own.j") + j).alias("j")))))
-    return (segments.withColumn("step", F.explode(steps))
-            .withColumn("own", cell_of(F.col("x") + part * F.col("dx"), F.col("y") + part * F.col("dy"), size))
-            .withColumn("cell", F.explode(cells)).drop("step", "own").distinct())
-
-
 def stretch_ends(segments: DataFrame, stretch_m: float) -> DataFrame:
     """Both ends of every stretch of each line, in degrees."""
     marks = F.sequence(F.ceil(F.col("at") / stretch_m), F.floor((F.col("at") + F.col("length")) / stretch_m))

@@ -28,6 +28,9 @@ from transitlens.streaming.ingest import stream_vehicle_frames
 log = logging.getLogger(__name__)
 
 MARTS = ("otp_hourly", "corridor_performance", "feed_health")
+# Columns of the congestion model that the marts and the data checks read.
+SHARED_CONGESTION = [*marts.CORRIDOR, "local_ping_timestamp", "vehicle_id", "current_stop_sequence",
+                     "vehicle_speed_mps", "is_congestion_bottleneck"]
 
 
 def ingest_vehicle_frames(spark: SparkSession, frames: DataFrame, store: str,
@@ -82,8 +85,8 @@ def build_marts(pings: DataFrame, stop_times: DataFrame, trips: DataFrame,
     perf = arrivals.arrival_performance_frame(pings, stop_times, as_of, retention,
                                               daily_baseline=True).persist(
         StorageLevel.MEMORY_AND_DISK)
-    cong = congestion.congestion_analysis(pings, trips, routes, as_of, retention).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    cong = congestion.congestion_analysis(pings, trips, routes, as_of, retention).select(
+        *SHARED_CONGESTION).persist(StorageLevel.MEMORY_AND_DISK)
     corridors = marts.corridor_summary(cong).join(lines, "shape_id", "inner").select(
         *marts.CORRIDOR, "total_tracked_pings", "bottleneck_incidents",
         "bottleneck_rate_percentage", "median_speed_mps", "worst_case_speed_mps",
