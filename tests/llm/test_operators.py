@@ -3,6 +3,7 @@
 import itertools
 import random
 import textwrap
+import time
 
 import numpy as np
 import pytest
@@ -100,6 +101,45 @@ def test_near_copies(spark):
     assert simhash.group_near_copies(table(spark, [])).count() == 0
 
 
+def test_fingerprints_equal_plain_votes():
+    rng = random.Random(21)
+    for n in (1, 2, 3, 4, 5, 40, 400):
+        words = made_up_words(rng, n).title().split()
+        runs = [" ".join(words[i:i + 4]).lower() for i in range(max(1, n - 3))]
+        hashes = [xxhash.xxh64_intdigest(r.encode(), 42) for r in runs]
+        votes = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint("\t ".join(words)) == votes
+
+
+@pytest.mark.parametrize("shard_codes", [512, 1, 0.001])
+def test_linked_codes_equal_brute_force_however_many_shards(spark, monkeypatch, shard_codes):
+    monkeypatch.setattr(simhash, "SHARD_CODES", shard_codes)
+    if shard_codes < 1:         # as for half a million times the codes
+        monkeypatch.setattr(simhash, "shard_ranges", lambda n, most, f=simhash.shard_ranges: f(2**27, most))
+        monkeypatch.setattr(simhash, "SHARD_CODES", 512)
+    rng = np.random.default_rng(5)
+    codes = rng.integers(0, 2**63, 60, dtype=np.uint64)
+    for _ in range(3):
+        flips = np.bitwise_or.reduce(np.uint64(1) << rng.integers(0, 64, (4, len(codes))).astype(np.uint64))
+        codes = np.unique(np.concatenate([codes, codes ^ flips]))
+    table_ = spark.createDataFrame([(int(c),) for c in codes.view(np.int64)], "code long")
+    got = components.connected_components(simhash.link_codes(table_, 4))
+    groups = {r.node: r.component for r in got.collect()}
+    low = np.arange(len(codes))
+    linked = np.bitwise_count(codes[:, None] ^ codes) <= 4
+    while not np.array_equal(new := np.where(linked, low, len(codes)).min(1), low):
+        low = new
+    signed = codes.view(np.int64).tolist()
+    for k in set(low.tolist()):
+        group = [c for c, of in zip(signed, low) if of == k]
+        assert len({groups.get(c, c) for c in group}) == 1 and groups.get(group[0], group[0]) == min(group)
+
+
+def test_shards_of_a_hundred_million_codes_stay_small():
+    for ranges in simhash.shard_ranges(100_000_000, 4):
+        assert 100_000_000 / 2 ** sum(width for _, width in ranges) < 500
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(40)] + [(50, 60), (60, 50), (60, 61), (7, 7)]
     got = components.connected_components(spark.createDataFrame(edges, "a long, b long"))
@@ -178,6 +218,16 @@ def test_licenses_without_title_or_with_other_lines(spark):
     assert [r.license for r in sorted(got, key=lambda r: r.doc_id)] == [*expected, None]
 
 
+def test_licenses_of_many_owners(spark):
+    title, body = next(t for key, kind, t in LICENSES if (key, kind) == ("MIT", "text")).split("\n", 1)
+    owners = "\n".join(f"Copyright (c) {1990 + i % 30} Made-up Owner {i}" for i in range(100))
+    whole = f"{title}\n{owners}\n{body}"
+    terms = whole.replace("Permission is", "You may not sell it. Permission is", 1)
+    texts = [whole, *(textwrap.fill(whole, w) for w in (40, 66, 90)), *(textwrap.fill(terms, w) for w in (40, 90))]
+    got = license_lookup.find_licenses(table(spark, texts)).collect()
+    assert [r.license for r in sorted(got, key=lambda r: r.doc_id)] == ["MIT"] * 4 + [None] * 2
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("just words", "just words"),
     ("<nav><a href=x>Home</a></nav><article><h1>Top</h1><p>One &amp;\n two.<p>Three.</article>"
@@ -217,6 +267,19 @@ def test_links_inside_the_article_stay():
     assert main_text(page) == f"Top\nPart\n{PLAIN}\nFirst source\nSecond source"
 
 
+def test_names_count_as_a_whole():
+    page = "<article><h1>Top</h1><div class='social-science'>{}</div><div class='social-bar'>Share</div>{}</article>"
+    assert main_text(page.format(TEXT, TEXT)) == f"Top\n{PLAIN}\n{PLAIN}"
+
+
+@pytest.mark.parametrize("part", ["<div>a ", "<b>x", "<p>one, two</i>", "<ul><li>"])
+def test_long_broken_pages_take_seconds(part):
+    start = time.process_time()
+    main_text(part * (1_000_000 // len(part)))
+    main_text("<div>" * 50_000 + TEXT + "</div>" * 50_000)
+    assert time.process_time() - start < 60
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "<p>a</p>", "t"), (1, None, "t")],
                                   "page_id long, html string, text string")
@@ -306,3 +369,35 @@ def test_latent_space_rests_on_all_passages(spark):
             dense.append(np.r_[0, counts[1:]] / np.linalg.norm(counts))
     assert abs(whole).max() > 1
     assert np.allclose(whole, np.array(dense).T @ (np.array(dense) @ q), atol=1e-3)
+
+
+def test_reworded_items_are_found_as_by_exact_search(spark):
+    rng = random.Random(31)
+    vocabulary = made_up_words(rng, 3000).split()
+    items = [" ".join(rng.choices(vocabulary, k=rng.randint(15, 60))) + "." for _ in range(150)]
+    texts = []
+    for item in items:
+        words = [rng.choice(vocabulary) if i % 5 == 2 else w for i, w in enumerate(item.split())]
+        texts.append(" ".join(rng.choices(vocabulary, k=200) + words + rng.choices(vocabulary, k=200)))
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in latent_search.find_leaks(table(spark, texts), benchmark).collect()}
+    keys = [[latent_search.word_keys(t).tolist() for t in side] for side in (texts, items)]
+    exact = {(i, k) for i, text in enumerate(keys[0]) for k, item in enumerate(keys[1])
+             if max(latent_search.common_in_order(text[a:a + int(1.3 * len(item))], item)
+                    for a in range(0, len(text), 8)) >= 0.75 * len(item)}
+    assert len(exact) >= 140 and len(got & exact) >= 0.9 * len(exact)
+
+
+def test_long_items_across_the_parts_of_a_long_text(spark, monkeypatch):
+    monkeypatch.setattr(latent_search, "STEP_CHARS", 9000)
+    monkeypatch.setattr(latent_search, "PASSAGES_AT_ONCE", 1)
+    rng = random.Random(32)
+    item = made_up_words(rng, 3000)
+    texts = [made_up_words(rng, n) + " " + item + " " + made_up_words(rng, 4000) for n in (10, 1500, 2900)]
+    items = latent_search.prepare([(0, item)])
+    items.weights = np.ones(items.size)
+    search = latent_search._search(items, np.linalg.qr(np.random.default_rng(1).normal(size=(items.size, 64)))[0]
+                                   .astype(np.float32), 1500)
+    for text in texts:
+        assert np.array_equal(latent_search.text_keys(text), latent_search.word_keys(text))
+        assert max(share for _, share, _ in search(latent_search.text_keys(text))) > 0.95

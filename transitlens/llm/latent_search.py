@@ -41,7 +41,7 @@ ANSWER_WORDS = 5            # an answer has at least so many, so that one word c
 STRETCH = 1.3               # length of the text searched, in item lengths
 MIN_WORDS = 5               # shorter items must appear whole, word for word
 STEP_CHARS = 1_500_000
-OVERLAP = 8_000             # characters by which the parts of a very long text overlap
+PASSAGES_AT_ONCE = 5000     # of one text that are held against the items together
 
 _TABLE_BITS = 20
 _WORD_BYTE = np.zeros(256, bool)
@@ -133,11 +133,15 @@ def prepare(rows: list[tuple]) -> Items:
     return Items(ids, words, answers, table, len(slots) + 1, short)
 
 
-def _parts(texts: list[str | None]) -> Iterator[tuple[int, str]]:
-    """Texts by number, very long ones in overlapping parts."""
-    for i, text in enumerate(texts):
-        for at in range(0, max(len(text or ""), 1), STEP_CHARS):
-            yield i, (text or "")[max(at - OVERLAP, 0):at + STEP_CHARS]
+def text_keys(text: str | None) -> np.ndarray:
+    """:func:`word_keys` of a text of any length, hashed in parts that end between words."""
+    text, at, keys = text or "", 0, []
+    while len(text) - at > STEP_CHARS:
+        gap = max(text.rfind(space, at + 1, at + STEP_CHARS) for space in " \n")
+        end = gap if gap > 0 else at + STEP_CHARS
+        keys.append(word_keys(text[at:end]))
+        at = end
+    return np.concatenate([*keys, word_keys(text[at:])])
 
 
 def _weigh(docs: DataFrame, items: Items) -> np.ndarray:
@@ -150,8 +154,7 @@ def _weigh(docs: DataFrame, items: Items) -> np.ndarray:
         for _, texts in text_slices(batches, STEP_CHARS):
             for text in texts:
                 seen = np.zeros(own.size, bool)
-                for _, part in _parts([text]):
-                    seen[own.places(word_keys(part))] = True
+                seen[own.places(text_keys(text))] = True
                 total += seen
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(own.size)), pa.array(total)],
                                          ["place", "n"])
@@ -218,8 +221,7 @@ def latent_space(docs: DataFrame, items: Items, width: int) -> np.ndarray:
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held, q, width = shared.value
             total, n = np.zeros_like(q), 0
-            texts = (word_keys(part) for _, some in text_slices(batches, STEP_CHARS)
-                     for _, part in _parts(some))
+            texts = (text_keys(text) for _, some in text_slices(batches, STEP_CHARS) for text in some)
             for keys, passage, count in _numbered(texts, width):
                 total += _multiply(keys, passage, held, q)
                 n += count
@@ -270,6 +272,12 @@ def _search(items: Items, space: np.ndarray, block: int):
 
     def search(keys: np.ndarray) -> Iterator[tuple[int, float, int]]:
         yield from _search_short(items, keys)
+        # A passage has three blocks, so parts of a long text share two and none is cut.
+        for at in range(0, max(len(keys) - 2 * block, 1), PASSAGES_AT_ONCE * block):
+            for k, share, place in search_part(keys[at:at + (PASSAGES_AT_ONCE + 2) * block]):
+                yield k, share, at + place
+
+    def search_part(keys: np.ndarray) -> Iterator[tuple[int, float, int]]:
         if len(keys) < MIN_WORDS or not items.words:
             return
         places = items.places(keys)
@@ -335,8 +343,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, item: str = "item_id") ->
             find = _search(*shared.value)
             for keys, own in text_slices(batches, STEP_CHARS):
                 best: dict[tuple[int, int], float] = {}
-                for i, part in _parts(own):
-                    for k, share, _ in find(word_keys(part)):
+                for i, text in enumerate(own):
+                    for k, share, _ in find(text_keys(text)):
                         best[i, k] = max(share, best.get((i, k), 0.0))
                 yield pa.RecordBatch.from_arrays(
                     [keys.take(pa.array([i for i, _ in best], pa.int64())),

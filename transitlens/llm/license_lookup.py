@@ -27,8 +27,7 @@ STATEMENT = (
     r"disclaimer|doctrines|holder|if|interest|law|license|licence|line|notice|on|or|owner|permission|"
     r"statement|the\s+software|the\s+library|treaty))\p{Lu})|©|(?i:\(c\))\s*(?:[0-9]{4}|(?i:copyright)|"
     r"(?!You\b|YOU\b)\p{Lu})|(?i:all rights reserved)[^\p{L}\p{N}]*$)")
-# In canonical form: titles that may stand before a licence, and a copyright statement that ends
-# where the licence itself begins, for texts whose lines were broken anew.
+# Titles that may stand before a licence, in canonical form.
 TITLE = (
     "^(?:(?:the)?(?:mit|expat|isc|zlib|zliblibpng|(?:bsd)?(?:new|modified|revised|simplified|freebsd|"
     "original|neworrevised|zeroclause|[023]clause)*(?:bsd)?(?:neworrevised|new|revised|simplified|"
@@ -38,10 +37,10 @@ TITLE = (
     "mozillapubliclicense(?:version)?(?:11|20)|"
     "(?:creativecommonslegalcode)?cc010universal|"
     "(?:creativecommons)?attributionsharealike40international(?!public))")
-HEAD = (
-    "^(?:copyright|c[0-9]{4})(?:(?!maynot|mustnot|shallnot|condition|commercial|licens).){0,400}?"
-    "(?=permissionisherebygranted|permissiontousecopy|redistributionanduseinsource|"
-    "thissoftwareisprovidedasis|everyoneispermittedtocopyanddistributeverbatim)")
+# How licences begin, and what a copyright statement before them can't hold, in canonical form.
+BEGINS = ["permissionisherebygranted", "permissiontousecopy", "redistributionanduseinsource",
+          "thissoftwareisprovidedasis", "everyoneispermittedtocopyanddistributeverbatim"]
+TERMS = "maynot|mustnot|shallnot|condition|commercial|licens"
 
 
 def _plain(text: Column) -> Column:
@@ -57,13 +56,25 @@ def canonical(line: Column) -> Column:
     return F.when(line.rlike(STATEMENT), "").otherwise(_plain(line))
 
 
+def _without_head(plain: Column) -> Column:
+    """A canonical text from where the licence begins, if only a copyright statement precedes it.
+
+    This is for texts whose lines were broken anew; the statement may name any number of owners.
+    """
+    places = [F.when(F.locate(b, plain) > 0, F.locate(b, plain)) for b in BEGINS]
+    start = F.least(*places)
+    head = F.substring(plain, F.lit(1), start - 1)
+    return F.when(plain.rlike("^(?:copyright|c[0-9]{4})"), F.when(~head.rlike(TERMS), F.substring(
+        plain, start, F.length(plain)))).otherwise(plain)
+
+
 def _units(text: Column) -> Column:
     """Canonical forms: the whole text without copyright lines, the whole text without the
     copyright statement before it, and the single lines."""
     lines = F.transform(F.split(text, "[\r\n]+"), canonical)
     by_line = F.regexp_replace(F.array_join(lines, ""), TITLE, "")
-    unbroken = F.regexp_replace(F.regexp_replace(_plain(text), TITLE, ""), HEAD, "")
-    return F.concat(F.array(by_line, unbroken), lines)
+    plain = F.regexp_replace(_plain(text), TITLE, "")
+    return F.concat(F.array(by_line, F.coalesce(_without_head(plain), plain)), lines)
 
 
 def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text",

@@ -18,11 +18,9 @@ from transitlens.llm import (
     simhash,
     tag_paths,
     text_quality,
-    token_totals,
     top_k,
 )
 from transitlens.llm.tables import fold, read, tokenizer_file
-from transitlens.settings import shared_work_dir
 
 
 def encode_texts(spark: SparkSession, root: str) -> DataFrame:
@@ -75,16 +73,6 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     return top_k.nearest(read(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
-def count_tokens(spark: SparkSession, root: str) -> DataFrame:
-    """Documents and tokens per source and language, from a new store of totals to which
-    all documents are added."""
-    store = shared_work_dir(spark, "token-totals")
-    counts = token_totals.count_document_tokens(
-        read(spark, root, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
-    token_totals.commit_batch(spark, store, "documents", token_totals.changes(added=counts))
-    return token_totals.totals(spark, store)
-
-
 def find_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Licence of every document that is one, and the licences its lines name."""
     return license_lookup.find_licenses(read(spark, root, "documents"))

@@ -3,15 +3,17 @@
 A fingerprint has a bit for each of 64 votes over the hashes of a text's word
 shingles, so similar texts have similar fingerprints.  Equal fingerprints are
 merged first.  Two fingerprints with at most d differing bits agree in full on
-at least one of d + 1 bit ranges, so each distinct fingerprint goes to d + 1
-shards, one per range and value, and every shard searches its own with the
-Gray-order index.  Shards return only enough links to keep connected what
+at least k of d + k bit ranges.  So each distinct fingerprint goes to a shard for
+every choice of k ranges and their value, and every shard searches its own with the
+Gray-order index.  More fingerprints take a larger k, so shards stay small.  Shards return only enough links to keep connected what
 belongs together, and components join these.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -63,18 +65,30 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
         T.StructField("doc_id", kind), T.StructField("code", T.LongType())]))
 
 
+def shard_ranges(codes: int, most: int) -> list[list[tuple[int, int]]]:
+    """For each part of the search, the bit ranges (start, width) whose value names a code's shard."""
+    bits, agree = (codes // SHARD_CODES).bit_length(), 1
+    while agree * (64 // (most + agree)) < bits and agree < 4:
+        agree += 1
+    ranges = np.array_split(np.arange(64), most + agree)
+    parts = []
+    for chosen in combinations(ranges, agree):
+        left = [bits // agree + (i < bits % agree) for i in range(agree)]
+        parts.append([(int(r[0]), min(n, len(r))) for r, n in zip(chosen, left)])
+    return parts
+
+
 def link_codes(codes: DataFrame, most: int) -> DataFrame:
     """Edges ``a``, ``b`` that connect all codes linked at ``most`` differing bits or fewer.
 
-    A shard's value takes as many bits of its range as give it some
+    A shard's value takes as many bits of its ranges as give it some
     ``SHARD_CODES`` codes; using fewer bits than there are loses no link.
     """
-    bits = max(0, (codes.count() // SHARD_CODES).bit_length())
-    ranges = [r[:bits] for r in np.array_split(np.arange(64), most + 1)]
-    starts = [int(r[0]) for r in np.array_split(np.arange(64), most + 1)]
     shards = F.array(*[
-        F.struct(F.lit(i).alias("part"), F.shiftrightunsigned("code", starts[i]).bitwiseAND(
-            F.lit((1 << len(r)) - 1)).alias("value")) for i, r in enumerate(ranges)])
+        F.struct(F.lit(i).alias("part"), reduce(
+            lambda value, r: F.shiftleft(value, r[1]) + F.shiftrightunsigned("code", r[0]).bitwiseAND(
+                F.lit((1 << r[1]) - 1)), ranges, F.lit(0).cast("long")).alias("value"))
+        for i, ranges in enumerate(shard_ranges(codes.count(), most))])
 
     def search(table: pa.Table) -> pa.Table:
         a, b = spanning_links(table["code"].to_numpy().view(np.uint64), most)

@@ -15,8 +15,8 @@ the article itself, as a form around the whole page does.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from html import unescape
 from itertools import dropwhile
 
@@ -51,6 +51,14 @@ SURROUNDINGS = frozenset(
     "notification pager pagination popup promo promotion recommended related replies reply search "
     "share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar "
     "widget".split())
+# Words that only name a part of a page.  A name counts if it has no others besides: "social-bar"
+# does, "social-science" doesn't.
+PARTS = frozenset(
+    "area bar block body bottom box btn button buttons card cell column columns container content "
+    "desktop element field first frame global group head heading holder icon icons inline inner item "
+    "items last left link links list main mobile module outer page panel post posts primary region "
+    "right row rows secondary section site slot small sticky text title top unit user wide wrap "
+    "wrapper".split())
 # Those of them that often hold more text than the article.
 THREADS = frozenset("comment comments discussion disqus replies reply".split())
 
@@ -66,12 +74,18 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 
 
 class _Element:
-    __slots__ = ("tag", "path", "mark", "up", "link")
+    """An element; ``path`` numbers its tag path, ``block`` is the innermost block-level tag of it."""
 
-    def __init__(self, tag: str, up: _Element | None, mark: str = ""):
-        self.tag, self.up, self.mark = tag, up, mark
-        self.path = (f"{up.path}/{tag}" if up else tag) if tag not in INLINE else up.path
+    __slots__ = ("tag", "path", "mark", "up", "link", "number", "depth", "block", "article", "listed")
+
+    def __init__(self, tag: str, up: _Element | None, mark: str = "", number: int = 0, path: int = 0):
+        self.tag, self.up, self.mark, self.number, self.path = tag, up, mark, number, path
+        inline = tag in INLINE
+        self.depth = up.depth + (not inline) if up else 0
+        self.block = up.block if up and inline else tag
         self.link = tag == "a" or bool(up and up.link)
+        self.article = tag in ("article", "main") or bool(up and up.article)
+        self.listed = tag == "li" or bool(up and up.listed)
 
 
 def _mark(tag: str, more: str, inside_article: bool) -> str:
@@ -82,7 +96,8 @@ def _mark(tag: str, more: str, inside_article: bool) -> str:
         return found
     if tag != "article" and _HIDDEN.search(more):
         return "hidden"
-    names = {w.lower() for x in _NAMES.findall(more) for w in _WORD.findall(" ".join(x))}
+    tokens = [{w.lower() for w in _WORD.findall(token)} for x in _NAMES.findall(more) for token in "".join(x).split()]
+    names = {w for words in tokens if words <= SURROUNDINGS | PARTS for w in words}
     if names & THREADS:
         return "thread"
     return "surroundings" if tag != "article" and names & SURROUNDINGS else found
@@ -94,6 +109,34 @@ def _above(node: _Element | None) -> Iterator[_Element]:
         node = node.up
 
 
+def _tree(nodes: Iterable[_Element]) -> list[_Element]:
+    """The elements and all that hold them, outer ones first."""
+    found: set[_Element] = set()
+    for node in nodes:
+        while node and node not in found:
+            found.add(node)
+            node = node.up
+    return sorted(found, key=lambda n: n.number)
+
+
+def _below(tree: list[_Element], tops: set[_Element]) -> set[_Element]:
+    """The elements of a tree that are in ``tops`` or inside one of them."""
+    found: set[_Element] = set()
+    for n in tree:
+        if n in tops or n.up in found:
+            found.add(n)
+    return found
+
+
+def _held(tree: list[_Element], own: dict[_Element, int]) -> dict[_Element, int]:
+    """What each element of a tree holds in all, inner ones first."""
+    held = {n: own.get(n, 0) for n in reversed(tree)}
+    for n in held:
+        if n.up:
+            held[n.up] += held[n]
+    return held
+
+
 def _without_surroundings(found: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
     """Blocks outside the elements that markup sets apart from the article.
 
@@ -101,32 +144,31 @@ def _without_surroundings(found: list[tuple[_Element, str, int]]) -> list[tuple[
     of its text, is not set apart, unless it is hidden.  A heading that is a link does
     not count here: in a page's header it is the name of the site.
     """
-    marked = {n for node, _, _ in found for n in _above(node) if n.mark and n.tag != "article"}
+    tree = _tree(node for node, _, _ in found)
+    marked = {n for n in tree if n.mark and n.tag != "article"}
     if not marked:
         return found
-    landmarks = {n for node, _, _ in found for n in _above(node)
-                 if n.tag == "main" or n.tag == "article" and not n.mark}
-    free = {n for n in landmarks if not any(up in marked for up in _above(n))}
-    tops = {n for node, text, linked in found if linked <= LINKS * len(text)
-            for n in _above(node) if n.tag == "h1"}
+    landmarks = {n for n in tree if n.tag == "main" or n.tag == "article" and not n.mark}
+    tops = {n for n in _tree(node for node, text, linked in found if linked <= LINKS * len(text))
+            if n.tag == "h1"}
     wraps = {up for n in (tops if len(tops) == 1 else ()) for up in _above(n)}
-    if not free:
-        wraps |= {up for n in landmarks for up in _above(n)}
-        held: dict[_Element, int] = defaultdict(int)
-        total = 0
+    if landmarks <= _below(tree, marked):
+        wraps |= set(_tree(landmarks))
+        own: dict[_Element, int] = defaultdict(int)
         for node, text, linked in found:
-            own = max(len(text) - linked, 0)
-            total += own
-            for n in _above(node):
-                held[n] += own
+            own[node] += max(len(text) - linked, 0)
+        held, total = _held(tree, own), sum(own.values())
         wraps |= {n for n in marked if n.mark != "thread" and held[n] > WRAPS * total}
-    apart = {n for n in marked if n.mark == "hidden" or n not in wraps}
-    return [b for b in found if not any(n in apart for n in _above(b[0]))]
+    apart = _below(tree, {n for n in marked if n.mark == "hidden" or n not in wraps})
+    return [b for b in found if b[0] not in apart]
 
 
 def blocks(html: str) -> list[tuple[_Element, str, int]]:
     """The page's blocks in order: innermost element, text, characters in links."""
     out, here = [], _Element("", None)
+    paths: dict[tuple[int, str], int] = {}
+    opened: Counter[str] = Counter()
+    made = 0
     text: list[str] = []
     owner, linked, at = here, 0, 0
 
@@ -147,11 +189,15 @@ def blocks(html: str) -> list[tuple[_Element, str, int]]:
 
     def leave(tags, containers=()):
         nonlocal here
+        if not any(opened[t] for t in tags):
+            return
         node = here
         while node.up and node.tag not in tags and node.tag not in containers:
             node = node.up
         if node.up and node.tag in tags:
-            here = node.up
+            while here is not node.up:
+                opened[here.tag] -= 1
+                here = here.up
 
     while found := _MARKUP.search(html, at):
         if found.start() > at:
@@ -180,8 +226,10 @@ def blocks(html: str) -> list[tuple[_Element, str, int]]:
             same, containers = CLOSES[tag]
             leave(same.split(), containers)
         if not found["more"].endswith("/"):
-            within = "/article" in here.path or "/main" in here.path
-            here = _Element(tag, here, _mark(tag, found["more"], within))
+            made += 1
+            path = here.path if tag in INLINE else paths.setdefault((here.path, tag), len(paths) + 1)
+            here = _Element(tag, here, _mark(tag, found["more"], here.article), made, path)
+            opened[tag] += 1
     if at < len(html):
         add(html[at:])
     close_block()
@@ -206,34 +254,24 @@ def main_text(html: str | None) -> str:
         scores[node.path] += size * (1 + marks) * (1 - linked / chars) / n
     least = KEEP * max(scores.values())
     # The innermost element that holds most of what these paths hold, or its article.
-    held: dict[_Element, int] = defaultdict(int)
-    total = 0
+    own: dict[_Element, int] = defaultdict(int)
     for node, text, _ in found:
         if scores[node.path] >= least:
-            total += len(text)
-            while node:
-                held[node] += len(text)
-                node = node.up
-    best = max((n for n, chars in held.items() if chars >= HOLDS * total),
-               key=lambda n: (n.path.count("/"), n.tag in INLINE))
-    above = best
-    while above:
-        if above.tag in ("article", "main") and best.tag != "article":
-            best = above
-        above = above.up
+            own[node] += len(text)
+    tree, total = _tree(node for node, _, _ in found), sum(own.values())
+    best = max((n for n, chars in _held(tree, own).items() if chars >= HOLDS * total),
+               key=lambda n: (n.depth, n.tag in INLINE))
+    if best.tag != "article":
+        best = next((n for n in _above(best) if n.tag == "article"), None) or next(
+            (n for n in reversed([*_above(best)]) if n.tag == "main"), best)
     if best.tag in ("p", "b", "h1", "") and best.up:
         best = best.up
-
-    def within(node: _Element | None) -> bool:
-        while node and node is not best:
-            node = node.up
-        return node is best
-
-    titles = [node for node, _, _ in found if node.path.endswith("/h1")]
+    inside = _below(tree, {best})
+    titles = [node for node, _, _ in found if node.block == "h1"]
     title = titles[0] if len(titles) == 1 else None      # may stand outside that element
-    kept = [b for b in found if within(b[0]) or b[0] is title]
+    kept = [b for b in found if b[0] in inside or b[0] is title]
     if best.tag in ("", "html", "body"):        # the page itself: links listed first are its menu
-        kept = list(dropwhile(lambda b: "/li" in b[0].path and b[2] > LINKS * len(b[1]), kept))
+        kept = list(dropwhile(lambda b: b[0].listed and b[2] > LINKS * len(b[1]), kept))
     return "\n".join(text for _, text, _ in kept)
 
 

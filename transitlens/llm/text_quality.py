@@ -175,7 +175,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, may_learn: Column,
     ``may_learn`` is a condition on ``labels``.  Rows without a label take no
     part.  Without any labelled row the model scores every text 0.5.
     """
-    chosen = (labels.filter(may_learn & F.col(label).isin(0, 1))
+    chosen = (labels.filter(may_learn & F.col(label).isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
               .groupBy("doc_id").agg(F.max(label).alias("_label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
 
