@@ -24,8 +24,9 @@ from transitlens.llm.tables import read, stored, tokenizer_file
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality model does not reject."""
-    scored = text_quality.score_texts(docs, queries.fit_quality(spark, root), "_score")
-    return scored.filter(F.col("_score") >= queries.QUALITY_CUT).drop("_score")
+    score = "_".join(["score", *docs.columns])      # no column of the documents has this name
+    scored = text_quality.score_texts(docs, queries.fit_quality(spark, root), score)
+    return scored.filter(F.col(score) >= queries.QUALITY_CUT).drop(score)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
