@@ -401,6 +401,7 @@ def agency_route_service(spark: SparkSession, root: str, out_root: str | None =
     (landed,) = _inputs(spark, root, "gtfs_archives")
     out = out_root or shared_work_dir(spark, "network")
     jobs.load_timetable_archive(spark, landed, out)
+    remove_replaced(spark, out)
     return timetables.agency_route_service(spark, out, latest_version(spark, out, "routes"))
 
 
