@@ -33,15 +33,16 @@ def landed(spark, *files):
 
 def test_changes_between_timetables(spark):
     old = archive(["a,7:05:00,7:05:00,x,1", "b,8:00:00,8:00:00,x,1", "c,9:00:00,,x,1",
-                   "gone,9:00:00,9:00:00,x,1"])
+                   "odd,,9:00:00,x,1", "same,noon,,x,1", "gone,9:00:00,9:00:00,x,1"])
     new = archive(["a,07:05:00, 7:05:00,x,1", "a,07:05:00,07:05:00,x,1",
-                   "b,8:00:00,8:00:00,y,1", "c,9:00:00,9:01:00,x,1", "d,9:00:00,9:00:00,x,1"])
+                   "b,8:00:00,8:00:00,y,1", "c,9:00:00,9:01:00,x,1", "d,9:00:00,9:00:00,x,1",
+                   "odd,noon,9:00:00,x,1", "same, noon,,x,1"])
     files = landed(spark, ("f/1/older.zip", 1, archive(["a,1:00:00,1:00:00,z,1"])),
                    ("f/1/old.zip", 2, old), ("f/1/new.zip", 3, new), ("f/1/bad.zip", 4, b"no"),
                    ("f/2/first.zip", 1, archive(["a,7:05:00,7:05:00,x,1"])))
     got = sorted(tuple(r) for r in timetables.timetable_changes(files).collect())
     assert got == [("f/1", "b", "rerouted"), ("f/1", "c", "retimed"), ("f/1", "d", "added"),
-                   ("f/1", "gone", "removed"), ("f/2", "a", "added")]
+                   ("f/1", "gone", "removed"), ("f/1", "odd", "retimed"), ("f/2", "a", "added")]
 
 
 def test_agencies_sharing_ids_stay_apart(spark, tmp_path):

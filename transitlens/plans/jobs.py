@@ -22,7 +22,9 @@ from transitlens.sources import frames as feed
 from transitlens.sources.publish import (
     latest_version, publish, read_version, remove_replaced, stored_versions,
 )
-from transitlens.sources.store import PING_COLUMNS, append_pings, expire_pings, read_store
+from transitlens.sources.store import (
+    PING_COLUMNS, append_pings, expire_pings, read_added, read_store,
+)
 from transitlens.streaming.ingest import stream_vehicle_frames
 
 log = logging.getLogger(__name__)
@@ -45,12 +47,14 @@ def ingest_vehicle_frames(spark: SparkSession, frames: DataFrame, store: str,
     decoded = feed.decode_frames(frames).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         kept = staging.drop_invalid_coordinates(feed.positions_of(decoded))
-        append_pings(kept, store, batch)
+        added = append_pings(kept, store, batch)
         feed.warn_undecodable(feed.errors_of(decoded, frames))
     finally:
         decoded.unpersist()
     expire_pings(spark, store, as_of, retention)
-    return kept.select(*PING_COLUMNS)
+    # Decoded again only if some of them have expired at once.
+    held = read_added(spark, store, added)
+    return kept.select(*PING_COLUMNS) if held is None else held
 
 
 def fill_ping_store(spark: SparkSession, backlog: DataFrame, arriving: DataFrame, store: str,

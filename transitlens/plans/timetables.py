@@ -35,7 +35,12 @@ def timetable_changes(landed: DataFrame) -> DataFrame:
     def collected(side: Column, *columns: Column | str) -> Column:
         return F.array_sort(F.collect_set(F.when(side, F.struct("stop_sequence", *columns))))
 
-    times = [seconds_of_day(c).alias(c) for c in ("arrival_time", "departure_time")]
+    def comparable(time: str) -> Column:
+        """Seconds of the day, or the text of a malformed time; null for a blank one."""
+        return F.coalesce(seconds_of_day(time).cast("string"), F.concat(
+            F.lit("?"), F.nullif(F.trim(time), F.lit(""))))
+
+    times = [comparable(c).alias(c) for c in ("arrival_time", "departure_time")]
     trips = lines.join(sides, "path").groupBy("folder", "trip_id").agg(
         F.bool_or(new).alias("in_new"), F.bool_or(~new).alias("in_old"),
         *[collected(side, *columns).alias(f"{what}_{name}")

@@ -45,11 +45,12 @@ def _add(rows: DataFrame, store: str, attempt: str) -> list[str]:
     return [f for f in stored_folders(rows.sparkSession, store) if f.endswith(f".{attempt}")]
 
 
-def append_pings(pings: DataFrame, store: str, batch: str | None = None) -> None:
+def append_pings(pings: DataFrame, store: str, batch: str | None = None) -> list[str]:
     """Add pings to the store, creating it if needed.
 
     Writing rows again under the same ``batch`` name (letters, digits and
-    dashes) replaces them; without a name every call adds its rows.
+    dashes) replaces them; without a name every call adds its rows.  Returns the
+    folders that hold the rows.
     """
     spark, attempt = pings.sparkSession, uuid.uuid4().hex[:12]
     name = batch or uuid.uuid4().hex
@@ -57,6 +58,7 @@ def append_pings(pings: DataFrame, store: str, batch: str | None = None) -> None
         *PING_COLUMNS, F.date_format("timestamp", PING_HOUR_FORMAT).alias(PING_HOUR),
         F.lit(f"{name}.{attempt}").alias(BATCH)), store, attempt)
     commit(spark, store, [f for f in live_folders(spark, store) if _batch(f) != name] + added)
+    return added
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
@@ -64,6 +66,12 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
     return read_folders(spark, store, live_folders(spark, store), STORED).drop(BATCH)
 
 
+def read_added(spark: SparkSession, store: str, added: list[str]) -> DataFrame | None:
+    """The rows of folders that :func:`append_pings` returned, or None if some have expired since."""
+    whole = set(added) <= set(live_folders(spark, store))
+    return read_folders(spark, store, added, STORED).select(*PING_COLUMNS) if whole else None
+
+
 def _clear_dead(spark: SparkSession, store: str, live: list[str]) -> None:
     """Take what the log doesn't name out of storage, whole hours at once."""
     hours = {_hour(f) for f in live}
