@@ -14,12 +14,12 @@ from transitlens.streaming.partials import add_partial, read_partials
 
 
 def test_many_publishes_leave_one_version_and_its_reader(spark, tmp_path, monkeypatch):
-    root = str(tmp_path / "marts")
+    root = str(tmp_path / "zone=west" / "marts")
     for n in range(12):
         publishing.publish(spark, root, {"a": spark.range(n), "b": spark.range(1)})
         publishing.remove_replaced(spark, root, keep=1)
         assert len(stored_folders(spark, f"{root}/a")) == min(n + 1, 2)
-    assert len(list((tmp_path / "marts" / LOG).glob("slot=*"))) == 8
+    assert len(list((tmp_path / "zone=west" / "marts" / LOG).glob("slot=*"))) == 8
     reader = publishing.read_published(spark, root, "a")
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         patch.setattr(publishing, "commit", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))

@@ -62,8 +62,9 @@ def read_folders(spark: SparkSession, root: str, folders: list[str], schema: Str
 def stored_folders(spark: SparkSession, root: str) -> set[str]:
     """All partition folders that storage holds below ``root``, live or not."""
     files = read_if_present(spark, root, "no_column int")
+    above = sum("=" in part for part in root.split("/"))        # the root may lie in such a folder itself
     return set() if files is None else {
-        "/".join(part for part in f.split("/")[:-1] if "=" in part) for f in files.inputFiles()}
+        "/".join([part for part in f.split("/")[:-1] if "=" in part][above:]) for f in files.inputFiles()}
 
 
 def clear_folders(spark: SparkSession, root: str, keys: list[str], folders: list[str]) -> None:
