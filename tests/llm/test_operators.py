@@ -354,18 +354,16 @@ def test_latent_space_rests_on_all_passages(spark):
     rng = random.Random(14)
     source = [made_up_words(rng, 40) for _ in range(9)]
     items = latent_search.prepare([*enumerate(source)])
-    items.weights = np.linspace(1, 2, items.size)
+    items.weights = np.linspace(1, 2, items.size).astype(np.float32)
     texts = [" ".join(rng.choices(f"{made_up_words(rng, 20)} {rng.choice(source)}".split(), k=50)) for _ in range(1500)]
     q = np.random.default_rng(3).normal(size=(items.size, 7)).astype(np.float32)
-    whole, rows = np.zeros_like(q), []
-    for keys, passage, n in latent_search._numbered(map(latent_search.word_keys, texts), 20):
-        whole += latent_search._multiply(keys, passage, items, q)
-        rows.append(n)
-    assert sum(rows) == 1500 * 3
+    words = [items.places(latent_search.word_keys(text)) for text in texts]
+    whole, n = latent_search._multiply(iter(words), 20, items.weights, q)
+    assert n == 1500 * 3
     dense = []
-    for keys in map(latent_search.word_keys, texts):
+    for places in words:
         for at in range(0, 50, 20):
-            counts = np.bincount(items.places(keys[at:at + 20]), minlength=items.size) * items.weights
+            counts = np.bincount(places[at:at + 20], minlength=items.size) * items.weights
             dense.append(np.r_[0, counts[1:]] / np.linalg.norm(counts))
     assert abs(whole).max() > 1
     assert np.allclose(whole, np.array(dense).T @ (np.array(dense) @ q), atol=1e-3)
@@ -388,16 +386,25 @@ def test_reworded_items_are_found_as_by_exact_search(spark):
     assert len(exact) >= 140 and len(got & exact) >= 0.9 * len(exact)
 
 
+def test_only_the_words_of_items_have_a_place():
+    items = latent_search.prepare([(1, "one two three four five six"), (2, "seven eight")])
+    texts = ["five SIX, eleven seven", "", "twelve"]
+    places = [items.places(latent_search.word_keys(text)).tolist() for text in texts]
+    assert [[p > 0 for p in text] for text in places] == [[True, True, False, True], [], [False]]
+    assert len({*places[0]}) == 4 and max(places[0]) < items.size == 9
+    assert latent_search.prepare([]).places(latent_search.word_keys("one two")).tolist() == [0, 0]
+
+
 def test_long_items_across_the_parts_of_a_long_text(spark, monkeypatch):
     monkeypatch.setattr(latent_search, "STEP_CHARS", 9000)
-    monkeypatch.setattr(latent_search, "PASSAGES_AT_ONCE", 1)
+    monkeypatch.setattr(latent_search, "PAIRS_AT_ONCE", 1)
     rng = random.Random(32)
     item = made_up_words(rng, 3000)
     texts = [made_up_words(rng, n) + " " + item + " " + made_up_words(rng, 4000) for n in (10, 1500, 2900)]
     items = latent_search.prepare([(0, item)])
-    items.weights = np.ones(items.size)
+    items.weights = np.ones(items.size, np.float32)
     search = latent_search._search(items, np.linalg.qr(np.random.default_rng(1).normal(size=(items.size, 64)))[0]
                                    .astype(np.float32), 1500)
     for text in texts:
         assert np.array_equal(latent_search.text_keys(text), latent_search.word_keys(text))
-        assert max(share for _, share, _ in search(latent_search.text_keys(text))) > 0.95
+        assert max(share for _, share, _ in search(items.places(latent_search.text_keys(text)))) > 0.95

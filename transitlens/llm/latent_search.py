@@ -2,13 +2,15 @@
 
 Items and passages of the documents are compared in a latent space:
 
-1. document frequencies of the items' words are counted over all documents;
-2. a randomised singular value decomposition of TF-IDF passages gives the
+1. each document is stored as the places of its words in the items' vocabulary,
+   so that texts are taken apart once, however often the next steps read them;
+2. document frequencies of the items' words are counted over all documents;
+3. a randomised singular value decomposition of TF-IDF passages gives the
    space.  The passages are the items and those of all documents; tasks multiply
    their own passages, and only sums come to the driver;
-3. every passage of every document is projected, and its cosine with each item
+4. every passage of every document is projected, and its cosine with each item
    tells whether it can hold most of that item;
-4. such a pair counts if the item's words appear in order in a stretch of text
+5. such a pair counts if the item's words appear in order in a stretch of text
    of about its length (longest common subsequence), and either nearly all of
    them do or those of its answer, the closing words, do so too.
 
@@ -28,10 +30,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlens.llm.tables import text_slices
+from transitlens.llm.tables import stored, text_slices
 
-ITEMS_AT_ONCE = 2000        # items that are sent to the tasks together
-WORDS_AT_ONCE = 20_000      # words of passages that are multiplied together, about
+ITEMS_AT_ONCE = 20_000      # items that are sent to the tasks together
+WORDS_AT_ONCE = 10_000      # words of passages that are multiplied together, about
 RANK, POWER_STEPS = 96, 2
 SHARE = 0.5                 # of an item's weight that a candidate passage must hold
 IN_ORDER = 0.7              # of an item's words that must appear in order
@@ -41,9 +43,8 @@ ANSWER_WORDS = 5            # an answer has at least so many, so that one word c
 STRETCH = 1.3               # length of the text searched, in item lengths
 MIN_WORDS = 5               # shorter items must appear whole, word for word
 STEP_CHARS = 1_500_000
-PASSAGES_AT_ONCE = 5000     # of one text that are held against the items together
+PAIRS_AT_ONCE = 2_000_000  # passages of one text times items that are compared together
 
-_TABLE_BITS = 20
 _WORD_BYTE = np.zeros(256, bool)
 _WORD_BYTE[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 # Punctuation, symbols and spaces beyond ASCII.
@@ -96,41 +97,45 @@ def common_in_order(words: list[int], item: list[int]) -> int:
 
 @dataclass
 class Items:
-    """Benchmark items, their words as places in a small vocabulary, and word weights."""
+    """Benchmark items, with words as places in their sorted vocabulary; 0: a word of no item."""
 
     ids: list
     words: list[np.ndarray]
     answers: list[np.ndarray]
-    vocabulary: np.ndarray          # table from the top bits of a word's hash to its place
-    size: int
+    vocabulary: np.ndarray          # hashes of all words
     short: dict[int, list[tuple[list[int], int]]]     # by first word: all words, place in ids
-    weights: np.ndarray | None = None     # inverse document frequency; place 0: other words
+    weights: np.ndarray | None = None     # inverse document frequency
+
+    @property
+    def size(self) -> int:
+        return len(self.vocabulary) + 1
 
     def places(self, keys: np.ndarray) -> np.ndarray:
-        return self.vocabulary[keys >> np.uint64(64 - _TABLE_BITS)]
+        if not len(self.vocabulary):
+            return np.zeros(len(keys), np.int32)
+        at = np.searchsorted(self.vocabulary[:-1], keys)
+        return np.where(self.vocabulary[at] == keys, at + 1, 0).astype(np.int32)
 
 
 def prepare(rows: list[tuple]) -> Items:
     """Items from (id, text) pairs, those with fewer than ``MIN_WORDS`` words last."""
-    ids, words, answers, few = [], [], [], []
-    for item, text in rows:
-        keys = word_keys(text or "")
-        if len(keys) >= MIN_WORDS:
-            ids.append(item)
-            words.append(keys)
-            sentences = [s for s in map(word_keys, re.split(r"[.!?。！？\n]+", text)) if len(s)]
-            answers.append(keys[-max(len(sentences[-1]), ANSWER_WORDS):])
-        elif len(keys):
-            few.append((item, keys.tolist()))
-    short: dict[int, list[tuple[list[int], int]]] = {}
-    for item, keys in few:
-        short.setdefault(keys[0], []).append((keys, len(ids)))
-        ids.append(item)
-    table = np.zeros(1 << _TABLE_BITS, np.int32)
-    slots = np.unique(np.concatenate([*words, np.zeros(0, np.uint64)])
-                      >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
-    table[slots] = np.arange(1, len(slots) + 1)
-    return Items(ids, words, answers, table, len(slots) + 1, short)
+    hashed = [(item, text, word_keys(text or "")) for item, text in rows]
+    vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *(keys for *_, keys in hashed)]))
+    items = Items([], [], [], vocabulary, {})
+    few = []
+    for item, text, keys in hashed:
+        words = items.places(keys)
+        if len(words) >= MIN_WORDS:
+            items.ids.append(item)
+            items.words.append(words)
+            sentences = [n for n in (len(word_keys(s)) for s in re.split(r"[.!?。！？\n]+", text)) if n]
+            items.answers.append(words[-max(sentences[-1], ANSWER_WORDS):])
+        elif len(words):
+            few.append((item, words.tolist()))
+    for item, words in few:
+        items.short.setdefault(words[0], []).append((words, len(items.ids)))
+        items.ids.append(item)
+    return items
 
 
 def text_keys(text: str | None) -> np.ndarray:
@@ -144,49 +149,61 @@ def text_keys(text: str | None) -> np.ndarray:
     return np.concatenate([*keys, word_keys(text[at:])])
 
 
-def _weigh(docs: DataFrame, items: Items) -> np.ndarray:
-    """Inverse document frequencies of the items' words over all documents."""
+def _place_words(docs: DataFrame, items: Items) -> DataFrame:
+    """``doc_id`` and ``words``, the places of all words of the text as 32-bit numbers, stored."""
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in text_slices(batches, STEP_CHARS):
+            words = [shared.value.places(text_keys(text)).tobytes() for text in texts]
+            yield pa.RecordBatch.from_arrays([ids, pa.array(words, pa.binary())], ["doc_id", "words"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return stored(docs.select("doc_id", "text").mapInArrow(place, f"doc_id {kind}, words binary"),
+                  "item-words")
+
+
+def _word_lists(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The lists that :func:`_place_words` stored."""
+    for words in batch["words"]:
+        yield np.frombuffer(words.as_buffer(), np.int32)
+
+
+def _weigh(placed: DataFrame, size: int) -> np.ndarray:
+    """Inverse document frequencies of the items' words over all documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
-        total = np.zeros(own.size, np.int64)
-        for _, texts in text_slices(batches, STEP_CHARS):
-            for text in texts:
-                seen = np.zeros(own.size, bool)
-                seen[own.places(text_keys(text))] = True
-                total += seen
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(own.size)), pa.array(total)],
-                                         ["place", "n"])
-
-    rows = (docs.select(F.lit(0).alias("k"), "text").mapInArrow(count, "place long, n long")
+        total = np.zeros(size, np.int64)
+        for batch in batches:
+            for words in _word_lists(batch):
+                total[np.unique(words)] += 1
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), pa.array(total)], ["place", "n"])
+
+    rows = (placed.select("words").mapInArrow(count, "place long, n long")
             .groupBy("place").agg(F.sum("n").alias("n")).toPandas())
-    df = np.zeros(items.size)
+    df = np.zeros(size)
     df[rows["place"]] = rows["n"]
     weights = np.log((df.max(initial=0) + 2) / (df + 1)) + 0.1
     weights[0] = weights.max()          # words of no item are mostly rare
-    return weights
+    return weights.astype(np.float32)
 
 
-def _multiply(keys: np.ndarray, passage: np.ndarray, items: Items, q: np.ndarray) -> np.ndarray:
-    """``A.T @ (A @ q)`` for the TF-IDF rows A of passages, each of length one.
+def _multiply(texts: Iterator[np.ndarray], width: int, weights: np.ndarray, q: np.ndarray
+              ) -> tuple[np.ndarray, int]:
+    """``A.T @ (A @ q)`` for the TF-IDF rows A of all passages, each of length one, and their count.
 
-    ``passage`` numbers the passage of every word.  Words of no item count for a
-    passage's length only.  A is sparse and never written out.
+    Words of no item count for a passage's length only.  A is written out for a
+    few passages at a time, with columns for the words that they hold.
     """
-    cells, counts = np.unique(passage * items.size + items.places(keys), return_counts=True)
-    row, place = np.divmod(cells, items.size)
-    value = counts * items.weights[place]
-    value /= np.sqrt(np.bincount(row, value ** 2))[row]
-    row, place, value = (x[place > 0] for x in (row, place, value.astype(np.float32)))
-    out = np.zeros_like(q)
-    if len(row):
-        _, first, row = np.unique(row, return_index=True, return_inverse=True)
-        along = np.add.reduceat(value[:, None] * q[place], first)
-        order = np.argsort(place, kind="stable")
-        used, first = np.unique(place[order], return_index=True)
-        out[used] = np.add.reduceat(value[order, None] * along[row[order]], first)
-    return out
+    out, n = np.zeros_like(q), 0
+    for words, passage, count in _numbered(texts, width):
+        used, column = np.unique(words, return_inverse=True)
+        a = np.zeros((count, len(used)), np.float32)
+        np.add.at(a, (passage, column), weights[words])
+        squares = np.einsum("ij,ij->i", a, a)           # of the rows' lengths
+        a[:, used == 0] = 0
+        out[used] += a.T @ (a @ q[used] / squares[:, None])
+        n += count
+    return out, n
 
 
 def _numbered(texts: Iterator[np.ndarray], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
@@ -194,9 +211,9 @@ def _numbered(texts: Iterator[np.ndarray], width: int) -> Iterator[tuple[np.ndar
     ``WORDS_AT_ONCE`` words at a time."""
     step = max(1, WORDS_AT_ONCE // width) * width
     words, numbers, held, n = [], [], 0, 0
-    for keys in texts:
-        for at in range(0, len(keys), step):
-            part = keys[at:at + step]
+    for text in texts:
+        for at in range(0, len(text), step):
+            part = text[at:at + step]
             words.append(part)
             numbers.append(n + np.arange(len(part)) // width)
             n += -(-len(part) // width)
@@ -208,23 +225,17 @@ def _numbered(texts: Iterator[np.ndarray], width: int) -> Iterator[tuple[np.ndar
         yield np.concatenate(words), np.concatenate(numbers), n
 
 
-def latent_space(docs: DataFrame, items: Items, width: int) -> np.ndarray:
+def latent_space(placed: DataFrame, items: Items, width: int) -> np.ndarray:
     """Orthonormal directions (vocabulary by rank) of a randomised SVD of all passages."""
-    context = docs.sparkSession.sparkContext
-    rank = min(RANK, items.size)
-    own = np.concatenate(items.words), np.repeat(np.arange(len(items.words)), [*map(len, items.words)])
-    basis = np.random.default_rng(3).normal(size=(items.size, rank)).astype(np.float32)
+    context = placed.sparkSession.sparkContext
+    basis = np.random.default_rng(3).normal(size=(items.size, min(RANK, items.size - 1)))
     for _ in range(POWER_STEPS):
-        q = np.linalg.qr(basis)[0]
-        shared = context.broadcast((items, q, width))
+        q = np.linalg.qr(basis)[0].astype(np.float32)
+        shared = context.broadcast((items.weights, q))
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held, q, width = shared.value
-            total, n = np.zeros_like(q), 0
-            texts = (text_keys(text) for _, some in text_slices(batches, STEP_CHARS) for text in some)
-            for keys, passage, count in _numbered(texts, width):
-                total += _multiply(keys, passage, held, q)
-                n += count
+            total, n = _multiply((words for batch in batches for words in _word_lists(batch)),
+                                 width, *shared.value)
             if n:
                 yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([total.tobytes()])],
                                                  ["n", "total"])
@@ -239,73 +250,65 @@ def latent_space(docs: DataFrame, items: Items, width: int) -> np.ndarray:
                 [pa.array([n]), pa.array([total.astype(np.float32).tobytes()])], ["n", "total"])
 
         kind = "n long, total binary"
-        sums = (docs.select(F.lit(0).alias("k"), "text").mapInArrow(multiply, kind)
+        sums = (placed.select("words").mapInArrow(multiply, kind)
                 .repartition(8).mapInArrow(add, kind).collect())
         weight = max(1.0, sum(r["n"] for r in sums) / len(items.words))
-        basis = np.float32(weight) * _multiply(*own, items, q)
+        basis = np.float32(weight) * _multiply(iter(items.words), width, items.weights, q)[0]
         for r in sums:
             basis += np.frombuffer(r["total"], np.float32).reshape(q.shape)
     return np.linalg.qr(basis)[0].astype(np.float32)
 
 
-def _search_short(items: Items, keys: np.ndarray) -> Iterator[tuple[int, float, int]]:
+def _search_short(items: Items, words: np.ndarray) -> Iterator[tuple[int, float, int]]:
     """The items of few words that a text holds, as ``_search`` gives them."""
     if items.short:
-        first = np.fromiter(items.short, np.uint64, len(items.short))
-        for at in np.flatnonzero(np.isin(keys, first)).tolist():
-            for words, k in items.short[int(keys[at])]:
-                if keys[at:at + len(words)].tolist() == words:
+        for at in np.flatnonzero(np.isin(words, list(items.short))).tolist():
+            for short, k in items.short[int(words[at])]:
+                if words[at:at + len(short)].tolist() == short:
                     yield k, 1.0, at
 
 
 def _search(items: Items, space: np.ndarray, block: int):
     """A function that finds the items in a text: (item, share in order, first word)."""
-    vectors = space * items.weights[:, None].astype(np.float32)
-    vectors[0] = 0
-    targets = np.array([vectors[items.places(w)].sum(0) for w in items.words],
+    vectors = space * items.weights[:, None]
+    targets = np.array([vectors[w].sum(0) for w in items.words],
                        np.float32).reshape(-1, space.shape[1])
     norms = np.linalg.norm(targets, axis=1)
     targets /= np.maximum(norms, 1e-9)[:, None]
-    squares = (items.weights ** 2).astype(np.float32)
-    plain = [w.tolist() for w in items.words]
-    answers = [w.tolist() for w in items.answers]
+    at_once = max(1, PAIRS_AT_ONCE // max(1, len(items.words)))
 
-    def search(keys: np.ndarray) -> Iterator[tuple[int, float, int]]:
-        yield from _search_short(items, keys)
+    def search(words: np.ndarray) -> Iterator[tuple[int, float, int]]:
+        yield from _search_short(items, words)
         # A passage has three blocks, so parts of a long text share two and none is cut.
-        for at in range(0, max(len(keys) - 2 * block, 1), PASSAGES_AT_ONCE * block):
-            for k, share, place in search_part(keys[at:at + (PASSAGES_AT_ONCE + 2) * block]):
+        for at in range(0, max(len(words) - 2 * block, 1), at_once * block):
+            for k, share, place in search_part(words[at:at + (at_once + 2) * block]):
                 yield k, share, at + place
 
-    def search_part(keys: np.ndarray) -> Iterator[tuple[int, float, int]]:
-        if len(keys) < MIN_WORDS or not items.words:
+    def search_part(words: np.ndarray) -> Iterator[tuple[int, float, int]]:
+        if len(words) < MIN_WORDS or not items.words:
             return
-        places = items.places(keys)
-        starts = np.arange(0, len(keys), block)
-        used = np.flatnonzero(places)
+        used = np.flatnonzero(words)
         if not len(used):
             return
-        sums = np.zeros((len(starts) + 2, space.shape[1]), np.float32)
+        sums = np.zeros((-(-len(words) // block) + 2, space.shape[1]), np.float32)
         filled, first = np.unique(used // block, return_index=True)
-        sums[filled] = np.add.reduceat(vectors[places[used]], first)
+        sums[filled] = np.add.reduceat(vectors[words[used]], first)
         sums = sums[:-2] + sums[1:-1] + sums[2:]               # passages of three blocks
-        weight = np.zeros(len(starts) + 2, np.float32)
-        weight[:-2] = np.add.reduceat(squares[places], starts)
-        size = np.sqrt(weight[:-2] + weight[1:-1] + weight[2:])
-        cosine = sums @ targets.T / size[:, None]
-        # A passage that holds the whole item has at least the cosine norm / size.
-        passages, found = np.nonzero(cosine >= SHARE * norms / size[:, None])
+        # A passage that holds a whole item has at least the cosine norm / length with it.  The
+        # passage's length divides both sides, so it is left out.
+        passages, found = np.nonzero(sums @ targets.T >= SHARE * norms)
         for p, k in zip(passages.tolist(), found.tolist()):
-            text = keys[p * block:(p + 3) * block].tolist()
-            item = plain[k]
-            if common_in_order(text, item) < IN_ORDER * len(item):
+            text = words[p * block:(p + 3) * block].tolist()
+            item = items.words[k].tolist()
+            least = IN_ORDER * len(item)
+            if sum(map(set(text).__contains__, item)) < least or common_in_order(text, item) < least:
                 continue
             long, step = int(STRETCH * len(item)) + 1, max(1, len(item) // 8)
             share, at = max((common_in_order(text[i:i + long], item) / len(item), -i)
                             for i in range(0, max(1, len(text) - len(item) + 1), step))
             stretch = text[-at:-at + long + step]
             if share >= WHOLE or share >= IN_ORDER and (
-                    common_in_order(stretch, answers[k]) >= ANSWER * len(answers[k])):
+                    common_in_order(stretch, items.answers[k].tolist()) >= ANSWER * len(items.answers[k])):
                 yield k, share, p * block - at
 
     return search
@@ -332,27 +335,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, item: str = "item_id") ->
         if not items.ids:
             continue
         block = max(8, -(-max(map(len, items.words), default=0) // 2))
+        placed = _place_words(docs, items)
         if items.words:
-            items.weights = _weigh(docs, items)
-            space = latent_space(docs, items, 3 * block)
+            items.weights = _weigh(placed, items.size)
+            space = latent_space(placed, items, 3 * block)
         else:
-            items.weights, space = np.ones(1), np.ones((1, 1), np.float32)
+            items.weights = space = np.ones((items.size, 1), np.float32)
         shared = spark.sparkContext.broadcast((items, space, block))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             find = _search(*shared.value)
-            for keys, own in text_slices(batches, STEP_CHARS):
+            for batch in batches:
                 best: dict[tuple[int, int], float] = {}
-                for i, text in enumerate(own):
-                    for k, share, _ in find(text_keys(text)):
+                for i, words in enumerate(_word_lists(batch)):
+                    for k, share, _ in find(words):
                         best[i, k] = max(share, best.get((i, k), 0.0))
                 yield pa.RecordBatch.from_arrays(
-                    [keys.take(pa.array([i for i, _ in best], pa.int64())),
+                    [batch["doc_id"].take(pa.array([i for i, _ in best], pa.int64())),
                      pa.array([k for _, k in best], pa.int64()),
                      pa.array(list(best.values()), pa.float64())], ["doc_id", "item", "share"])
 
         names = spark.createDataFrame(list(enumerate(items.ids)), f"item long, {item} {kind}")
-        found = docs.select("doc_id", "text").mapInArrow(search, schema)
+        found = placed.mapInArrow(search, schema)
         out = out.unionByName(found.join(F.broadcast(names), "item")     # ITEMS_AT_ONCE rows
                               .groupBy("doc_id", item).agg(F.max("share").alias("share")))
     return out
