@@ -7,7 +7,7 @@ import math
 import pytest
 from builders import GOLDEN_AS_OF, frames, golden
 
-from transitlens.operators import detours, line_grid
+from transitlens.operators import access, congestion, detours, line_grid, line_stretches, service
 from transitlens.plans import queries
 from transitlens.plans.views import register_views
 
@@ -53,3 +53,16 @@ def test_distances_join_few_segments_of_a_long_line(spark):
     assert got == pytest.approx([5, 1000, 20_000])
     grid = line_grid.in_grid(line_grid.planar_segments(t["shape_points"]), 250.0)
     assert grid.groupBy("cell").count().agg({"count": "max"}).first()[0] < 130
+
+
+def _grid_joins(plan):
+    """The kinds of join that have a grid cell among their keys."""
+    parts = [part.splitlines() for part in plan.split("\n\n")]
+    return {p[0].split()[1] for p in parts if "Join" in p[0] and any("keys" in x and "cell#" in x for x in p)}
+
+
+def test_stretches_do_not_send_the_grid_whole_to_every_task(spark):
+    t = golden(spark)
+    flagged = congestion.congestion_analysis(t["pings"], t["trips"], t["routes"], GOLDEN_AS_OF)
+    rows = line_stretches.bottleneck_line_stretches(flagged, t["shape_points"])
+    assert _grid_joins(_physical(rows)) == {"SortMergeJoin"}

@@ -58,7 +58,7 @@ def bottleneck_line_stretches(congestion: DataFrame, shape_points: DataFrame, st
     # Micrometres don't decide which of two equally near points is nearest.
     away = F.round(F.hypot(x + part * F.col("dx"), y + part * F.col("dy")), 6)
     nearest = (pings.join(in_grid(segments, limit_m), ["shape_id", "cell"], "left")
-               .groupBy(*place, "n").agg(F.min(F.struct(
+               .groupBy(*place, "n", "cell").agg(F.min(F.struct(
                    away.alias("metres"), (F.col("at") + part * F.col("length")).alias("at"))).alias("point")))
     last = F.greatest(F.lit(0), F.ceil(F.col("total") / stretch_m) - 1)
     stretch = F.when(F.col("point.metres") <= limit_m, F.least(F.floor(F.col("point.at") / stretch_m), last))
