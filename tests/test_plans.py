@@ -66,3 +66,10 @@ def test_stretches_do_not_send_the_grid_whole_to_every_task(spark):
     flagged = congestion.congestion_analysis(t["pings"], t["trips"], t["routes"], GOLDEN_AS_OF)
     rows = line_stretches.bottleneck_line_stretches(flagged, t["shape_points"])
     assert _grid_joins(_physical(rows)) == {"SortMergeJoin"}
+
+
+@pytest.mark.parametrize("size", detours.GRIDS_M)
+def test_detours_do_not_send_a_grid_whole_to_every_task(spark, size):
+    grid = line_grid.in_grid(line_grid.planar_segments(golden(spark)["shape_points"]), size)
+    seen = grid.select("shape_id", "cell").limit(1)
+    assert _grid_joins(_physical(seen.join(grid, ["shape_id", "cell"], "left"))) == {"SortMergeJoin"}

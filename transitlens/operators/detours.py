@@ -46,7 +46,7 @@ def distances_to_lines(positions: DataFrame, shape_points: DataFrame) -> DataFra
     for size in GRIDS_M:
         cell = cell_of(F.col("vehicle_lon") * F.col("scale"), F.col("vehicle_lat") * METRES_PER_DEGREE, size)
         near = (left.withColumn("cell", cell).join(in_grid(segments, size), ["shape_id", "cell"], "left")
-                .groupBy(*key).agg(F.min(distance_to_segment()).alias("metres")).checkpoint())
+                .groupBy(*key, "cell").agg(F.min(distance_to_segment()).alias("metres")).drop("cell").checkpoint())
         # The line's plane and the vehicle's differ in the width of a degree.
         sure = F.coalesce(F.col("metres") <= size * F.least(F.lit(1.0), F.cos(F.radians(
             "vehicle_lat")) * METRES_PER_DEGREE / F.col("scale")), F.lit(False))
