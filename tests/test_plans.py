@@ -73,3 +73,10 @@ def test_detours_do_not_send_a_grid_whole_to_every_task(spark, size):
     grid = line_grid.in_grid(line_grid.planar_segments(golden(spark)["shape_points"]), size)
     seen = grid.select("shape_id", "cell").limit(1)
     assert _grid_joins(_physical(seen.join(grid, ["shape_id", "cell"], "left"))) == {"SortMergeJoin"}
+
+
+def test_transfers_find_the_first_trip_without_collecting_all(spark):
+    t = golden(spark)
+    rows = access.missed_connections(t["pings"], t["stop_times"], t["trips"], t["stops"], GOLDEN_AS_OF)
+    # Only the counts of each transfer are grouped, not the trips that each rider could take.
+    assert "SortAggregate" not in _physical(rows)
