@@ -61,17 +61,25 @@ def _grid_joins(plan):
     return {p[0].split()[1] for p in parts if "Join" in p[0] and any("keys" in x and "cell#" in x for x in p)}
 
 
-def test_stretches_do_not_send_the_grid_whole_to_every_task(spark):
+def _stored(spark, df, folder):
+    """The table as read from a file, whose size Spark knows."""
+    df.write.parquet(str(folder))
+    return spark.read.parquet(str(folder))
+
+
+def test_stretches_do_not_send_the_grid_whole_to_every_task(spark, tmp_path):
     t = golden(spark)
+    points = _stored(spark, t["shape_points"], tmp_path / "points")
     flagged = congestion.congestion_analysis(t["pings"], t["trips"], t["routes"], GOLDEN_AS_OF)
-    rows = line_stretches.bottleneck_line_stretches(flagged, t["shape_points"])
+    rows = line_stretches.bottleneck_line_stretches(flagged, points)
     assert _grid_joins(_physical(rows)) == {"SortMergeJoin"}
 
 
 @pytest.mark.parametrize("size", detours.GRIDS_M)
-def test_detours_do_not_send_a_grid_whole_to_every_task(spark, size):
-    grid = line_grid.in_grid(line_grid.planar_segments(golden(spark)["shape_points"]), size)
-    seen = grid.select("shape_id", "cell").limit(1)
+def test_detours_do_not_send_a_grid_whole_to_every_task(spark, tmp_path, size):
+    points = _stored(spark, golden(spark)["shape_points"], tmp_path / "points")
+    grid = line_grid.in_grid(line_grid.planar_segments(points), size)
+    seen = grid.select("shape_id", "cell")
     assert _grid_joins(_physical(seen.join(grid, ["shape_id", "cell"], "left"))) == {"SortMergeJoin"}
 
 
