@@ -88,3 +88,10 @@ def test_transfers_find_the_first_trip_without_collecting_all(spark):
     rows = access.missed_connections(t["pings"], t["stop_times"], t["trips"], t["stops"], GOLDEN_AS_OF)
     # Only the counts of each transfer are grouped, not the trips that each rider could take.
     assert "SortAggregate" not in _physical(rows)
+
+
+def test_arrivals_are_held_against_one_service_date(spark):
+    t = golden(spark)
+    plan = _physical(service.dated_arrivals(t["pings"], t["stop_times"], GOLDEN_AS_OF))
+    generated = [line for line in plan.splitlines() if line.startswith("Arguments: explode")]
+    assert len(generated) == 1 and "lambda" not in generated[0]         # one date, not a list of dates to try
