@@ -10,6 +10,7 @@ from oracle import normalise
 from transitlens.operators import arrivals, staging
 from transitlens.plans import marts
 from transitlens.schemas import PINGS, STOP_TIMES
+from transitlens.sources.commits import live_folders
 from transitlens.streaming import incremental
 
 BASE = utc(2026, 3, 7, 16, 0)
@@ -72,3 +73,10 @@ def test_stream_arrivals_keep_earliest_sighting(spark, stream_dir, tmp_path):
     assert normalise(got.collect()) == normalise(batch.collect())
     first = [r for r in got.collect() if r["trip_id"] == "t0" and r["stop_sequence"] == 1]
     assert first[0]["actual_arrival_timestamp"] == (BASE + timedelta(seconds=0)).replace(tzinfo=None)
+
+
+def test_outages_are_the_same_with_several_files_in_a_batch(spark, stream_dir, tmp_path):
+    out = str(tmp_path / "out")
+    got = incremental.stream_feed_outages(spark, stream_dir, out, str(tmp_path / "ck"), files_per_batch=2)
+    assert [r["missing_minutes"] for r in got.orderBy("gap_end").collect()] == [15, 4]
+    assert live_folders(spark, out) == ["batches=0-0", "batches=1-1"]

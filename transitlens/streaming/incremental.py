@@ -72,36 +72,38 @@ def merge_sightings(partial: DataFrame) -> DataFrame:
 
 
 def _run(spark: SparkSession, folder: str, reduce: Callable[[DataFrame], DataFrame],
-         merge: Callable[[DataFrame], DataFrame], out: str, checkpoint: str) -> DataFrame:
-    """Store the partial result of every new file in ``folder``; returns all stored ones."""
+         merge: Callable[[DataFrame], DataFrame], out: str, checkpoint: str,
+         files_per_batch: int) -> DataFrame:
+    """Store a partial result for every ``files_per_batch`` new files in ``folder``; returns all
+    stored ones."""
     def write(batch: DataFrame, batch_id: int) -> None:
         claim(spark, out, batch)
         add_partial(reduce(batch), out, batch_id, merge)
 
-    (read_ping_stream(spark, folder).writeStream.foreachBatch(write)
+    (read_ping_stream(spark, folder, files_per_batch).writeStream.foreachBatch(write)
      .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
      .awaitTermination())
     return read_partials(spark, out, reduce(spark.createDataFrame([], PINGS)))
 
 
-def stream_ingest_per_minute(spark: SparkSession, folder: str, out: str, checkpoint: str
-                             ) -> DataFrame:
+def stream_ingest_per_minute(spark: SparkSession, folder: str, out: str, checkpoint: str,
+                             files_per_batch: int = 1) -> DataFrame:
     """Count the pings of every file in ``folder`` per minute, new files only once."""
     return merge_minutes(_run(spark, folder, vehicle_minutes, merge_vehicle_minutes, out,
-                              checkpoint))
+                              checkpoint, files_per_batch))
 
 
 def stream_feed_outages(spark: SparkSession, folder: str, out: str, checkpoint: str,
-                        min_gap_seconds: int = 120) -> DataFrame:
+                        min_gap_seconds: int = 120, files_per_batch: int = 1) -> DataFrame:
     """Feed outages over the merged minutes, so a gap that a late row fills disappears."""
-    minutes = stream_ingest_per_minute(spark, folder, out, checkpoint)
+    minutes = stream_ingest_per_minute(spark, folder, out, checkpoint, files_per_batch)
     return marts.feed_outages(marts.ingest_gaps(minutes), min_gap_seconds)
 
 
 def stream_arrivals(spark: SparkSession, folder: str, stop_times: DataFrame, out: str,
-                    checkpoint: str, tz: str = NETWORK_TZ) -> DataFrame:
+                    checkpoint: str, tz: str = NETWORK_TZ, files_per_batch: int = 1) -> DataFrame:
     """First sightings matched to the timetable when read; a late, earlier ping
     replaces the sighting it precedes."""
     partial = _run(spark, folder, lambda batch: sightings(batch, tz), merge_sightings, out,
-                   checkpoint)
+                   checkpoint, files_per_batch)
     return match_schedule(merge_sightings(partial), stop_times, tz).select(*ARRIVAL_DELAY_COLUMNS)
