@@ -80,3 +80,11 @@ def test_outages_are_the_same_with_several_files_in_a_batch(spark, stream_dir, t
     got = incremental.stream_feed_outages(spark, stream_dir, out, str(tmp_path / "ck"), files_per_batch=2)
     assert [r["missing_minutes"] for r in got.orderBy("gap_end").collect()] == [15, 4]
     assert live_folders(spark, out) == ["batches=0-0", "batches=1-1"]
+
+
+def test_minutes_are_the_same_with_several_files_in_a_batch(spark, stream_dir, tmp_path):
+    one, three = (incremental.stream_ingest_per_minute(
+        spark, stream_dir, str(tmp_path / f"out{n}"), str(tmp_path / f"ck{n}"), files_per_batch=n)
+        for n in (1, 3))
+    assert normalise(one.collect()) == normalise(three.collect())
+    assert len(live_folders(spark, str(tmp_path / "out3"))) == 2
