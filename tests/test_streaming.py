@@ -88,3 +88,13 @@ def test_minutes_are_the_same_with_several_files_in_a_batch(spark, stream_dir, t
         for n in (1, 3))
     assert normalise(one.collect()) == normalise(three.collect())
     assert len(live_folders(spark, str(tmp_path / "out3"))) == 2
+
+
+def test_arrivals_are_the_same_with_several_files_in_a_batch(spark, stream_dir, tmp_path):
+    stop_times = spark.createDataFrame([("t0", "08:00:00", None, "s1", 1), ("t1", "08:10:00", None, "s3", 3)],
+                                       STOP_TIMES)
+    one, three = (incremental.stream_arrivals(
+        spark, stream_dir, stop_times, str(tmp_path / f"out{n}"), str(tmp_path / f"ck{n}"), files_per_batch=n)
+        for n in (1, 3))
+    assert normalise(one.collect()) == normalise(three.collect()) != []
+    assert len(live_folders(spark, str(tmp_path / "out3"))) == 2
