@@ -9,7 +9,8 @@ from transitlens.plans import jobs
 from transitlens.schemas import LANDED_FILES, PINGS
 from transitlens.sources import store as ping_store
 from transitlens.sources.feed_proto import encode_feed
-from transitlens.sources.store import append_pings, expire_pings, read_store
+from transitlens.sources.store import append_pings, expire_pings, read_added, read_store
+from transitlens.sources.tables import load_table
 from transitlens.streaming import ingest
 
 AS_OF = utc(2026, 3, 9, 12, 30)
@@ -82,3 +83,15 @@ def test_new_checkpoint_on_a_filled_store_is_refused(spark, tmp_path):
         ingest.stream_vehicle_frames(arriving(spark, folder), store,
                                      str(tmp_path / "b")).awaitTermination()
     assert vehicles(spark, store) == ["v9"]
+
+
+def hourly(spark):
+    """One ping in each of 64 hours, so the store holds them in as many files."""
+    return pings(spark, **{f"v{i}": AS_OF - timedelta(hours=i) for i in range(64)})
+
+
+def test_a_task_reads_few_stored_files(spark, tmp_path):
+    store = str(tmp_path / "store")
+    append_pings(hourly(spark), store)
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert read_store(spark, store).rdd.getNumPartitions() >= 16

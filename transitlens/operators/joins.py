@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitlens.settings import ensure_checkpoint_dir
+from transitlens.settings import byte_setting, ensure_checkpoint_dir
 
 # Bytes assumed per row of a small statistics table when sizing a broadcast.
 ROW_BYTES = 64
@@ -13,13 +13,7 @@ ROW_BYTES = 64
 
 def broadcast_row_limit(df: DataFrame) -> int:
     """Rows that fit the session's broadcast threshold at ``ROW_BYTES`` each."""
-    raw = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    text = str(raw).strip().lower()
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
-             "g": 1 << 30, "gb": 1 << 30}
-    number = text.rstrip("bkmg")
-    suffix = text[len(number):] or "b"
-    limit = int(float(number) * units.get(suffix, 1))
+    limit = byte_setting(df.sparkSession, "spark.sql.autoBroadcastJoinThreshold", "10485760")
     return max(limit, 0) // ROW_BYTES
 
 

@@ -32,6 +32,9 @@ WORST_Q = 0.15
 RUN_MINUTE = 5
 # Cell size in degrees of the bottleneck hot-spot grid.
 HOTSPOT_CELL_DEG = 0.01
+# Most bytes of files or shuffled rows that one task should read.  Pings take some 20 times
+# that in memory once a task sorts or groups them.
+TASK_BYTES = 16 << 20
 
 
 def session_defaults(shuffle_partitions: int | None = None) -> dict[str, str]:
@@ -77,6 +80,26 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def byte_setting(spark: SparkSession, name: str, default: str) -> int:
+    """A size setting of the session, such as ``10m``, in bytes."""
+    text = str(spark.conf.get(name, default)).strip().lower()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
+             "g": 1 << 30, "gb": 1 << 30}
+    number = text.rstrip("bkmg")
+    return int(float(number) * units.get(text[len(number):] or "b", 1))
+
+
+def ensure_small_tasks(spark: SparkSession) -> None:
+    """Plan tasks that read at most ``TASK_BYTES``, or less if the session says so.
+
+    The memory of a task then depends on this size, not on that of the tables.
+    """
+    for name, default in (("spark.sql.files.maxPartitionBytes", "128m"),
+                          ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")):
+        if byte_setting(spark, name, default) > TASK_BYTES:
+            spark.conf.set(name, str(TASK_BYTES))
+
+
 def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for job output under the cluster's shared checkpoint folder.
 

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from transitlens.settings import ensure_small_tasks
+
 LOG = "_log"
 SLOTS = 8
 _LIST = "number long, folders array<string>"
@@ -56,6 +58,7 @@ def read_folders(spark: SparkSession, root: str, folders: list[str], schema: Str
     """The rows of some folders, with the values that their names give to partition columns."""
     if not folders:
         return spark.createDataFrame([], schema)
+    ensure_small_tasks(spark)
     return spark.read.schema(schema).option("basePath", root).parquet(*[f"{root}/{f}" for f in folders])
 
 

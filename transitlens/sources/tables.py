@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlens.schemas import PING_HOUR, TABLES
+from transitlens.settings import ensure_small_tasks
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -28,6 +29,7 @@ def table_path(root: str, name: str) -> str:
 
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one of the input tables (Parquet) from a data folder."""
+    ensure_small_tasks(spark)
     return conform(spark.read.parquet(table_path(root, name)), name)
 
 

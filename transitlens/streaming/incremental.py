@@ -18,7 +18,7 @@ from transitlens.operators.arrivals import ARRIVAL_DELAY_COLUMNS, match_schedule
 from transitlens.operators.staging import drop_invalid_coordinates
 from transitlens.plans import marts
 from transitlens.schemas import PINGS
-from transitlens.settings import NETWORK_TZ
+from transitlens.settings import NETWORK_TZ, ensure_small_tasks
 from transitlens.streaming.ownership import claim
 from transitlens.streaming.partials import add_partial, read_partials
 
@@ -27,6 +27,7 @@ SIGHTING = ["trip_id", "route_id", "stop_sequence", "service_date"]
 
 def read_ping_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Pings as a stream of Parquet files in file order."""
+    ensure_small_tasks(spark)
     return (spark.readStream.schema(PINGS).option("maxFilesPerTrigger", str(max_files_per_trigger))
             .parquet(folder))
 
