@@ -95,3 +95,12 @@ def test_a_task_reads_few_stored_files(spark, tmp_path):
     append_pings(hourly(spark), store)
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert read_store(spark, store).rdd.getNumPartitions() >= 16
+
+
+def test_a_large_table_is_stored_by_many_tasks(spark, tmp_path):
+    store = str(tmp_path / "store")
+    rows = spark.createDataFrame([ping(AS_OF, "t", i) for i in range(64)], PINGS)
+    rows.write.option("maxRecordsPerFile", "1").parquet(str(tmp_path / "pings.parquet"))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    append_pings(load_table(spark, str(tmp_path), "pings"), store)
+    assert len(read_store(spark, store).inputFiles()) >= 16 and read_store(spark, store).count() == 64
