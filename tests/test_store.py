@@ -104,3 +104,10 @@ def test_a_large_table_is_stored_by_many_tasks(spark, tmp_path):
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
     append_pings(load_table(spark, str(tmp_path), "pings"), store)
     assert len(read_store(spark, store).inputFiles()) >= 16 and read_store(spark, store).count() == 64
+
+
+def test_a_task_reads_few_added_files(spark, tmp_path):
+    store = str(tmp_path / "store")
+    added = append_pings(hourly(spark), store)
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert read_added(spark, store, added).rdd.getNumPartitions() >= 16
