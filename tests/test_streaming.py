@@ -11,7 +11,7 @@ from transitlens.operators import arrivals, staging
 from transitlens.plans import marts
 from transitlens.schemas import PINGS, STOP_TIMES
 from transitlens.sources.commits import live_folders
-from transitlens.streaming import incremental
+from transitlens.streaming import incremental, partials
 
 BASE = utc(2026, 3, 7, 16, 0)
 
@@ -98,3 +98,15 @@ def test_arrivals_are_the_same_with_several_files_in_a_batch(spark, stream_dir,
         for n in (1, 3))
     assert normalise(one.collect()) == normalise(three.collect()) != []
     assert len(live_folders(spark, str(tmp_path / "out3"))) == 2
+
+
+def test_a_batch_of_many_files_is_read_by_many_tasks(spark, tmp_path):
+    folder, tasks = str(tmp_path / "pings"), []
+    rows = spark.createDataFrame([ping(BASE, "t", i) for i in range(64)], PINGS)
+    rows.write.option("maxRecordsPerFile", "1").parquet(folder)
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    (incremental.read_ping_stream(spark, folder, 64).writeStream
+     .foreachBatch(lambda batch, _: tasks.append(batch.rdd.getNumPartitions()))
+     .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start()
+     .awaitTermination())
+    assert len(tasks) == 1 and tasks[0] >= 16
