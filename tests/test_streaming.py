@@ -110,3 +110,15 @@ def test_a_batch_of_many_files_is_read_by_many_tasks(spark, tmp_path):
      .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start()
      .awaitTermination())
     assert len(tasks) == 1 and tasks[0] >= 16
+
+
+def test_stored_results_are_read_by_many_tasks(spark, tmp_path):
+    out = str(tmp_path / "sightings")
+    seen = incremental.sightings(spark.createDataFrame([ping(BASE, "t", i) for i in range(64)], PINGS))
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "1")
+    try:
+        partials.add_partial(seen, out, 0, incremental.merge_sightings)
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert partials.read_partials(spark, out, seen).rdd.getNumPartitions() >= 16
