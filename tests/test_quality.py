@@ -2,9 +2,12 @@
 
 from datetime import datetime
 
-from builders import GOLDEN_AS_OF, golden
+from builders import GOLDEN_AS_OF, golden, ping, utc
 from transitlens.operators import arrivals, congestion, quality, staging
 from transitlens.plans import marts
+from transitlens.schemas import PINGS
+from transitlens.settings import TASK_BYTES, byte_setting
+from transitlens.sources.tables import load_table
 
 
 def _report(df):
@@ -45,3 +48,16 @@ def test_seeded_faults_are_counted(spark):
         ("feed_health", "ingestion_minute", "not_null"): 1,
     }
     assert len(quality.warn_failures(quality.quality_report(cong, otp, corridors, health).collect())) == 9
+
+
+def test_large_shuffles_are_read_in_small_parts(spark, tmp_path):
+    rows = spark.createDataFrame([ping(utc(2026, 3, 7), "t", 1)] * 2, PINGS)
+    rows.write.parquet(str(tmp_path / "pings.parquet"))
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    for given, used in (("64m", TASK_BYTES), ("1m", 1 << 20)):
+        spark.conf.set(name, given)
+        try:
+            profile = quality.ping_quality_profile(load_table(spark, str(tmp_path), "pings")).first()
+            assert byte_setting(spark, name, "64m") == used and profile.exact_repeat_rows == 1
+        finally:
+            spark.conf.unset(name)
