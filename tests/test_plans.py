@@ -6,10 +6,14 @@ import math
 
 import pytest
 from builders import GOLDEN_AS_OF, frames, golden
+from pyspark.sql import functions as F
 
-from transitlens.operators import access, congestion, detours, line_grid, line_stretches, service
+from transitlens.operators import (
+    access, arrivals, congestion, detours, line_grid, line_stretches, service,
+)
 from transitlens.plans import queries
 from transitlens.plans.views import register_views
+from transitlens.sources.tables import load_table
 
 
 def _physical(df) -> str:
@@ -35,6 +39,20 @@ def test_network_totals_hold_one_congestion_model(spark, data_dir):
     assert sum(line.startswith("ReadSchema") and "direction_id" in line for line in plan.splitlines()) == 1
 
 
+def test_arrival_model_reads_the_pings_once(spark, data_dir):
+    pings, stop_times = (load_table(spark, f"{data_dir}/sf0.001", n) for n in ("pings", "stop_times"))
+    model = arrivals.arrival_performance_frame(pings, stop_times, "2026-03-09T00:00:00Z", daily_baseline=True)
+    scans = [line for line in _physical(model).splitlines() if line.startswith("ReadSchema")]
+    assert len(scans) == 2                                   # the pings and the timetable, once each
+
+
+def test_arrivals_without_a_stop_have_no_spread(spark):
+    t = golden(spark)
+    nowhere = t["stop_times"].withColumn("stop_id", F.lit(None).cast("string"))
+    rows = arrivals.arrival_performance_frame(t["pings"], nowhere, GOLDEN_AS_OF, daily_baseline=True).collect()
+    assert {(r.stop_iqr_us, r.p75_us) for r in rows} == {(0.0, None)} and len(rows) == 5
+
+
 def test_registering_views_runs_no_job(spark):
     t = golden(spark)
     spark.sparkContext.setJobGroup("views", "")

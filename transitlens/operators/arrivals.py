@@ -2,8 +2,7 @@
 
 Plan shape: the pings collapse to one row per trip stop and service date
 (partial aggregation before the shuffle), and only then meet the timetable.
-The delay-spread statistics are grouped per stop and joined back, which AQE
-turns into a broadcast join when the per-stop table is small.
+One shuffle by stop then serves the headways and the delay statistics alike.
 
 Delays are also carried as whole microseconds (``delay_us``) so that the
 anomaly fence is decided exactly; minutes are produced only for output.
@@ -13,7 +12,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlens.functions import (
@@ -204,18 +203,21 @@ def arrival_performance_frame(pings: DataFrame, stop_times: DataFrame,
     Besides the output columns it carries ``delay_us`` and ``stop_iqr_us``
     (the stop's window-wide IQR).  With ``daily_baseline`` it also carries
     ``p75_us``, the stop's same-day p75, so the anomaly fence needs no second
-    pass over the model.  Both statistics are
-    grouped from the plausible arrivals and joined back; the groups are one
-    row per stop, or per stop and day, and AQE broadcasts them when small.
+    pass over the model.  Both statistics are taken over the stop's plausible
+    arrivals, whose number is bounded by the trips scheduled there.
     """
     kept = plausible_arrivals(arrival_delays_frame(pings, stop_times, as_of, retention, tz),
                               bounds)
-    spread = stop_delay_quartiles(kept).select(
-        "stop_id", (F.col("p75_us") - F.col("p25_us")).alias("stop_iqr_us"))
-    out = headways(kept).join(spread, "stop_id", "left")
+
+    def at_stop(statistic: Column, *keys: str) -> Column:
+        return F.when(F.col("stop_id").isNotNull(), statistic.over(Window.partitionBy("stop_id", *keys)))
+
+    out = headways(kept.repartition("stop_id")).withColumn(
+        "_q", at_stop(F.percentile("delay_us", [0.25, 0.75]))).withColumn(
+        "stop_iqr_us", F.col("_q")[1] - F.col("_q")[0])
     extra = []
     if daily_baseline:
-        out = out.join(stop_daily_p75_us(kept), ["stop_id", "service_date"], "left")
+        out = out.withColumn("p75_us", at_stop(F.percentile("delay_us", 0.75), "service_date"))
         extra = ["p75_us"]
     iqr_us = F.coalesce(F.col("stop_iqr_us"), F.lit(0.0))
     return out.select(
